@@ -34,7 +34,7 @@ def rolling_active_users(collection: DataFrame) -> DataFrame:
         .groupBy(F.date_add("start_date", "age").alias("summary_date"))
         .agg(*(sum_where(F.col("age") < n, "count").alias(f"users_{n}d") for n in ACTIVE_DAYS))
     )
-    return fill_calendar(counts, "summary_date").withColumn(
+    return fill_calendar(counts, "summary_date", "users_1d").withColumn(
         "stickiness", F.try_divide("users_1d", "users_30d")
     )
 
@@ -56,7 +56,7 @@ def user_lifecycle(collection: DataFrame) -> DataFrame:
             F.count_if(last_active < month_before).alias("returning_users"),
         )
     )
-    months = fill_calendar(counts, "month_start", monthly=True)
+    months = fill_calendar(counts, "month_start", "active_users").where(F.day("month_start") == 1)
     before = months.select(
         F.add_months("month_start", 1).alias("month_start"), F.col("active_users").alias("before")
     )

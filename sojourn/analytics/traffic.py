@@ -73,7 +73,8 @@ def browser_share_trend(collection: DataFrame) -> DataFrame:
 def daily_counts(collection: DataFrame) -> DataFrame:
     """``total_sessions`` for every ``summary_date`` from the first start to the last."""
     days = clean_sessions(collection).groupBy(F.col("start_date").alias("summary_date"))
-    return fill_calendar(days.agg(F.count("*").alias("total_sessions")), "summary_date")
+    counts = days.agg(F.count("*").alias("total_sessions"))
+    return fill_calendar(counts, "summary_date", "total_sessions")
 
 
 def traffic_anomalies(collection: DataFrame, factor: float = 2) -> DataFrame:

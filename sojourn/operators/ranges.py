@@ -3,27 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.runtime import checkpoint
+from sojourn.runtime import checkpoint_with_totals
 
 GRAINS = ("week", "month", "year")
 
 _LONGEST_ARRAY = 4096
 
 
-def fill_calendar(counts: DataFrame, date: str, monthly: bool = False) -> DataFrame:
-    """Add a row of zeros for each day, or month, that is missing between the first and the last.
+def fill_calendar(counts: DataFrame, date: str, measure: str) -> DataFrame:
+    """A row for each day from the first to the last with a positive ``measure``; zeros if missing.
 
-    ``counts`` has one row per date. It is needed twice, so it is computed once and kept.
+    ``counts`` has one row per date. It is computed once and kept, to learn its span.
     """
-    counts = checkpoint(counts)
-    days = F.sequence(F.unix_date(F.min(date)), F.unix_date(F.max(date)))
-    calendar = (
-        counts.agg(days.alias("days"))
-        .select(F.explode("days").alias("day"))
-        .select(F.date_from_unix_date("day").alias(date))
+    day = F.when(F.col(measure) > 0, F.unix_date(date))
+    counts, span = checkpoint_with_totals(
+        counts, first=F.zeroifnull(F.min(day)), after=F.zeroifnull(F.max(day) + 1)
     )
-    if monthly:
-        calendar = calendar.where(F.dayofmonth(date) == 1)
+    days = counts.sparkSession.range(span["first"], span["after"])
+    calendar = days.select(F.date_from_unix_date(F.col("id").cast("int")).alias(date))
     return calendar.join(counts, date, "left").fillna(0)
 
 
