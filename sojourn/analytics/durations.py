@@ -30,12 +30,12 @@ def duration_percentiles(collection: DataFrame) -> DataFrame:
     group = ["month_start", "device_type"]
     micros = (F.col("seconds") * MICROS_PER_SECOND).cast("bigint").alias("micros")
     histogram = (
-        clean_sessions(collection, session_seconds(), device_type(F.col("device")).alias("device_type"))
+        clean_sessions(collection, session_seconds(), device_type())
         .where(F.isnotnull("seconds"))
         .groupBy(month_start("start_date"), "device_type", micros)
         .count()
     )
-    sizes = histogram.groupBy(*group).agg(F.sum("count").alias("timed_sessions"))
+    two_per_month = histogram.groupBy(*group).agg(F.sum("count").alias("timed_sessions"))
 
     def shortest_reaching(percent: int) -> Column:
         reaches = F.col("up_to_here") * 100 >= F.col("timed_sessions") * percent
@@ -43,7 +43,7 @@ def duration_percentiles(collection: DataFrame) -> DataFrame:
 
     return (
         running_total(histogram, group, "micros", F.col("count"), "up_to_here")
-        .join(sizes, group)
+        .join(F.broadcast(two_per_month), group)
         .groupBy(*group, "timed_sessions")
         .agg(
             shortest_reaching(0).alias("min_seconds"),
@@ -93,7 +93,9 @@ def peak_concurrency(collection: DataFrame) -> DataFrame:
         running_total(changes, [], "instant", F.col("change"), "open")
         .where(F.col("open") > 0)
         .groupBy(from_micros(F.col("instant")).cast("date").alias("summary_date"))
-        .agg(peak["open"].alias("peak_sessions"), from_micros(-peak["earliness"]).alias("peak_time"))
+        .agg(
+            peak["open"].alias("peak_sessions"), from_micros(-peak["earliness"]).alias("peak_time")
+        )
     )
 
 

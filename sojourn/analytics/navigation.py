@@ -10,6 +10,7 @@ from sojourn.functions.agents import device_type
 from sojourn.functions.measures import sum_where
 from sojourn.functions.paths import collapse_runs, page_path, starts_run, steps
 from sojourn.operators.dedup import clean_sessions
+from sojourn.operators.joins import lookup
 from sojourn.operators.ordering import top_per_group
 
 PURCHASE_FUNNEL = ("view", "cart", "checkout", "pay")
@@ -59,14 +60,14 @@ def page_transitions(collection: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("transitions"), F.count_if("is_first").alias("total_sessions"))
     )
     leaving = pairs.groupBy("from_url").agg(F.sum("transitions").alias("leaving"))
-    probability = F.col("transitions") / F.col("leaving")
-    return pairs.join(leaving, "from_url").select(*pairs.columns, probability.alias("probability"))
+    probability = (F.col("transitions") / F.col("leaving")).alias("probability")
+    return lookup(pairs, leaving, "from_url").select(*pairs.columns, probability)
 
 
 def top_paths(collection: DataFrame, limit: int = 20) -> DataFrame:
     """The most common routes per device type. A route is a path without its reloads."""
     routes = (
-        session_paths(collection, device_type(F.col("device")).alias("device_type"))
+        session_paths(collection, device_type())
         .groupBy("device_type", collapse_runs(F.col("path")).alias("route"))
         .agg(F.count("*").alias("total_sessions"))
         .where(F.size("route") > 0)
@@ -100,7 +101,7 @@ def action_funnel(collection: DataFrame, funnel: Sequence[str] = PURCHASE_FUNNEL
     depths = clean_sessions(
         collection,
         "user_id",
-        device_type(F.col("device")).alias("device_type"),
+        device_type(),
         funnel_depth(F.col("actions"), funnel).alias("depth"),
     )
     # Every session reaches step 0, which is there only as the base of the first conversion.

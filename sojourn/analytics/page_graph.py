@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sojourn.analytics.navigation import session_paths
 from sojourn.operators import graphs
-from sojourn.runtime import checkpoint
+from sojourn.runtime import materialise
 
 
 def navigation_graph(collection: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def navigation_graph(collection: DataFrame) -> DataFrame:
     target = F.col("target")
     came_from = F.get("path", F.col("index") - 1)
     sources = F.when(came_from != target, F.array(target, came_from)).otherwise(F.array(target))
-    return checkpoint(
+    return materialise(
         session_paths(collection)
         .select("path", F.posexplode_outer("path").alias("index", "target"))
         .where(target.isNotNull())

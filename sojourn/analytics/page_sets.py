@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.analytics.navigation import session_paths
-from sojourn.runtime import checkpoint, checkpoint_with_totals
+from sojourn.runtime import materialise, materialise_with_totals
 
 
 def frequent_page_sets(
@@ -23,7 +23,7 @@ def frequent_page_sets(
     """
     if max_size < 2:
         raise ValueError("max_size must be at least 2")
-    baskets, totals = checkpoint_with_totals(
+    baskets, totals = materialise_with_totals(
         session_paths(collection)
         .groupBy(F.sort_array(F.array_distinct("path")).alias("urls"))
         .agg(F.min("seq").alias("basket"), F.count("*").alias("sessions")),
@@ -34,7 +34,7 @@ def frequent_page_sets(
 
     def frequent(held: DataFrame, *key: str) -> DataFrame:
         counts = held.groupBy(*key).agg(F.sum("sessions").alias("total_sessions"))
-        return checkpoint(counts.where(F.col("total_sessions") >= needed))
+        return materialise(counts.where(F.col("total_sessions") >= needed))
 
     visits = baskets.select("basket", "sessions", F.explode("urls").alias("url"))
     # A set is a sorted prefix and a last url. expected is the product of its pages' supports.

@@ -12,7 +12,7 @@ from sojourn.functions.months import month_start
 from sojourn.operators.dedup import clean_sessions, session_seconds, user_sessions
 from sojourn.operators.payloads import unpack
 from sojourn.operators.ranges import with_periods
-from sojourn.runtime import checkpoint_with_totals
+from sojourn.runtime import materialise_with_totals
 from sojourn.sources.stored import StoredTable
 from sojourn.sources.warehouse import Warehouse
 
@@ -65,9 +65,9 @@ def audience_overlap(collection: DataFrame) -> DataFrame:
 
     What gets paired is one sketch per month, never users.
     """
-    audiences, span = checkpoint_with_totals(
-        user_sessions(collection).groupBy(month_start("start_date")).agg(user_sketch().alias("users")),
-        last_month=F.max("month_start"),
+    months = user_sessions(collection).groupBy(month_start("start_date"))
+    audiences, span = materialise_with_totals(
+        months.agg(user_sketch().alias("users")), last_month=F.max("month_start")
     )
     months_left = F.months_between(F.lit(span["last_month"]).cast("date"), "month_a").cast("int")
     either = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", _SKETCH_BITS))
@@ -79,7 +79,10 @@ def audience_overlap(collection: DataFrame) -> DataFrame:
         .withColumn("month_b", F.add_months("month_a", "ahead"))
         .join(audiences.toDF("month_b", "users_b"), "month_b")
         .select(
-            "month_a", "month_b", either.alias("approx_either"), F.least(both, either).alias("approx_both")
+            "month_a",
+            "month_b",
+            either.alias("approx_either"),
+            F.least(both, either).alias("approx_both"),
         )
     )
 
@@ -106,10 +109,13 @@ def heavy_user_agents(collection: DataFrame, min_share: float = 0.005) -> DataFr
     pass counts only those candidates, so the reported counts are in fact exact.
     """
     agents = collection.select("device").where(F.isnotnull("device"))
-    candidates = agents.freqItems(["device"], min_share / 2).select(
-        F.explode("device_freqItems").alias("candidate")
+    # One set of counters per core, and not per file, keeps their final merge small.
+    candidates = (
+        agents.coalesce(collection.sparkSession.sparkContext.defaultParallelism)
+        .freqItems(["device"], min_share / 2)
+        .select(F.explode("device_freqItems").alias("candidate"))
     )
-    counts, totals = checkpoint_with_totals(
+    counts, totals = materialise_with_totals(
         agents.join(F.broadcast(candidates), F.col("device") == F.col("candidate"), "left")
         .groupBy(F.col("candidate").alias("device"))
         .agg(F.count("*").alias("approx_rows")),

@@ -4,7 +4,9 @@ WITH sessions AS (
            user_id,
            coalesce(array_to_string(list_transform(actions, lambda action: list_position(
                ['view', 'cart', 'checkout', 'pay'],
-               translate(trim(action, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               translate(
+                   trim(action, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+               )
            )), ''), '') AS digits
     FROM {{clean_sessions}}
 ), steps AS (

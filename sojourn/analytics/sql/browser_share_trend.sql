@@ -14,4 +14,5 @@ SELECT later.*,
        later.total_sessions - earlier.total_sessions AS session_change
 FROM shares later
 LEFT JOIN shares earlier
-    ON earlier.browser = later.browser AND earlier.month_start + INTERVAL 1 MONTH = later.month_start
+    ON earlier.browser = later.browser
+    AND earlier.month_start + INTERVAL 1 MONTH = later.month_start

@@ -1,5 +1,6 @@
 WITH RECURSIVE urls AS (
-    SELECT url, count(*) OVER () AS n FROM (SELECT DISTINCT unnest(path) AS url FROM {{clean_sessions}})
+    SELECT url, count(*) OVER () AS n
+    FROM (SELECT DISTINCT unnest(path) AS url FROM {{clean_sessions}})
 ), edges AS (
     SELECT from_url, to_url, count(*) / sum(count(*)) OVER (PARTITION BY from_url) AS share
     FROM {{page_steps}}
@@ -12,7 +13,7 @@ WITH RECURSIVE urls AS (
            url,
            0.15 / n + 0.85 * (
                coalesce(received, 0)
-               + sum(CASE WHEN url IN (SELECT from_url FROM edges) THEN 0 ELSE score END) OVER () / n
+               + sum(if(url IN (SELECT from_url FROM edges), 0, score)) OVER () / n
            )
     FROM scores
     JOIN urls USING (url)

@@ -1,5 +1,6 @@
 WITH page_views AS (
-    SELECT seq, user_id, len(path) AS pages, unnest(path) AS url, generate_subscripts(path, 1) AS place
+    SELECT seq, user_id, len(path) AS pages,
+           unnest(path) AS url, generate_subscripts(path, 1) AS place
     FROM {{clean_sessions}}
 )
 SELECT url,

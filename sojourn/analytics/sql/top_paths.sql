@@ -4,7 +4,8 @@ WITH routes AS (
     WHERE len(path) > 0
 )
 SELECT device_type,
-       (row_number() OVER (PARTITION BY device_type ORDER BY count(*) DESC, route))::INT AS route_rank,
+       (row_number() OVER (PARTITION BY device_type ORDER BY count(*) DESC, route))::INT
+           AS route_rank,
        route,
        count(*) AS total_sessions,
        count(*) / sum(count(*)) OVER (PARTITION BY device_type) AS share

@@ -1,5 +1,7 @@
 WITH users AS (
-    SELECT list(DISTINCT month_start) AS months, min(month_start) AS joined, max(month_start) AS gone
+    SELECT list(DISTINCT month_start) AS months,
+           min(month_start) AS joined,
+           max(month_start) AS gone
     FROM {{clean_sessions}}
     WHERE user_id IS NOT NULL
     GROUP BY user_id

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sojourn.functions.agents import BROWSERS, OTHER_BROWSER, browser, device_columns
+from sojourn.functions.agents import BROWSERS, OTHER_BROWSER, browser, device_type
 from sojourn.functions.measures import session_measures
 from sojourn.functions.months import month_label, month_start
 from sojourn.operators.dedup import clean_sessions, session_seconds
@@ -23,7 +23,10 @@ def period_summary(collection: DataFrame) -> DataFrame:
     return (
         with_periods(user_days, "start_date")
         .groupBy("grain", "period_start")
-        .agg(*session_measures(F.col("sessions")), F.count_distinct("start_date").alias("active_days"))
+        .agg(
+            *session_measures(F.col("sessions")),
+            F.count_distinct("start_date").alias("active_days"),
+        )
     )
 
 
@@ -31,7 +34,7 @@ def device_cube(collection: DataFrame) -> DataFrame:
     """The daily mart's measures by month, device type and browser; ``ALL`` marks a subtotal."""
     dimensions = ["start_month", "device_type", "browser"]
     sessions = clean_sessions(
-        collection, "user_id", session_seconds(), *device_columns(F.col("device"))
+        collection, "user_id", session_seconds(), device_type(), browser()
     ).withColumn("start_month", month_label(F.col("start_date")))
     return (
         _per_user(sessions, *dimensions)
@@ -45,12 +48,13 @@ def browser_share_trend(collection: DataFrame) -> DataFrame:
     """Every browser's share of each month's sessions, next to that of the calendar month before."""
     counts = (
         F.struct(
-            F.lit(name).alias("browser"), F.count_if(F.col("browser") == name).alias("total_sessions")
+            F.lit(name).alias("browser"),
+            F.count_if(F.col("browser") == name).alias("total_sessions"),
         )
         for name in (*BROWSERS, OTHER_BROWSER)
     )
     shares = (
-        clean_sessions(collection, browser(F.col("device")).alias("browser"))
+        clean_sessions(collection, browser())
         .groupBy(month_start("start_date"))
         .agg(F.array(*counts).alias("browsers"), F.count("*").alias("month_sessions"))
         .select("month_start", F.inline("browsers"), "month_sessions")
@@ -86,6 +90,7 @@ def traffic_anomalies(collection: DataFrame, factor: float = 2) -> DataFrame:
         Window.partitionBy(F.weekday("summary_date")).orderBy("summary_date").rowsBetween(-4, -1)
     )
     sessions, baseline = F.col("total_sessions"), F.col("baseline")
+    median = F.percentile(sessions, 0.5).over(four_weeks_before)
     has_history = F.count("*").over(four_weeks_before) == 4
     status = (
         F.when(baseline.isNull(), "unknown")
@@ -95,6 +100,6 @@ def traffic_anomalies(collection: DataFrame, factor: float = 2) -> DataFrame:
     )
     return (
         daily_counts(collection)
-        .withColumn("baseline", F.when(has_history, F.percentile(sessions, 0.5).over(four_weeks_before)))
+        .withColumn("baseline", F.when(has_history, median))
         .withColumn("status", status)
     )

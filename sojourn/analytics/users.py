@@ -3,20 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sojourn.functions.agents import BROWSERS, OTHER_BROWSER, browser, device_columns
+from sojourn.functions.agents import BROWSERS, OTHER_BROWSER, browser, device_type
 from sojourn.functions.months import month_start
 from sojourn.functions.paths import page_path
 from sojourn.functions.times import MICROS_PER_MINUTE, add_minutes, slot_number, to_micros
 from sojourn.operators.dedup import clean_sessions, session_seconds, user_sessions
 from sojourn.operators.graphs import connected_components
+from sojourn.operators.joins import lookup
 from sojourn.operators.ordering import count_successions, top_per_group
 
 
 def user_profiles(collection: DataFrame) -> DataFrame:
     """One row per user: volume, time spent, regularity, pages and preferred browser."""
-    sessions = user_sessions(
-        collection, session_seconds(), browser(F.col("device")).alias("browser"), "pages_visited"
-    )
+    sessions = user_sessions(collection, session_seconds(), browser(), "pages_visited")
     browsers = sorted((*BROWSERS, OTHER_BROWSER))
     days = sessions.groupBy("user_id", "start_date").agg(
         F.count("*").alias("sessions"),
@@ -26,7 +25,9 @@ def user_profiles(collection: DataFrame) -> DataFrame:
     by_date = Window.partitionBy("user_id").orderBy("start_date")
     continues = F.lag("start_date").over(by_date).eqNullSafe(F.date_sub("start_date", 1))
     streak_start = F.max(F.when(~F.col("continues"), F.col("start_date"))).over(by_date)
-    by_use = (F.struct((-F.sum(name)).alias("rank"), F.lit(name).alias("name")) for name in browsers)
+    by_use = (
+        F.struct((-F.sum(name)).alias("rank"), F.lit(name).alias("name")) for name in browsers
+    )
     activity = (
         days.withColumn("continues", continues)
         .withColumn("streak", F.datediff("start_date", streak_start) + 1)
@@ -53,11 +54,16 @@ def user_profiles(collection: DataFrame) -> DataFrame:
 
 def top_users_by_month(collection: DataFrame, limit: int = 10) -> DataFrame:
     """Each month's heaviest users, with their share of its sessions and their number of devices."""
-    sessions = clean_sessions(collection, "user_id", "device").select("*", month_start("start_date"))
+    sessions = clean_sessions(collection, "user_id", "device").select(
+        month_start("start_date"), "user_id", "device"
+    )
     users = (
         sessions.where(F.isnotnull("user_id"))
         .groupBy("month_start", "user_id")
-        .agg(F.count("*").alias("total_sessions"), F.count_distinct("device").alias("distinct_devices"))
+        .agg(
+            F.count("*").alias("total_sessions"),
+            F.count_distinct("device").alias("distinct_devices"),
+        )
     )
     heaviest = top_per_group(
         users, ["month_start"], [F.desc("total_sessions"), "user_id"], limit, "user_rank"
@@ -107,7 +113,7 @@ def user_visits(collection: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 def device_switches(collection: DataFrame) -> DataFrame:
     """How often users go from one device type and browser to another in their next session."""
-    device_class = F.concat_ws("/", *device_columns(F.col("device"))).alias("class")
+    device_class = F.concat_ws("/", device_type(), browser()).alias("class")
     sessions = user_sessions(collection, device_class)
     leaving = F.sum("transitions").over(Window.partitionBy("from_class"))
     return (
@@ -131,14 +137,15 @@ def linked_users(collection: DataFrame) -> DataFrame:
         .agg(F.min("user_id").alias("target"), F.count("*").alias("users"))
         .where(F.col("users") > 1)
     )
-    links = appearances.join(shared, "session_id").withColumnRenamed("user_id", "source")
+    links = lookup(appearances, shared, "session_id").withColumnRenamed("user_id", "source")
     members = connected_components(links).toDF("user_id", "group_id")
-    others = members.groupBy("group_id").count()
-    return (
+    users = (
         rows.select("user_id")
         .distinct()
         .join(members, "user_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "user_id"))
-        .join(others, "group_id", "left")
-        .select("user_id", "group_id", (F.zeroifnull("count") + 1).alias("group_size"))
+    )
+    others = members.groupBy("group_id").count()
+    return lookup(users, others, "group_id", "left").select(
+        "user_id", "group_id", (F.zeroifnull("count") + 1).alias("group_size")
     )

@@ -12,18 +12,13 @@ BROWSERS = ("Chrome", "Firefox", "Safari", "Opera")
 OTHER_BROWSER = "Other"
 
 
-def device_type(agent: Column) -> Column:
+def device_type(agent: Column | str = "device") -> Column:
     """``Mobile`` if the agent contains a mobile word, else ``Desktop``, also for null."""
-    is_mobile = reduce(or_, (agent.contains(word) for word in MOBILE_WORDS))
-    return F.when(is_mobile, "Mobile").otherwise("Desktop")
+    is_mobile = reduce(or_, (F.contains(agent, F.lit(word)) for word in MOBILE_WORDS))
+    return F.when(is_mobile, "Mobile").otherwise("Desktop").alias("device_type")
 
 
-def browser(agent: Column) -> Column:
+def browser(agent: Column | str = "device") -> Column:
     """The known browser of highest priority anywhere in the agent, else ``Other``."""
-    matches = (F.when(agent.contains(name), name) for name in BROWSERS)
-    return F.coalesce(*matches, F.lit(OTHER_BROWSER))
-
-
-def device_columns(agent: Column) -> list[Column]:
-    """The columns ``device_type`` and ``browser`` of an agent."""
-    return [device_type(agent).alias("device_type"), browser(agent).alias("browser")]
+    matches = (F.when(F.contains(agent, F.lit(name)), name) for name in BROWSERS)
+    return F.coalesce(*matches, F.lit(OTHER_BROWSER)).alias("browser")

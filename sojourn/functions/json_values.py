@@ -24,7 +24,8 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "error",
 }
 
-_MARK = "﷐"
+# A code point that Unicode reserves for use inside programs.
+_MARK = chr(0xFDD0)
 _STRING_BODY = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _LOOKALIKE = rf'[\[{{{_MARK}]|true"|false"|\\u(?i:fdd0)'

@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from sojourn.functions.agents import OTHER_BROWSER, browser
 from sojourn.operators.dedup import keep_first
 from sojourn.operators.graphs import connected_components
+from sojourn.operators.joins import lookup
 from sojourn.operators.payloads import unpack
-from sojourn.runtime import checkpoint
+from sojourn.runtime import materialise
 
 # Each band of two MinHashes brings together a quarter of the pairs of similarity 0.5.
 _BANDS = 16
 
 
 def agent_words(agent: Column) -> Column:
-    """An agent's distinct lower-case words in order. Versions and ids, which hold digits, are none."""
+    """An agent's distinct lower-case words in order, without its versions and ids."""
     words = F.regexp_extract_all(F.lower(agent), F.lit(r"(?<![\p{L}\d])\p{L}{2,}+(?!\d)"), 0)
     return F.array_distinct(words)
 
@@ -27,16 +28,16 @@ def discover_agent_families(replica: DataFrame, min_similarity: float = 0.5) ->
     ``rule_word`` is the word that best tells it from the other families, as a start for a new
     classification rule.
     """
-    agents = checkpoint(
+    agents = materialise(
         unpack(replica, "device")
-        .where(F.isnotnull("device") & (browser(F.col("device")) == OTHER_BROWSER))
+        .where(F.isnotnull("device") & (browser() == OTHER_BROWSER))
         .groupBy("device")
         .agg(F.count("*").alias("sessions_count"))
         .withColumn("words", agent_words(F.col("device")))
         .withColumn("node", F.xxhash64(F.sort_array("words")))
     )
     roots = connected_components(_related(agents, min_similarity))
-    members = checkpoint(
+    members = materialise(
         agents.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     )
     families = members.groupBy("root").agg(
@@ -45,7 +46,7 @@ def discover_agent_families(replica: DataFrame, min_similarity: float = 0.5) ->
         F.sum("sessions_count").alias("family_sessions"),
     )
     described = families.join(_rule_words(members), "root", "left")
-    return members.join(described, "root").select(
+    return lookup(members, described, "root").select(
         "device", "sessions_count", "family", "rule_word", "family_agents", "family_sessions"
     )
 
@@ -56,17 +57,18 @@ def _related(agents: DataFrame, min_similarity: float) -> DataFrame:
     def min_hash(seed: Column) -> Column:
         return F.array_min(F.transform("words", lambda word: F.xxhash64(seed, word)))
 
-    buckets = F.transform(
-        F.sequence(F.lit(1), F.lit(_BANDS)), lambda band: F.xxhash64(min_hash(band), min_hash(-band))
-    )
+    bands = F.sequence(F.lit(1), F.lit(_BANDS))
+    buckets = F.transform(bands, lambda band: F.xxhash64(min_hash(band), min_hash(-band)))
     word_sets = agents.select("node", F.sort_array("words").alias("words")).distinct()
     bucketed = word_sets.withColumn("bucket", F.explode(buckets))
-    leaders = keep_first(bucketed, ["bucket"], order="node").toDF("target", "leader_words", "bucket")
+    leaders = keep_first(bucketed, ["bucket"], order="node").withColumnsRenamed(
+        {"node": "target", "words": "leader_words"}
+    )
     shared, either = (
         F.size(combine("words", "leader_words")) for combine in (F.array_intersect, F.array_union)
     )
     return (
-        bucketed.join(leaders, "bucket")
+        lookup(bucketed, leaders, "bucket")
         .where(shared >= either * min_similarity)
         .select(F.col("node").alias("source"), "target")
     )
@@ -82,5 +84,5 @@ def _rule_words(members: DataFrame) -> DataFrame:
     overall = inside.groupBy("rule_word").agg(F.sum("inside").alias("overall"))
     outside = F.col("overall") - F.col("inside")
     best_first = F.struct(outside - F.col("inside"), "place", "rule_word")
-    best = keep_first(inside.join(overall, "rule_word"), ["root"], order=best_first)
+    best = keep_first(lookup(inside, overall, "rule_word"), ["root"], order=best_first)
     return best.select("root", "rule_word")

@@ -12,6 +12,9 @@ _CRAWLER_AGENT = r"(?i)bot\b|crawl|spider|headless"
 _QUIET_HOURS = 8
 _MAX_QUIET_SHARE = 0.15
 
+# Fewer sessions than there are hours in a day can be spread evenly by chance.
+_RHYTHM_SESSIONS = 24
+
 # People vary. Sessions are uniform if the middle half of their lengths is within this ratio.
 _MIN_LENGTH_RATIO = 1.2
 
@@ -23,9 +26,10 @@ def detect_automated_users(collection: DataFrame, min_sessions: int = 5) -> Data
     """One row per user, with the ``signals`` of automation that they show and the evidence.
 
     The signals are an even rhythm around the clock, sessions of uniform length, and pages opened
-    faster than they can be read. Two of them over at least ``min_sessions`` sessions make a user
-    ``is_automated``; a shared account, which only never sleeps, is not. User agents can lie, so
-    they play no part. ``crawler_agent_share`` is given to check the verdict against.
+    faster than they can be read. Over at least ``min_sessions`` sessions, the last makes a user
+    ``is_automated``, and so do the first two together. Either of those alone is what a shared
+    account or a creature of habit shows. User agents can lie, so they play no part;
+    ``crawler_agent_share`` is given to check the verdict against.
     """
     positive_seconds = F.when(F.col("seconds") > 0, F.col("seconds").cast("double"))
     sessions = user_sessions(
@@ -45,13 +49,17 @@ def detect_automated_users(collection: DataFrame, min_sessions: int = 5) -> Data
         seconds_per_page.alias("seconds_per_page"),
         (F.count_if("declares_crawler") / total).alias("crawler_agent_share"),
     )
-    signals = F.array(
-        F.when(F.col("quiet_hours_share") > _MAX_QUIET_SHARE, "around_the_clock"),
-        F.when(F.col("length_ratio") < _MIN_LENGTH_RATIO, "uniform_length"),
-        F.when(F.col("seconds_per_page") < _MIN_SECONDS_PER_PAGE, "rapid_navigation"),
-    )
-    return users.withColumn("signals", F.array_compact(signals)).withColumn(
-        "is_automated", (F.col("total_sessions") >= min_sessions) & (F.size("signals") >= 2)
+    evidence = F.col("total_sessions")
+    sleepless = (F.col("quiet_hours_share") > _MAX_QUIET_SHARE) & (evidence >= _RHYTHM_SESSIONS)
+    uniform = F.col("length_ratio") < _MIN_LENGTH_RATIO
+    rapid = F.col("seconds_per_page") < _MIN_SECONDS_PER_PAGE
+    signals = {"around_the_clock": sleepless, "uniform_length": uniform, "rapid_navigation": rapid}
+    is_automated = (evidence >= min_sessions) & (rapid | (sleepless & uniform))
+    return users.withColumns(
+        {
+            "signals": F.array_compact(F.array(*(F.when(signals[name], name) for name in signals))),
+            "is_automated": is_automated.eqNullSafe(True),
+        }
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sojourn.analytics.traffic import daily_counts
 from sojourn.models.holdout import HOLDOUT_DAYS, Scored
-from sojourn.runtime import checkpoint_with_totals
+from sojourn.runtime import materialise_with_totals
 
 _HISTORY_DAYS = 52 * 7
 
@@ -39,13 +39,14 @@ def forecast_daily_sessions(collection: DataFrame) -> Scored:
         .join(counts, "summary_date", "left")
         .withColumn("known", F.when(F.col("day") < 0, F.col("total_sessions")))
     )
+    actual = F.when(F.col("row_role") == "backtest", F.zeroifnull("total_sessions"))
     horizon = (
         _with_predictions(days)
         .where(F.col("day") >= 0)
         .select(
             "summary_date",
             "row_role",
-            F.col("total_sessions").alias("actual_sessions"),
+            actual.alias("actual_sessions"),
             "predicted_sessions",
             "baseline",
         )
@@ -54,8 +55,10 @@ def forecast_daily_sessions(collection: DataFrame) -> Scored:
     def backtest_error(guess: str) -> Column:
         return F.avg(F.abs(F.col(guess) - F.col("actual_sessions")))
 
-    predictions, scores = checkpoint_with_totals(
-        horizon, error=backtest_error("predicted_sessions"), baseline_error=backtest_error("baseline")
+    predictions, scores = materialise_with_totals(
+        horizon,
+        error=backtest_error("predicted_sessions"),
+        baseline_error=backtest_error("baseline"),
     )
     return Scored(predictions.drop("baseline"), scores)
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from sojourn.analytics.navigation import session_paths
 from sojourn.models.holdout import Scored, in_holdout, split_by_date
-from sojourn.runtime import cached, checkpoint_with_totals
+from sojourn.operators.joins import lookup
+from sojourn.runtime import cached, materialise_with_totals
 
 
 def predict_next_page(collection: DataFrame) -> Scored:
@@ -25,19 +26,15 @@ def predict_next_page(collection: DataFrame) -> Scored:
             pages = views.groupBy("url").agg(F.sum("count").alias("count"))
             most_viewed = F.lit(pages.agg(_commonest_url()).first()[0]).cast("string")
             successors = views.groupBy("previous_url").agg(_commonest_url().alias("successor"))
-            guesses = (
-                sessions.where(in_holdout() & (F.size("path") >= 2))
-                .select(
-                    "session_id",
-                    F.try_element_at("path", F.lit(-2)).alias("previous_url"),
-                    F.try_element_at("path", F.lit(-1)).alias("actual_url"),
-                )
-                .join(successors, "previous_url", "left")
-                .withColumn("predicted_url", F.coalesce("successor", most_viewed))
-                .select("session_id", "previous_url", "actual_url", "predicted_url")
+            questions = sessions.where(in_holdout() & (F.size("path") >= 2)).select(
+                "session_id",
+                F.try_element_at("path", F.lit(-2)).alias("previous_url"),
+                F.try_element_at("path", F.lit(-1)).alias("actual_url"),
             )
-            predictions, scores = checkpoint_with_totals(
-                guesses,
+            guess = F.coalesce("successor", most_viewed).alias("predicted_url")
+            answered = lookup(questions, successors, "previous_url", "left")
+            predictions, scores = materialise_with_totals(
+                answered.select(*questions.columns, guess),
                 test_rows=F.count("*"),
                 hit_rate=_hit_rate(F.col("predicted_url")),
                 baseline_hit_rate=_hit_rate(most_viewed),

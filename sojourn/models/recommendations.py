@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from sojourn.analytics.navigation import session_paths
 from sojourn.models.holdout import Scored, in_holdout, split_by_date
+from sojourn.operators.joins import lookup
 from sojourn.operators.ordering import number_rows, top_per_group, with_sort_position
 from sojourn.operators.ranges import explode_range
-from sojourn.runtime import cached, checkpoint, checkpoint_with_totals
+from sojourn.runtime import cached, materialise, materialise_with_totals
 
 _CLUSTERINGS = 10
 
@@ -29,14 +30,14 @@ def recommend_pages(collection: DataFrame, limit: int = 5, navigation_pages: int
     The scores count the recommendations that came true, and those of popularity alone.
     """
     with split_by_date(session_paths(collection, "user_id")) as sessions:
-        visits = checkpoint(
+        visits = materialise(
             sessions.where(F.isnotnull("user_id"))
             .select("user_id", F.explode("path").alias("url"), in_holdout().alias("later"))
             .distinct()
         )
     history = visits.where(~F.col("later"))
     candidates = _candidates(history, navigation_pages)
-    seen = checkpoint(history.join(candidates, "url", "left").select("user_id", "page"))
+    seen = materialise(history.join(candidates, "url", "left").select("user_id", "page"))
 
     def best(options: DataFrame, *order: Column | str) -> DataFrame:
         return (
@@ -47,7 +48,7 @@ def recommend_pages(collection: DataFrame, limit: int = 5, navigation_pages: int
         )
 
     with cached(_unseen_options(seen, limit)) as options:
-        recommendations, scores = checkpoint_with_totals(
+        recommendations, scores = materialise_with_totals(
             best(options, F.desc("score"), "page"), hits=F.count_if("visited_later")
         )
         baseline_hits = best(options, "page").where("visited_later").count()
@@ -61,7 +62,7 @@ def _candidates(history: DataFrame, navigation_pages: int) -> DataFrame:
     )
     ranked = number_rows(by_popularity, [], "position", "rank", by_popularity.count())
     pages = ranked.select("url", (F.col("rank") - navigation_pages).alias("page"))
-    return checkpoint(pages.where(F.col("page") > 0))
+    return materialise(pages.where(F.col("page") > 0))
 
 
 def _votes(seen: DataFrame) -> DataFrame:
@@ -70,14 +71,16 @@ def _votes(seen: DataFrame) -> DataFrame:
     hashes = (F.min(F.xxhash64("page", F.lit(seed))) for seed in range(_CLUSTERINGS))
     members = seen.groupBy("user_id").agg(F.array(*hashes).alias("clusters"))
     in_cluster = F.explode("clusters").alias("cluster")
-    visitors = seen.join(members, "user_id").select(in_cluster, "page").groupBy("cluster", "page")
+    visits = lookup(seen, members, "user_id").select(in_cluster, "page")
+    visitors = visits.groupBy("cluster", "page").count()
     favourites = top_per_group(
-        visitors.count(), ["cluster"], [F.desc("count"), "page"], _VOTES_PER_CLUSTER, "place"
+        visitors, ["cluster"], [F.desc("count"), "page"], _VOTES_PER_CLUSTER, "place"
     )
     # All members share the page that defines their cluster, so its count is the cluster's size.
     size = F.max("count").over(Window.partitionBy("cluster"))
     shares = favourites.withColumn("score", F.col("count") / (size + _SMOOTHING))
-    return members.select("user_id", in_cluster).join(shares, "cluster").select("user_id", "page", "score")
+    votes = lookup(members.select("user_id", in_cluster), shares, "cluster")
+    return votes.select("user_id", "page", "score")
 
 
 def _unseen_options(seen: DataFrame, limit: int) -> DataFrame:
@@ -91,6 +94,6 @@ def _unseen_options(seen: DataFrame, limit: int) -> DataFrame:
         _votes(seen)
         .unionByName(popular.select("user_id", "page", F.lit(0.0).alias("score")))
         .groupBy("user_id", "page")
-        .agg(F.round(F.sum("score"), 9).alias("score"))
+        .agg(F.sum(F.col("score").cast("decimal(8,6)")).alias("score"))
         .join(seen, ["user_id", "page"], "left_anti")
     )

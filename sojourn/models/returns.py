@@ -1,5 +1,6 @@
 """Predict which known users come back within four weeks."""
 
+from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sojourn.models.holdout import HOLDOUT_DAYS, Scored, split_by_date
 from sojourn.operators.dedup import user_sessions
-from sojourn.runtime import checkpoint, checkpoint_with_totals
+from sojourn.runtime import materialise, materialise_with_totals
 
 _SCORE_BINS = 10_000
 
@@ -20,7 +21,7 @@ def predict_user_return(collection: DataFrame) -> Scored:
     """
     user_days = user_sessions(collection).groupBy("user_id", "start_date").count()
     with split_by_date(user_days) as days:
-        examples, outcomes = checkpoint_with_totals(
+        examples, outcomes = materialise_with_totals(
             _users_as_of(days, -HOLDOUT_DAYS), users=F.count("*"), returned=F.count_if("returned")
         )
         users = _users_as_of(days, 0).withColumn("features", _features())
@@ -29,9 +30,7 @@ def predict_user_return(collection: DataFrame) -> Scored:
         else:
             smoothed_rate = (outcomes["returned"] + 1) / (outcomes["users"] + 2)
             scored = users.withColumn("return_probability", F.lit(smoothed_rate))
-        predictions = checkpoint(
-            scored.select("user_id", "past_sessions", "days_since_last", "returned", "return_probability")
-        )
+        predictions = materialise(scored.drop("days_since_first", "recent_days", "features"))
     return Scored(predictions, {"auc": area_under_curve(predictions)})
 
 
@@ -57,13 +56,12 @@ def _features() -> Column:
     return array_to_vector(F.array(*map(F.log1p, names)))
 
 
-def _fit(examples: DataFrame):
+def _fit(examples: DataFrame) -> Model:
     regression = GeneralizedLinearRegression(
         family="binomial", regParam=0.001, tol=0.01, predictionCol="return_probability"
     )
-    return regression.fit(
-        examples.select(_features().alias("features"), F.col("returned").cast("double").alias("label"))
-    )
+    label = F.col("returned").cast("double").alias("label")
+    return regression.fit(examples.select(_features().alias("features"), label))
 
 
 def area_under_curve(predictions: DataFrame) -> float | None:

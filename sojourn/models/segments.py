@@ -9,7 +9,7 @@ from sojourn.functions.agents import device_type
 from sojourn.functions.paths import length
 from sojourn.models.holdout import Scored
 from sojourn.operators.dedup import session_seconds, user_sessions
-from sojourn.runtime import checkpoint_with_totals
+from sojourn.runtime import materialise_with_totals
 
 _SKEWED_TRAITS = ("total_sessions", "mean_seconds", "mean_pages", "mean_actions")
 
@@ -24,7 +24,7 @@ def user_traits(collection: DataFrame) -> DataFrame:
         session_seconds(),
         length(F.col("pages_visited")).alias("pages"),
         length(F.col("actions")).alias("actions"),
-        (device_type(F.col("device")) == "Mobile").cast("int").alias("mobile"),
+        (device_type() == "Mobile").cast("int").alias("mobile"),
     )
     seconds = F.sum(F.greatest("seconds", F.lit(0))).cast("double")
     return sessions.groupBy("user_id").agg(
@@ -41,8 +41,9 @@ def segment_users(collection: DataFrame, segments: int = 5, seed: int = 1) -> Sc
 
     The score is the share of the traits' variance that the segments leave unexplained.
     """
-    axes = {name: F.log1p(name) for name in _SKEWED_TRAITS} | {"mobile_share": F.col("mobile_share")}
-    users, moments = checkpoint_with_totals(
+    axes = {name: F.log1p(name) for name in _SKEWED_TRAITS}
+    axes["mobile_share"] = F.col("mobile_share")
+    users, moments = materialise_with_totals(
         user_traits(collection),
         users=F.count("*"),
         **{f"{name}_mean": F.avg(axis) for name, axis in axes.items()},

@@ -7,7 +7,7 @@ from sojourn.functions.agents import device_type
 from sojourn.functions.paths import length
 from sojourn.models.holdout import Scored, in_holdout, split_by_date
 from sojourn.operators.dedup import clean_sessions, session_seconds
-from sojourn.runtime import checkpoint, checkpoint_with_totals
+from sojourn.runtime import materialise, materialise_with_totals
 from sojourn.schemas import LIST_LENGTHS, SESSION_MINUTES
 
 # A group's median is trusted only if it rests on this many sessions.
@@ -21,7 +21,7 @@ def _features() -> Column:
     over_long = F.lit(LIST_LENGTHS[1] + 1)
     return F.array(
         F.least(length(F.col("pages_visited")), over_long),
-        (device_type(F.col("device")) == "Mobile").cast("int"),
+        (device_type() == "Mobile").cast("int"),
         F.least(length(F.col("actions")), over_long),
         (F.hour("start_time") / 3).cast("int"),
     )
@@ -35,25 +35,23 @@ def estimate_durations(collection: DataFrame) -> Scored:
     """
     shortest, longest = (minutes * 60 for minutes in SESSION_MINUTES)
     described = clean_sessions(collection, session_seconds(), _features().alias("group"))
-    seconds, actual, role = F.col("seconds"), F.col("actual_seconds"), F.col("row_role")
-    with split_by_date(described) as sessions:
-        rows = sessions.withColumn(
-            "actual_seconds", F.when(seconds.between(shortest, longest), seconds.cast("double"))
-        ).withColumn(
-            "row_role", F.when(actual.isNull(), "missing").when(in_holdout(), "test").otherwise("train")
-        )
+    seconds = F.col("seconds").cast("double")
+    plausible = F.when(seconds.between(shortest, longest), seconds)
+    role = F.when(plausible.isNull(), "missing").when(in_holdout(), "test").otherwise("train")
+    is_test = F.col("row_role") == "test"
 
-        def test_error(guess: str) -> Column:
-            return F.avg(F.when(role == "test", F.abs(F.col(guess) - actual)))
+    def error_of(guess: str) -> Column:
+        return F.avg(F.when(is_test, F.abs(F.col(guess) - F.col("actual_seconds"))))
 
-        predicted = rows.join(F.broadcast(_group_medians(rows)), "group").select(
-            "session_id", "row_role", "actual_seconds", "predicted_seconds", "baseline"
+    with split_by_date(described) as sessions:
+        rows = sessions.select(
+            "session_id", role.alias("row_role"), plausible.alias("actual_seconds"), "group"
         )
-        predictions, scores = checkpoint_with_totals(
-            predicted,
-            test_rows=F.count_if(role == "test"),
-            error=test_error("predicted_seconds"),
-            baseline_error=test_error("baseline"),
+        predictions, scores = materialise_with_totals(
+            rows.join(F.broadcast(_group_medians(rows)), "group").drop("group"),
+            test_rows=F.count_if(is_test),
+            error=error_of("predicted_seconds"),
+            baseline_error=error_of("baseline"),
         )
     return Scored(predictions.drop("baseline"), scores)
 
@@ -62,10 +60,11 @@ def _group_medians(rows: DataFrame) -> DataFrame:
     """The prediction, and the overall median as ``baseline``, for each group that occurs."""
     known = F.when(F.col("row_role") == "train", F.col("actual_seconds"))
     wider_groups = F.explode(F.array(*(F.slice("group", 1, n) for n in range(_FEATURE_COUNT + 1))))
-    medians = checkpoint(
+    median = F.percentile_approx("known", 0.5, accuracy=500)
+    medians = materialise(
         rows.select(wider_groups.alias("wider"), known.alias("known"))
         .groupBy("wider")
-        .agg(F.count("known").alias("sessions"), F.percentile_approx("known", 0.5, 500).alias("median"))
+        .agg(F.count("known").alias("sessions"), median.alias("median"))
     )
     features_used = F.size("wider")
     trusted = medians.where((F.col("sessions") >= _MIN_GROUP_SESSIONS) | (features_used == 0))

@@ -1,48 +1,65 @@
 """Graph algorithms as iterated joins.
 
 No node's neighbours are ever gathered in one place: a hub is reduced by partial aggregation, and
-its joins are split by adaptive execution. Every iteration ends in a checkpoint, which keeps the
+its joins are split over many tasks. Every iteration ends in a written table, which keeps the
 plan short and limits what a lost executor can cost.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.runtime import checkpoint, checkpoint_with_totals
+from sojourn.operators.joins import lookup
+from sojourn.runtime import cached, materialise, materialise_with_totals
 
-# After this many levels of a search, their separate checkpoints are merged into one.
+# After this many levels of a search, their separate tables are merged into one.
 _LEVELS_PER_MERGE = 16
 
+_EDGES_PER_SHARD = 100_000
 
-def page_rank(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
+
+def page_rank(
+    edges: DataFrame, damping: float, iterations: int, edges_per_shard: int = _EDGES_PER_SHARD
+) -> DataFrame:
     """Weighted PageRank, as ``(node, score)``, after a fixed number of iterations.
 
     ``edges`` has ``(source, target, weight)``, including an edge of weight 0 from each node to
     itself. Those edges list the nodes and keep each of them in every iteration's result.
+
+    The edges are partitioned once, those of a hub into several shards, and only scores move.
     """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    share = F.zeroifnull(F.try_divide("weight", "total")).alias("share")
-    links, counted = checkpoint_with_totals(
-        edges.join(totals, "source").select("source", "target", share),
-        nodes=F.count_if(F.col("source") == F.col("target")),
+    is_node = F.col("source") == F.col("target")
+    sources = edges.groupBy("source").agg(
+        F.sum("weight").alias("total"), F.ceil(F.count("*") / edges_per_shard).alias("shards")
+    )
+    links, counted = materialise_with_totals(
+        lookup(edges, sources, "source").select(
+            "source",
+            "target",
+            (damping * F.zeroifnull(F.try_divide("weight", "total"))).alias("share"),
+            F.pmod(F.xxhash64("target"), "shards").alias("shard"),
+            F.when(is_node, F.col("shards")).alias("own_shards"),
+        ),
+        nodes=F.count_if(is_node),
     )
-    nodes = max(counted["nodes"], 1)
+    node_count = max(counted["nodes"], 1)
 
     # A score is what a node has received along edges, plus an equal part of the rest: the
     # undamped share of all scores, and whatever nodes without an outgoing edge held.
-    received = links.where(F.col("source") == F.col("target")).select(
-        "source", F.lit(0.0).alias("received")
-    )
-    score = F.lit(1 / nodes)
-    for _ in range(iterations):
-        received, passed = checkpoint_with_totals(
-            links.join(received, "source")
-            .groupBy(F.col("target").alias("source"))
-            .agg((damping * F.sum(F.col("share") * score)).alias("received")),
-            total=F.zeroifnull(F.sum("received")),
-        )
-        score = F.col("received") + (1 - passed["total"]) / nodes
-    return received.select(F.col("source").alias("node"), score.alias("score"))
+    nodes = links.where(is_node).select("source", F.col("own_shards").alias("shards"))
+    score = F.lit(1 / node_count)
+    each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    received = F.sum(F.col("share") * F.col("score")).alias("received")
+    with cached(links.repartition("source", "shard")) as links:
+        for _ in range(iterations):
+            nodes, passed = materialise_with_totals(
+                nodes.select("source", each_shard, score.alias("score"))
+                .join(links, ["source", "shard"])
+                .groupBy(F.col("target").alias("source"))
+                .agg(received, F.max("own_shards").alias("shards")),
+                total=F.zeroifnull(F.sum("received")),
+            )
+            score = F.col("received") + (1 - passed["total"]) / node_count
+    return nodes.select(F.col("source").alias("node"), score.alias("score"))
 
 
 def breadth_first(edges: DataFrame, roots: DataFrame) -> DataFrame:
@@ -51,10 +68,10 @@ def breadth_first(edges: DataFrame, roots: DataFrame) -> DataFrame:
     ``parent`` is the lowest node that is one step nearer. The search has no depth limit.
     """
     no_parent = F.lit(None).cast(roots.schema["node"].dataType).alias("parent")
-    reached = frontier = checkpoint(roots.select("node", F.lit(0).alias("depth"), no_parent))
+    reached = frontier = materialise(roots.select("node", F.lit(0).alias("depth"), no_parent))
     levels = 1
     while True:
-        frontier, found = checkpoint_with_totals(
+        frontier, found = materialise_with_totals(
             edges.join(frontier.select(F.col("node").alias("source"), "depth"), "source")
             .groupBy(F.col("target").alias("node"))
             .agg((F.min("depth") + 1).alias("depth"), F.min("source").alias("parent"))
@@ -65,7 +82,7 @@ def breadth_first(edges: DataFrame, roots: DataFrame) -> DataFrame:
             return reached
         reached, levels = reached.union(frontier), levels + 1
         if levels % _LEVELS_PER_MERGE == 0:
-            reached = checkpoint(reached)
+            reached = materialise(reached)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -83,11 +100,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         "edges": F.count("*"),
         "ends": F.sum(F.col("node").cast("decimal(20)") + F.col("root")),
     }
-    pairs, after = checkpoint_with_totals(pairs.distinct(), **totals)
+    pairs, after = materialise_with_totals(pairs.distinct(), **totals)
     before = None
     while after["edges"] and after != before:
         before = after
-        pairs, after = checkpoint_with_totals(_small_star(_large_star(pairs)), **totals)
+        pairs, after = materialise_with_totals(_small_star(_large_star(pairs)), **totals)
     return pairs
 
 
@@ -97,12 +114,12 @@ def _lowest_neighbours(pairs: DataFrame, name: str) -> DataFrame:
 
 def _large_star(pairs: DataFrame) -> DataFrame:
     """Connect every node's higher neighbours to its lowest neighbour."""
-    lowered = pairs.join(_lowest_neighbours(pairs, "root"), "root", "left")
+    lowered = lookup(pairs, _lowest_neighbours(pairs, "root"), "root", "left")
     return lowered.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Connect every node, and its lower neighbours, to the lowest of them."""
     higher = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    lowered = pairs.join(_lowest_neighbours(pairs, "node"), "node")
+    lowered = lookup(pairs, _lowest_neighbours(pairs, "node"), "node")
     return lowered.select(higher.alias("node"), F.col("lowest").alias("root")).distinct()

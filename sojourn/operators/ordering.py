@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sojourn.runtime import checkpoint
+from sojourn.runtime import materialise
 
 # A block spans 2**17 positions, and a block of blocks 2**23 blocks. That leaves at most 2**24
 # of those in the range of a 64-bit position.
@@ -65,9 +65,9 @@ def number_rows(
 def with_sort_position(rows: DataFrame, order: Sequence[Column | str], output: str) -> DataFrame:
     """Add an integer, with gaps, that rises with any sort order and can serve as a position.
 
-    The numbers depend on where Spark cuts the sorted ranges, so a checkpoint fixes them.
+    The numbers depend on where Spark cuts the sorted ranges, so they are stored at once.
     """
-    return checkpoint(rows.orderBy(*order).withColumn(output, F.monotonically_increasing_id()))
+    return materialise(rows.orderBy(*order).withColumn(output, F.monotonically_increasing_id()))
 
 
 def count_successions(rows: DataFrame, group: str, order: Sequence[str], value: str) -> DataFrame:
@@ -92,9 +92,8 @@ def count_successions(rows: DataFrame, group: str, order: Sequence[str], value:
         .groupBy(group, "_range", "before", "after")
         .agg(F.count("*").alias("count"), F.bool_or("_opens").alias("_opens"))
     )
-    later_ranges = (
-        Window.partitionBy(group).orderBy(F.desc("_range")).rangeBetween(Window.unboundedPreceding, -1)
-    )
+    backwards = Window.partitionBy(group).orderBy(F.desc("_range"))
+    later_ranges = backwards.rangeBetween(Window.unboundedPreceding, -1)
     next_opening = F.last(F.when(F.col("_opens"), F.col("before")), ignorenulls=True)
     return (
         counted.withColumn("after", F.coalesce("after", next_opening.over(later_ranges)))

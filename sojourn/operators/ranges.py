@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.runtime import checkpoint_with_totals
+from sojourn.runtime import materialise_with_totals
 
 GRAINS = ("week", "month", "year")
 
@@ -16,7 +16,7 @@ def fill_calendar(counts: DataFrame, date: str, measure: str) -> DataFrame:
     ``counts`` has one row per date. It is computed once and kept, to learn its span.
     """
     day = F.when(F.col(measure) > 0, F.unix_date(date))
-    counts, span = checkpoint_with_totals(
+    counts, span = materialise_with_totals(
         counts, first=F.zeroifnull(F.min(day)), after=F.zeroifnull(F.max(day) + 1)
     )
     days = counts.sparkSession.range(span["first"], span["after"])
@@ -38,10 +38,10 @@ def explode_range(rows: DataFrame, first: Column, last: Column, output: str) ->
 
     A long range is taken in pieces, so that it never has to fit into one array.
     """
-    piece = F.col("_piece")
+    piece_end = F.least("_last", F.col("_piece") + _LONGEST_ARRAY - 1)
     return (
         rows.withColumn("_last", last)
         .withColumn("_piece", F.explode(F.sequence(first, "_last", F.lit(_LONGEST_ARRAY))))
-        .withColumn(output, F.explode(F.sequence(piece, F.least("_last", piece + _LONGEST_ARRAY - 1))))
+        .withColumn(output, F.explode(F.sequence("_piece", piece_end)))
         .drop("_piece", "_last")
     )

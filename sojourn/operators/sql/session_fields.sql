@@ -6,7 +6,7 @@ WITH bodies AS (
            list_transform(
                list_transform(
                    [body -> 'start_time', body -> 'end_time'],
-                   lambda value: CASE WHEN json_type(value) = 'VARCHAR' THEN trim(value ->> '$', ' ') END
+                   lambda value: if(json_type(value) = 'VARCHAR', trim(value ->> '$', ' '), NULL)
                ),
                lambda t: {{readable_time}}
            ) AS times

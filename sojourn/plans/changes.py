@@ -18,9 +18,8 @@ def run_report(changes: DataFrame, replica: DataFrame) -> DataFrame:
     A batch inserts a session if the replica lacks it and no earlier batch brings it. After
     deduplication a key has at most one row per batch, which bounds the window.
     """
-    keys = with_partition_date(changes).select(
-        "batch_no", "seq", "session_id", month_label(F.col("partition_date")).alias("partition_month")
-    )
+    month = month_label(F.col("partition_date")).alias("partition_month")
+    keys = with_partition_date(changes).select("batch_no", "seq", "session_id", month)
     stored = replica.select(*REPLICA_KEY, F.lit(True).alias("is_stored")).distinct()
     firsts = (
         first_documents(keys, scope=["batch_no"])

@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 from sojourn import schemas
 from sojourn.functions.months import table_prefix
 from sojourn.operators import staging
-from sojourn.plans import build, changes, maintenance, marts, refresh, relational, replication, views
+from sojourn.plans import (
+    build,
+    changes,
+    maintenance,
+    marts,
+    refresh,
+    relational,
+    replication,
+    views,
+)
 from sojourn.runtime import scratch_folder
 from sojourn.sources import documents
 from sojourn.sources.database import Database

@@ -5,4 +5,5 @@ SELECT partition_date AS summary_date,
 FROM {{replica_payloads}}
 GROUP BY ALL
 UNION ALL
-SELECT * FROM prior_daily_mart WHERE summary_date NOT IN (SELECT partition_date FROM session_replica)
+SELECT * FROM prior_daily_mart
+WHERE summary_date NOT IN (SELECT partition_date FROM session_replica)

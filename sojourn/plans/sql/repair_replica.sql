@@ -1,5 +1,7 @@
 WITH kept AS (
-    SELECT *, strftime(partition_date, '%Y_%m') AS right_month, partition_month = right_month AS at_home
+    SELECT *,
+           strftime(partition_date, '%Y_%m') AS right_month,
+           partition_month = right_month AS at_home
     FROM session_replica
     QUALIFY 1 = row_number() OVER (
         PARTITION BY session_id ORDER BY at_home DESC, partition_date DESC, id DESC, partition_month

@@ -8,7 +8,7 @@ from sojourn.functions.times import duration_seconds, parse_timestamp, time_stat
 from sojourn.operators.dedup import keep_first
 from sojourn.operators.payloads import TIME_FIELDS
 from sojourn.operators.staging import inspect_lines, stage_counters, triage_lines
-from sojourn.runtime import checkpoint
+from sojourn.runtime import materialise
 
 
 def stage_counts(lines: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def parse_timestamps(lines: DataFrame) -> DataFrame:
     return (
         with_fields(lines, "doc", times=TIME_FIELDS)
         .where(F.isnotnull("fields"))
-        .withColumns({"start_time": parse_timestamp(raw_start), "end_time": parse_timestamp(raw_end)})
+        .withColumn("start_time", parse_timestamp(raw_start))
+        .withColumn("end_time", parse_timestamp(raw_end))
         .select(
             "seq",
             start,
@@ -59,7 +60,7 @@ def field_profile(lines: DataFrame) -> DataFrame:
     members = documents.select("seq", F.posexplode_outer("members").alias("index", "member"))
     # A document counts toward the total through its first member, or its lack of any.
     opens_document = F.zeroifnull("index") == 0
-    profile = checkpoint(
+    profile = materialise(
         members.groupBy(
             field_text(F.col("member.key")).alias("field_name"),
             json_type(F.col("member.value")).alias("json_type"),

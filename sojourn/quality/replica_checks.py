@@ -1,14 +1,11 @@
 """What the audit does not see: the replica's layout, its payloads, and its drift from others."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.functions.json_values import field_text, with_fields
 from sojourn.functions.months import month_label, parse_month_label, table_prefix
-from sojourn.functions.times import parse_timestamp, time_status
+from sojourn.functions.times import parse_timestamp
 from sojourn.operators.dedup import clean_sessions
 from sojourn.operators.payloads import TIME_FIELDS, unpack
 from sojourn.schemas import COLLECTION, REPLICA_KEY
@@ -53,23 +50,16 @@ def cross_month_sessions(replica: DataFrame) -> DataFrame:
 
 def invalid_payload_times(replica: DataFrame) -> DataFrame:
     """The payload times that are present but unreadable, which fail a strict daily mart."""
-
-    def finding(name: str) -> Column:
-        value = F.col("fields")[name]
-        is_unparseable = time_status(value, parse_timestamp(value)) == "unparseable"
-        return F.when(is_unparseable, field_text(value))
-
+    times = (
+        F.struct(F.lit(name).alias("field_name"), F.col("fields")[name].alias("value"))
+        for name in TIME_FIELDS
+    )
+    value = F.col("value")
     return (
         with_fields(replica, "data", times=TIME_FIELDS)
-        .select(
-            "partition_month",
-            "id",
-            F.explode(
-                F.create_map(*(part for name in TIME_FIELDS for part in (F.lit(name), finding(name))))
-            ).alias("field_name", "raw_value"),
-            "session_id",
-        )
-        .where(F.isnotnull("raw_value"))
+        .select("*", F.inline(F.array(*times)))
+        .where((value != "") & parse_timestamp(value).isNull())
+        .withColumn("raw_value", field_text(value))
         .groupBy("partition_month", "id", "field_name", "session_id", "raw_value")
         .agg(F.count("*").alias("copies"))
     )
@@ -94,15 +84,16 @@ def reconcile(collection: DataFrame, replica: DataFrame) -> DataFrame:
         .groupBy(*REPLICA_KEY)
         .agg(F.count("*").alias("n"), F.min(values).alias("least"), F.max(values).alias("greatest"))
     )
-    agrees = reduce(and_, (F.col(bound) == F.col("expected") for bound in ("least", "greatest")))
+    differs = (F.col("least") != F.col("expected")) | (F.col("greatest") != F.col("expected"))
     status = (
-        F.when(F.isnull("n"), "missing").when(F.isnull("source_seq"), "orphan").when(~agrees, "stale")
+        F.when(F.isnull("n"), "missing")
+        .when(F.isnull("source_seq"), "orphan")
+        .when(differs, "stale")
+        .alias("status")
     )
     return (
         source.join(stored, REPLICA_KEY, "full_outer")
-        .select(
-            *REPLICA_KEY, status.alias("status"), F.zeroifnull("n").alias("replica_rows"), "source_seq"
-        )
+        .select(*REPLICA_KEY, status, F.zeroifnull("n").alias("replica_rows"), "source_seq")
         .where(F.isnotnull("status"))
     )
 
@@ -118,7 +109,9 @@ def mart_drift(replica: DataFrame, daily_mart: DataFrame) -> DataFrame:
     actual = (
         unpack(replica, "user_id")
         .groupBy(F.col("partition_date").alias("summary_date"))
-        .agg(F.count("*").alias("actual_sessions"), F.count_distinct("user_id").alias("actual_users"))
+        .agg(
+            F.count("*").alias("actual_sessions"), F.count_distinct("user_id").alias("actual_users")
+        )
     )
     sessions_agree = F.col("stored_sessions") == F.col("actual_sessions")
     users_agree = F.col("stored_users") == F.col("actual_users")

@@ -56,7 +56,8 @@ def duplicate_conflicts(collection: DataFrame) -> DataFrame:
     )
     # Inside a struct, null is a value like any other.
     differing = (
-        F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in sorted(VALUE_FIELDS)
+        F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name)
+        for name in sorted(VALUE_FIELDS)
     )
     return (
         variants.groupBy("session_id")

@@ -1,7 +1,8 @@
 SELECT count(DISTINCT partition_month) AS months_checked,
        (
            SELECT count(*)
-           FROM (SELECT 1 FROM session_replica GROUP BY partition_month, session_id HAVING count(*) > 1)
+           FROM (SELECT count(*) AS n FROM session_replica GROUP BY partition_month, session_id)
+           WHERE n > 1
        ) AS total_duplicates,
        count(*) FILTER (is_misplaced) AS total_partition_errors,
        CASE

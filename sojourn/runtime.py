@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,7 +20,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat the same plans for each batch; these two settings keep planning them cheap.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -42,14 +46,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-process session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not runs_in_one_process(spark):
-            raise ConfigurationError("set spark.checkpoint.dir to a folder that executors share")
-        folder = tempfile.mkdtemp(prefix="sojourn-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if not runs_in_one_process(spark):
+        raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="sojourn-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -57,17 +59,23 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/sojourn-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialise(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of ``rows`` by writing them to the shared folder, and read them back.
+
+    They then outlive any executor. Unlike a checkpoint, a Parquet table also tells the planner its
+    true size, on which the choice to broadcast rests, and can be read by column.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
-def checkpoint_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
-    """Like ``checkpoint``, and compute some aggregates over all rows in the same pass."""
+def materialise_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialise``, and compute some aggregates over all rows in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
-    return checkpoint(observed), observation.get
+    return materialise(observed), observation.get
 
 
 @contextmanager
@@ -80,6 +88,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at the same time. Wait for all, then return or raise their outcomes."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """Return no rows, in a form that lets the optimiser drop joins and unions with them."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

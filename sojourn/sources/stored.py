@@ -24,6 +24,7 @@ from sojourn.errors import ConcurrentWriteError, ConfigurationError
 from sojourn.runtime import empty_frame
 from sojourn.sources.files import Location
 
+_COMMITS = "_commits"
 _EMPTY_LABEL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -45,6 +46,12 @@ class Commit:
     folders: dict[str, list[str]] = field(default_factory=dict)
     changed_in: dict[str, int] = field(default_factory=dict)
     progress: int | None = None
+    layout: dict[str, str | None] = field(default_factory=dict)
+
+    @classmethod
+    def latest(cls, table: Location) -> "Commit":
+        name = (table / _COMMITS).last_name("*.json")
+        return cls(**json.loads((table / _COMMITS / name).read_text())) if name else cls()
 
 
 class StoredTable:
@@ -66,11 +73,14 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
         self.sort_by = sort_by
-        self._commits = self.location / "_commits"
-        latest = self._commits.last_name("*.json")
-        self.commit = (
-            Commit(**json.loads((self._commits / latest).read_text())) if latest else Commit()
-        )
+        self.commit = Commit.latest(self.location)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "StoredTable":
+        """Open an existing table with the schema and partitioning that it was written with."""
+        if layout := Commit.latest(Location(spark, path)).layout:
+            return cls(spark, path, **layout)
+        raise ConfigurationError(f"there is no stored table at {path}")
 
     def exists(self) -> bool:
         return self.commit.version > 0
@@ -160,9 +170,15 @@ class StoredTable:
             folders,
             before.changed_in | dict.fromkeys(changed, version),
             before.progress if progress is None else progress,
+            {
+                "schema": self.schema.toDDL(),
+                "partition_by": self.partition_by,
+                "sort_by": self.sort_by,
+            },
         )
+        commit_file = self.location / _COMMITS / f"{version:010d}.json"
         try:
-            (self._commits / f"{version:010d}.json").publish_text(json.dumps(asdict(after)))
+            commit_file.publish_text(json.dumps(asdict(after)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"another job wrote to {self.location.path}") from error
         self.commit = after

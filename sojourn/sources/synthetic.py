@@ -29,10 +29,19 @@ def _page(draw: Draw) -> Column:
     return F.format_string("https://shop.example/%s/%d", draw.choice(SECTIONS), number)
 
 
+def _action(draw: Draw) -> Column:
+    return draw.choice(ACTIONS)
+
+
 def generate_sessions(
-    spark: SparkSession, year: int, count: int = 1000, users: int = 100, seed: int = 0, first_seq: int = 0
+    spark: SparkSession,
+    year: int,
+    count: int = 1000,
+    users: int = 100,
+    seed: int = 0,
+    first_seq: int = 0,
 ) -> DataFrame:
-    """Well-formed sessions that start in ``year``. A row depends only on its ``seq`` and the seed."""
+    """Well-formed sessions that start in ``year``. Each depends only on ``seq`` and the seed."""
     seq = F.col("seq")
     draw = Draw(F.xxhash64(seq, F.lit(seed)))
     start = draw.branch("start").timestamp(year)
@@ -50,6 +59,6 @@ def generate_sessions(
             end.alias("end_time"),
             draw.branch("pages").array(*LIST_LENGTHS, _page).alias("pages_visited"),
             draw.branch("device").choice(AGENTS).alias("device"),
-            draw.branch("actions").array(*LIST_LENGTHS, lambda each: each.choice(ACTIONS)).alias("actions"),
+            draw.branch("actions").array(*LIST_LENGTHS, _action).alias("actions"),
         )
     )

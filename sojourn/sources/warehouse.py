@@ -1,7 +1,6 @@
 """The folder that holds a collection's replica and everything derived from it."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -14,7 +13,10 @@ from sojourn.sources.stored import StoredTable
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The stored tables under one root. Each is created by its first write."""
+    """The stored tables under one root.
+
+    Each access opens a table at its latest version. A table is created by its first write.
+    """
 
     spark: SparkSession
     root: str
@@ -37,19 +39,19 @@ class Warehouse:
     ) -> StoredTable:
         return StoredTable(self.spark, self.path(name), schema, partition_by, sort_by)
 
-    @cached_property
+    @property
     def replica(self) -> StoredTable:
         name = replica_name(self.collection)
         return self.table(name, schemas.REPLICA, "partition_month", sort_by="partition_date")
 
-    @cached_property
+    @property
     def rejects(self) -> StoredTable:
         return self.table("rejects", schemas.REJECTS)
 
-    @cached_property
+    @property
     def daily_mart(self) -> StoredTable:
         return self.table(schemas.DAILY_MART_NAME, schemas.DAILY_MART)
 
-    @cached_property
+    @property
     def device_mart(self) -> StoredTable:
         return self.table(schemas.DEVICE_MART_NAME, schemas.DEVICE_MART)

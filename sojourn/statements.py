@@ -8,8 +8,10 @@ obviously right and not to be fast, and the tests compare each Spark query with
 import re
 from importlib.resources import files
 
+_SHARED_PART = re.compile(r"\{\{(\w+)\}\}")
+
 
 def sql_for(package: str, name: str) -> str:
     """The self-contained statement ``name`` of a package, over the tables of an extract."""
     text = (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{sql_for('sojourn.operators', part[1])})", text)
+    return _SHARED_PART.sub(lambda part: f"(\n{sql_for('sojourn.operators', part[1])})", text)

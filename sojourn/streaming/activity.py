@@ -16,6 +16,9 @@ from sojourn.streaming.first_copies import first_copies, start_counting_keys
 
 WINDOW_MINUTES = 5
 
+# A month has fewer than 18,000 pairs of window and device type.
+_MAX_BROADCAST_MONTHS = 48
+
 _WINDOW_KEY = ["window_start", "device_type"]
 _WINDOWS = (
     "window_start timestamp_ntz, device_type string, total_sessions bigint, unique_users bigint, "
@@ -48,8 +51,6 @@ def follow_device_windows(
     Distinct users cannot be added up, so each window's users are kept in a table of their own. A
     micro-batch appends to it, and the windows that it touches are computed again from there.
     """
-    windows = windows_table(warehouse)
-    members = warehouse.table("device_window_users", _WINDOW_USERS, "month", "window_start")
 
     def process(batch: DataFrame, number: int) -> None:
         window_start = floor_minutes(F.col("start_time"), WINDOW_MINUTES).alias("window_start")
@@ -60,19 +61,7 @@ def follow_device_windows(
             .withColumn("month", month_label(F.col("window_start").cast("date")))
         )
         with cached(totals):
-            members.append(totals, progress=number)
-            fresh = (
-                members.read(members.changed_since(windows.commit.progress))
-                .join(totals.select(*_WINDOW_KEY).distinct(), _WINDOW_KEY, "left_semi")
-                .groupBy(*_WINDOW_KEY)
-                .agg(
-                    F.sum("sessions").alias("total_sessions"),
-                    F.count_distinct("user_id").alias("unique_users"),
-                    F.sum("seconds").cast("double").alias("total_duration_seconds"),
-                )
-            )
-            merged = merge_by_key(windows.read(), fresh, _WINDOW_KEY)
-            windows.overwrite(merged, progress=members.commit.version)
+            _update_windows(totals, warehouse, number)
 
     narrow = collection.select(
         "seq",
@@ -80,11 +69,34 @@ def follow_device_windows(
         "user_id",
         "start_time",
         session_seconds(),
-        device_type(F.col("device")).alias("device_type"),
+        device_type(),
     )
     return start_counting_keys(narrow, process, warehouse, "device_windows", every)
 
 
+def _update_windows(totals: DataFrame, warehouse: Warehouse, number: int) -> None:
+    windows = windows_table(warehouse)
+    members = warehouse.table("device_window_users", _WINDOW_USERS, "month", "window_start")
+    members.append(totals, progress=number)
+
+    months = members.changed_since(windows.commit.progress)
+    touched = totals.select(*_WINDOW_KEY).distinct()
+    if len(months) <= _MAX_BROADCAST_MONTHS:
+        touched = F.broadcast(touched)
+    fresh = (
+        members.read(months)
+        .join(touched, _WINDOW_KEY, "left_semi")
+        .groupBy(*_WINDOW_KEY)
+        .agg(
+            F.sum("sessions").alias("total_sessions"),
+            F.count_distinct("user_id").alias("unique_users"),
+            F.sum("seconds").cast("double").alias("total_duration_seconds"),
+        )
+    )
+    merged = merge_by_key(windows.read(), fresh, _WINDOW_KEY)
+    windows.overwrite(merged, progress=members.commit.version)
+
+
 def _user_totals_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("user_activity", _USER_TOTALS)
 
@@ -93,9 +105,9 @@ def follow_user_activity(
     collection: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row of totals per user. The latest session is the last to start, not to arrive."""
-    table = _user_totals_table(warehouse)
 
     def process(batch: DataFrame, number: int) -> None:
+        table = _user_totals_table(warehouse)
         if table.has_applied(number):
             return
         sessions = _new_sessions(batch).where(F.isnotnull("user_id"))

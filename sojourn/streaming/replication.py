@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from sojourn.operators import staging
 from sojourn.operators.upsert import insert_sessions
 from sojourn.plans.refresh import refresh_marts
-from sojourn.plans.replication import apply_changes, measure
+from sojourn.plans.replication import append_rejects, apply_changes, measure
 from sojourn.quality.audit import audit_replica
-from sojourn.runtime import cached
+from sojourn.runtime import cached, side_by_side
 from sojourn.sources.warehouse import Warehouse
 from sojourn.streaming.first_copies import arrived_rows, first_copies, start_counting_keys
 from sojourn.streaming.runner import start
@@ -59,10 +59,11 @@ def follow_collection(
         keyless = arrived_rows(batch).where(F.isnull("session_id")).withColumn("copies", F.lit(1))
         with cached(staging.to_envelope(first_copies(batch).unionByName(keyless))) as staged:
             counts, sessions = measure(staged)
-            if counts.rejected:
-                warehouse.rejects.append(staging.rejected(staged), progress=number)
-            if counts.loaded:
-                insert_sessions(warehouse.replica, sessions, progress=number)
+            side_by_side(
+                warehouse.spark,
+                lambda: insert_sessions(warehouse.replica, sessions, progress=number),
+                lambda: append_rejects(staged, counts, warehouse, progress=number),
+            )
         audit_replica(warehouse)
 
     return start_counting_keys(collection, process, warehouse, "collection", every)

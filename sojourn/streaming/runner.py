@@ -89,7 +89,8 @@ def backfill(
 
     cuts = table.approxQuantile(order, [step / portions for step in range(1, portions)], 0.01)
     portion = sum(((F.col(order) > int(cut)).cast("int") for cut in cuts), F.lit(0))
-    table.withColumn("portion", portion).write.save(prepared.path, file_format, partitionBy="portion")
+    portioned = table.withColumn("portion", portion)
+    portioned.write.save(prepared.path, file_format, partitionBy="portion")
 
     arrivals = read_landing(spark, landing.path, table.schema, file_format)
     for number in range(portions):
