@@ -20,6 +20,9 @@ PERCENTILES = (50, 90, 99)
 
 _MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+# Blocks of 2**20 microseconds, about a second. A day has few enough of them for a single level.
+_SECOND_BLOCKS = (20,)
+
 
 def duration_percentiles(collection: DataFrame) -> DataFrame:
     """Exact percentiles of session length per month and device type, without interpolation.
@@ -69,8 +72,8 @@ def _open_spans(collection: DataFrame, *columns: str) -> DataFrame:
 def peak_concurrency(collection: DataFrame) -> DataFrame:
     """The most sessions open at once on each date, and the first instant with that many.
 
-    The number open is the running total of +1 at each start and -1 at each end. A session also
-    marks the midnights that it crosses, so that each date sees what is carried into it.
+    The number open is the date's running total of +1 at each start and -1 at each end. A session
+    starts again at every midnight that it crosses, so dates do not depend on each other.
     """
 
     def event(instant: Column, change: int) -> Column:
@@ -80,19 +83,20 @@ def peak_concurrency(collection: DataFrame) -> DataFrame:
     first_day, last_day = (slot_number(instant, _MICROS_PER_DAY) for instant in (opens, closes))
     ends = F.array(event(opens, 1), event(closes, -1))
     midnights = F.transform(
-        F.sequence(first_day + 1, last_day), lambda day: event(day * _MICROS_PER_DAY, 0)
+        F.sequence(first_day + 1, last_day), lambda day: event(day * _MICROS_PER_DAY, 1)
     )
     changes = (
         _open_spans(collection)
         .select(F.inline(F.when(last_day > first_day, F.concat(ends, midnights)).otherwise(ends)))
         .groupBy("instant")
         .agg(F.sum("change").alias("change"))
+        .withColumn("summary_date", from_micros(F.col("instant")).cast("date"))
     )
     peak = F.max(F.struct("open", (-F.col("instant")).alias("earliness")))
     return (
-        running_total(changes, [], "instant", F.col("change"), "open")
+        running_total(changes, ["summary_date"], "instant", F.col("change"), "open", _SECOND_BLOCKS)
         .where(F.col("open") > 0)
-        .groupBy(from_micros(F.col("instant")).cast("date").alias("summary_date"))
+        .groupBy("summary_date")
         .agg(
             peak["open"].alias("peak_sessions"), from_micros(-peak["earliness"]).alias("peak_time")
         )

@@ -1,5 +1,6 @@
 """Wall-clock times. No result here depends on the session's time zone or on today's date."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -18,8 +19,8 @@ _SHORT_MONTH_NAMES = [name[:3] for name in _MONTH_NAMES]
 
 _YEAR = r"(?<year>(?!0000)\d{4})"
 _MONTH = r"(?<month>0?[1-9]|1[0-2])"
-_ANY_NAME = rf"(?<name>(?i:{'|'.join(_MONTH_NAMES + _SHORT_MONTH_NAMES)}))"
-_SHORT_NAME = rf"(?<name>(?i:{'|'.join(_SHORT_MONTH_NAMES)}))"
+_ANY_NAME = f"(?i:{'|'.join(_MONTH_NAMES + _SHORT_MONTH_NAMES)})"
+_SHORT_NAME = f"(?i:{'|'.join(_SHORT_MONTH_NAMES)})"
 _DAY = r"(?<day>\d\d?)"
 _CLOCK = r"(?<clock>(?: \d\d?:\d\d(?::\d\d)?)?)"
 # A fraction and an offset may follow seconds only. The offset is left out of the clock.
@@ -27,9 +28,8 @@ _ISO_CLOCK = (
     r"(?<clock>[T ]\d\d?:\d\d:\d\d(?:\.\d+)?|(?:[T ]\d\d?:\d\d)?(?= *\z))(?:Z|[+-]\d\d:\d\d)?"
 )
 
-# The readable forms, in order of precedence. Each is a regular expression with the groups
-# year, day, clock, and either month (a number) or name (an English month name).
-TIME_FORMS = (
+# The readable forms, in order of precedence.
+_FORMS = (
     f"{_YEAR}-{_MONTH}-{_DAY}{_ISO_CLOCK}",
     f"{_YEAR}/{_MONTH}/{_DAY}{_CLOCK}",
     f"{_MONTH}/{_DAY}/{_YEAR}{_CLOCK}",
@@ -38,24 +38,35 @@ TIME_FORMS = (
     f"{_ANY_NAME} {_DAY}, {_YEAR}{_CLOCK}",
     f"{_DAY} {_SHORT_NAME} {_YEAR}{_CLOCK}",
 )
+_GROUP_NAME = re.compile(r"\(\?<(\w+)>")
 
+# The commonest case of the first form, which Spark's cast can take as it is.
+_READY_TO_CAST = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?\z"
 
-def parse_timestamp(text: Column, forms: Sequence[str] = TIME_FORMS) -> Column:
+
+def parse_timestamp(text: Column, more_forms: Sequence[str] = ()) -> Column:
     """Read text in the first form that fits; null if none fits or no such time exists.
 
-    The time counts as written: an offset is ignored, and a bare date means midnight.
+    The time counts as written: an offset is ignored, and a bare date means midnight. Each of
+    ``more_forms`` is a regular expression with the groups ``year``, ``month``, ``day`` and
+    optionally ``clock``. In place of ``month``, a month name may be the form's first word.
     """
-    month_name = F.lower(F.regexp_extract(text, "[A-Za-z]{3}", 0))
-    month_number = F.find_in_set(month_name, F.lit(",".join(_SHORT_MONTH_NAMES)))
-    by_name = F.format_string("${year}-%s-${day}${clock}", month_number)
-    by_number = F.lit("${year}-${month}-${day}${clock}")
-
-    def as_iso(form: str) -> Column:
-        pattern = rf"^ *{form} *\z"
-        template = by_name if "(?<name>" in form else by_number
-        return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, template))
-
-    return F.coalesce(*map(as_iso, forms)).try_cast("timestamp_ntz")
+    # All forms become one pattern. Only the groups of the form that fits have any text.
+    forms = [*_FORMS, *more_forms]
+    numbered = (_GROUP_NAME.sub(rf"(?<\g<1>{n}>", form) for n, form in enumerate(forms))
+    any_form = rf"^ *(?:{'|'.join(numbered)}) *\z"
+    year, month, day, clock = (
+        "".join(f"${{{name}}}" for name in _GROUP_NAME.findall(any_form) if name.startswith(part))
+        for part in ("year", "month", "day", "clock")
+    )
+    name = F.lower(F.regexp_extract(text, "[A-Za-z]{3}", 0))
+    named_month = F.nullifzero(F.find_in_set(name, F.lit(",".join(_SHORT_MONTH_NAMES))))
+    iso_template = F.concat_ws("", F.lit(f"{year}-{month}"), named_month, F.lit(f"-{day}{clock}"))
+    return (
+        F.when(text.rlike(_READY_TO_CAST), text)
+        .when(text.rlike(any_form), F.regexp_replace(text, any_form, iso_template))
+        .try_cast("timestamp_ntz")
+    )
 
 
 def time_status(text: Column, parsed: Column) -> Column:

@@ -12,7 +12,7 @@ from sojourn.models.holdout import Scored, in_holdout, split_by_date
 from sojourn.operators.joins import lookup
 from sojourn.operators.ordering import number_rows, top_per_group, with_sort_position
 from sojourn.operators.ranges import explode_range
-from sojourn.runtime import cached, materialise, materialise_with_totals
+from sojourn.runtime import materialise, materialise_with_totals
 
 _CLUSTERINGS = 10
 
@@ -40,19 +40,31 @@ def recommend_pages(collection: DataFrame, limit: int = 5, navigation_pages: int
     seen = materialise(history.join(candidates, "url", "left").select("user_id", "page"))
 
     def best(options: DataFrame, *order: Column | str) -> DataFrame:
+        return top_per_group(options, ["user_id"], order, limit, "page_no")
+
+    def checked(lists: DataFrame) -> DataFrame:
         return (
-            top_per_group(options, ["user_id"], order, limit, "page_no")
-            .join(candidates, "page")
+            lists.join(candidates, "page")
             .join(visits.where("later"), ["user_id", "url"], "left")
-            .select("user_id", "page_no", "url", F.isnotnull("later").alias("visited_later"))
+            .withColumn("visited_later", F.isnotnull("later"))
+            .select("user_id", "page_no", "url", "visited_later", "page")
         )
 
-    with cached(_unseen_options(seen, limit)) as options:
-        recommendations, scores = materialise_with_totals(
-            best(options, F.desc("score"), "page"), hits=F.count_if("visited_later")
-        )
-        baseline_hits = best(options, "page").where("visited_later").count()
-    return Scored(recommendations, scores | {"baseline_hits": baseline_hits})
+    hits = F.count_if("visited_later")
+    popular, baseline = materialise_with_totals(
+        checked(best(_popular_unseen(seen, limit), "page")), baseline_hits=hits
+    )
+    options = (
+        _votes(seen)
+        .unionByName(popular.select("user_id", "page", F.lit(0).alias("score")))
+        .groupBy("user_id", "page")
+        .agg(F.sum("score").alias("score"))
+        .join(seen, ["user_id", "page"], "left_anti")
+    )
+    recommendations, scores = materialise_with_totals(
+        checked(best(options, F.desc("score"), "page")).drop("page"), hits=hits
+    )
+    return Scored(recommendations, scores | baseline)
 
 
 def _candidates(history: DataFrame, navigation_pages: int) -> DataFrame:
@@ -66,7 +78,10 @@ def _candidates(history: DataFrame, navigation_pages: int) -> DataFrame:
 
 
 def _votes(seen: DataFrame) -> DataFrame:
-    """``(user_id, page, score)``: the share of each of a user's clusters that visited the page."""
+    """``(user_id, page, score)``: the share of each of a user's clusters that visited the page.
+
+    Shares are whole millionths, so that their sums do not depend on the order of adding.
+    """
     seen = seen.where(F.isnotnull("page"))
     hashes = (F.min(F.xxhash64("page", F.lit(seed))) for seed in range(_CLUSTERINGS))
     members = seen.groupBy("user_id").agg(F.array(*hashes).alias("clusters"))
@@ -78,22 +93,16 @@ def _votes(seen: DataFrame) -> DataFrame:
     )
     # All members share the page that defines their cluster, so its count is the cluster's size.
     size = F.max("count").over(Window.partitionBy("cluster"))
-    shares = favourites.withColumn("score", F.col("count") / (size + _SMOOTHING))
+    shares = favourites.withColumn("score", F.floor(F.col("count") * 10**6 / (size + _SMOOTHING)))
     votes = lookup(members.select("user_id", in_cluster), shares, "cluster")
     return votes.select("user_id", "page", "score")
 
 
-def _unseen_options(seen: DataFrame, limit: int) -> DataFrame:
-    """Each user's unseen pages that have votes, and enough popular ones to fill up the list.
+def _popular_unseen(seen: DataFrame, limit: int) -> DataFrame:
+    """Unseen pages of each user, among them the ``limit`` most popular ones.
 
-    A user who has seen ``n`` pages has ``limit`` unseen ones among the ``n + limit`` most popular.
+    A user who has seen ``n`` pages has that many unseen ones among the first ``n + limit``.
     """
     users = seen.groupBy("user_id").agg(F.count("page").alias("pages"))
-    popular = explode_range(users, F.lit(1), F.col("pages") + limit, "page")
-    return (
-        _votes(seen)
-        .unionByName(popular.select("user_id", "page", F.lit(0.0).alias("score")))
-        .groupBy("user_id", "page")
-        .agg(F.sum(F.col("score").cast("decimal(8,6)")).alias("score"))
-        .join(seen, ["user_id", "page"], "left_anti")
-    )
+    first_pages = explode_range(users, F.lit(1), F.col("pages") + limit, "page")
+    return first_pages.join(seen, ["user_id", "page"], "left_anti")

@@ -39,7 +39,8 @@ def running_total(
         return rows.withColumn(output, so_far(*group))
 
     block = f"_block{len(block_bits)}"
-    blocked = rows.withColumn(block, F.shiftright(position, block_bits[0]))
+    # If the block could be null, each level would get its own null filter and read rows anew.
+    blocked = rows.withColumn(block, F.zeroifnull(F.shiftright(position, block_bits[0])))
     totals = blocked.groupBy(*group, block).agg(F.sum(amount).alias("_total"))
     carried = running_total(totals, group, block, F.col("_total"), "_through", block_bits[1:])
     before = carried.select(*group, block, (F.col("_through") - F.col("_total")).alias("_before"))

@@ -5,15 +5,9 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.json_values import field_text, text_array, with_fields
 from sojourn.functions.times import duration_seconds, parse_timestamp
+from sojourn.schemas import LIST_FIELDS, TIME_FIELDS
 
-TIME_FIELDS = ("start_time", "end_time")
-
-_READERS = {
-    "start_time": parse_timestamp,
-    "end_time": parse_timestamp,
-    "pages_visited": text_array,
-    "actions": text_array,
-}
+_READERS = dict.fromkeys(TIME_FIELDS, parse_timestamp) | dict.fromkeys(LIST_FIELDS, text_array)
 
 
 def unpack(replica: DataFrame, *names: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from sojourn.functions.json_values import field_text, json_type, with_fields, with_members
 from sojourn.functions.times import duration_seconds, parse_timestamp, time_status
 from sojourn.operators.dedup import keep_first
-from sojourn.operators.payloads import TIME_FIELDS
 from sojourn.operators.staging import inspect_lines, stage_counters, triage_lines
 from sojourn.runtime import materialise
+from sojourn.schemas import TIME_FIELDS
 
 
 def stage_counts(lines: DataFrame) -> DataFrame:

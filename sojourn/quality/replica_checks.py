@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.fingerprints import fingerprint
 from sojourn.functions.json_values import field_text, with_fields
 from sojourn.functions.months import month_label, parse_month_label, table_prefix
 from sojourn.functions.times import parse_timestamp
 from sojourn.operators.dedup import clean_sessions
-from sojourn.operators.payloads import TIME_FIELDS, unpack
-from sojourn.schemas import COLLECTION, REPLICA_KEY
+from sojourn.operators.payloads import unpack
+from sojourn.operators.staging import with_partition_date
+from sojourn.schemas import COLLECTION, REPLICA_KEY, TIME_FIELDS
 
 _COMPARED_FIELDS = ("user_id", "device", *TIME_FIELDS)
 
@@ -68,16 +70,16 @@ def invalid_payload_times(replica: DataFrame) -> DataFrame:
 def reconcile(collection: DataFrame, replica: DataFrame) -> DataFrame:
     """The sessions that the replica lacks (``missing``), alone has (``orphan``) or has ``stale``.
 
-    A key's stored rows all equal the source if their least and greatest do, so each key is reduced
-    to those two before the join, however many rows it has.
+    A key's stored rows all equal the source if their least and greatest fingerprint do, so each
+    key is reduced to those two before the join, however many rows it has.
     """
-    values = F.struct("partition_date", *_COMPARED_FIELDS)
-    sessions = clean_sessions(collection, F.col("user_id").cast("string"), "device", "end_time")
-    source = sessions.withColumnRenamed("start_date", "partition_date").select(
-        month_label(F.col("partition_date")).alias("partition_month"),
+    values = fingerprint("partition_date", *_COMPARED_FIELDS)
+    dated = with_partition_date(collection).withColumn("user_id", F.col("user_id").cast("string"))
+    source = clean_sessions(dated, values.alias("expected")).select(
+        month_label(F.col("start_date")).alias("partition_month"),
         "session_id",
         F.col("seq").alias("source_seq"),
-        values.alias("expected"),
+        "expected",
     )
     stored = (
         unpack(replica, *_COMPARED_FIELDS)

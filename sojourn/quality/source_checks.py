@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.fingerprints import fingerprint
 from sojourn.functions.times import MICROS_PER_SECOND, add_minutes, duration_seconds, from_micros
 from sojourn.operators.dedup import clean_sessions
-from sojourn.schemas import LIST_LENGTHS, SESSION_MINUTES, VALUE_FIELDS
+from sojourn.schemas import LIST_FIELDS, LIST_LENGTHS, SESSION_MINUTES, VALUE_FIELDS
 
 _UUID = r"^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\z"
 _OBJECT_ID = r"^[0-9a-fA-F]{24}\z"
@@ -47,18 +48,19 @@ def duplicate_conflicts(collection: DataFrame) -> DataFrame:
     """For each repeated key, how many of the dropped copies differ from the kept one, and where.
 
     No copy is paired with another: a field differs somewhere exactly if its least and greatest
-    value differ, and the copies that agree are those of the kept row's variant.
+    fingerprint differ, and the copies that agree are those of the kept row's variant.
     """
+    prints = (
+        fingerprint(F.to_json(name) if name in LIST_FIELDS else name).alias(name)
+        for name in VALUE_FIELDS
+    )
     variants = (
         collection.where(F.isnotnull("session_id"))
+        .select("session_id", "seq", *prints)
         .groupBy("session_id", *VALUE_FIELDS)
         .agg(F.count("*").alias("n"), F.min("seq").alias("seq"))
     )
-    # Inside a struct, null is a value like any other.
-    differing = (
-        F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name)
-        for name in sorted(VALUE_FIELDS)
-    )
+    differing = (F.when(F.min(name) != F.max(name), name) for name in sorted(VALUE_FIELDS))
     return (
         variants.groupBy("session_id")
         .agg(

@@ -6,6 +6,8 @@ DATE_FIELD = "start_time"
 
 # The values of a session, as opposed to the fields that identify it.
 VALUE_FIELDS = ("user_id", "start_time", "end_time", "pages_visited", "device", "actions")
+TIME_FIELDS = ("start_time", "end_time")
+LIST_FIELDS = ("pages_visited", "actions")
 
 # The documented shape of a session: its length, and that of its page and action lists.
 SESSION_MINUTES = (1, 120)

@@ -8,7 +8,6 @@ from sojourn.functions.agents import browser, device_type
 from sojourn.functions.months import is_misplaced, month_label, parse_month_label, table_prefix
 from sojourn.functions.paths import collapse_runs, page_path, steps
 from sojourn.functions.times import (
-    TIME_FORMS,
     add_minutes,
     duration_seconds,
     floor_minutes,
@@ -57,7 +56,7 @@ def test_times_are_read_as_written_or_not_at_all(spark, ansi):
 
 
 def test_further_time_forms_can_be_added(spark):
-    forms = (*TIME_FORMS, r"(?<day>\d\d)\.(?<month>\d\d)\.(?<year>\d{4})(?<clock>)")
+    forms = [r"(?<day>\d\d)\.(?<month>\d\d)\.(?<year>\d{4})"]
     parsed = evaluate(spark, ["05.03.2024"], "string", lambda text: parse_timestamp(text, forms))
     assert parsed == [at("2024-03-05")]
 
@@ -65,22 +64,18 @@ def test_further_time_forms_can_be_added(spark):
 def test_time_arithmetic_ignores_a_clock_change(spark):
     start, end = at("2024-03-10 01:59:59.750"), at("2024-03-10 03:04:00")
     rows = frame(spark, [(start, end)], "a timestamp_ntz, b timestamp_ntz")
-    results = (
-        duration_seconds(rows.a, rows.b),
-        duration_seconds(rows.b, rows.a),
-        add_minutes(rows.a, 30),
-        floor_minutes(rows.b, 5),
-    )
-    assert tuples(rows, *results) == [
-        (Decimal("3840.25"), Decimal("-3840.25"), at("2024-03-10 02:29:59.750"), at("2024-03-10 03"))
-    ]
+    durations = duration_seconds(rows.a, rows.b), duration_seconds(rows.b, rows.a)
+    assert tuples(rows, *durations) == [(Decimal("3840.25"), Decimal("-3840.25"))]
+    times = add_minutes(rows.a, 30), floor_minutes(rows.b, 5)
+    assert tuples(rows, *times) == [(at("2024-03-10 02:29:59.750"), at("2024-03-10 03:00"))]
 
 
 def test_instants_convert_exactly_in_both_directions(spark):
     times = [at("1969-12-31 23:59:59.999999"), at("1970-01-01"), at("9999-12-31 23:59:59.999999")]
     assert evaluate(spark, times, "timestamp_ntz", to_micros) == [-1, 0, 253402300799999999]
     assert evaluate(spark, times, "timestamp_ntz", lambda t: from_micros(to_micros(t))) == times
-    assert evaluate(spark, [-11, -1, 0, 10], "bigint", lambda n: slot_number(n, 10)) == [-2, -1, 0, 1]
+    slots = evaluate(spark, [-11, -1, 0, 10], "bigint", lambda micros: slot_number(micros, 10))
+    assert slots == [-2, -1, 0, 1]
 
 
 def test_agents_are_classified_by_priority_and_case(spark):
@@ -103,7 +98,8 @@ def test_agents_are_classified_by_priority_and_case(spark):
 def test_a_label_parses_if_it_ends_in_two_numbers(spark):
     parsing = {"2024_03": [2024, 3], "copy_2024_3": [2024, 3], "2024_13": [2024, 13]}
     others = ["backup", "old_02", "x2024_03", "2024_03\n", "2024_+3", "1234567890_1", ""]
-    found = evaluate(spark, [*parsing, *others], "string", lambda l: F.array(*parse_month_label(l)))
+    labels = [*parsing, *others]
+    found = evaluate(spark, labels, "string", lambda label: F.array(*parse_month_label(label)))
     assert found == [*parsing.values(), *[[None, None]] * len(others)]
 
 

@@ -118,11 +118,12 @@ def test_a_payload_is_the_document_with_a_plain_id_and_its_date(spark):
     ids = ['{"$oid":"5f"}', '{ "$oid" : "a\\"b" }', '{"$oid":5}', '{"$oid":"5f","x":1}', '"5f"']
     documents = []
     for number in range(1500):
+        others = rng.choices(["a", "partition_date"], k=2)
         members = [
             f'"_id":{rng.choice(ids)}',
             f'"session_id":{number}',
             '"start_time":"2024-03-05"',
-            *(f'"{name}":{random_value(rng)}' for name in rng.choices(["a", "partition_date"], k=2)),
+            *(f'"{name}":{random_value(rng)}' for name in others),
         ]
         if rng.random() < 0.5:
             rng.shuffle(members)

@@ -133,9 +133,9 @@ def test_page_rank_is_the_same_with_a_hub_cut_into_shards(spark):
     scores = [1 / 40] * 40
     for _ in range(3):
         stranded = sum(scores[n] for n in nodes if not leaving[n]) / 40
-        received = [
-            sum(scores[a] * w / leaving[a] for (a, b), w in weights.items() if b == n) for n in nodes
-        ]
+        received = [0.0] * 40
+        for (source, target), weight in weights.items():
+            received[target] += scores[source] * weight / leaving[source]
         scores = [0.15 / 40 + 0.85 * (amount + stranded) for amount in received]
 
     edges = [(*pair, w) for pair, w in weights.items()] + [(n, n, 0) for n in nodes]

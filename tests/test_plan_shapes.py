@@ -31,8 +31,8 @@ def table(spark, sample_extract):
 
 @pytest.fixture
 def skewed(spark):
-    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
-    return spark.range(60_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("v"))
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key")
+    return spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id").alias("v"))
 
 
 def columns_read(plan):

@@ -156,7 +156,7 @@ def test_intake_stores_each_line_unchanged_and_once(spark, run_with_a_stop, ware
     deliveries = [export.where(export.seq.between(first, first + 1)) for first in (1, 3, 5)]
     run_with_a_stop(intake.follow_export, deliveries, "intake_quarantine", BEFORE)
 
-    accepted = [(doc, "accepted") for (doc,) in tuples(intake.accepted_table(warehouse).read(), "doc")]
+    accepted = [(row.doc, "accepted") for row in intake.accepted_table(warehouse).read().collect()]
     quarantined = tuples(intake.quarantine_table(warehouse).read(), "doc", "outcome")
     assert_same_rows(accepted + quarantined, list(outcomes.items()))
 
