@@ -6,6 +6,7 @@ A command exits with 1 if its job or its audit fails. Every job can be run again
 import argparse
 import inspect
 import logging
+import time
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -58,7 +59,7 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 def _source(spark: SparkSession, args: Namespace) -> DataFrame:
     options = dict(args.option)
     rows = documents.read_collection(spark, args.source, args.format, args.schema, options)
-    return documents.in_insertion_order(rows) if args.order_by_id else rows
+    return documents.in_insertion_order(rows) if args.order_by_id else documents.requiring_seq(rows)
 
 
 def seed(spark: SparkSession, args: Namespace) -> None:
@@ -152,7 +153,7 @@ def db_marts(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream job on the files that arrive in a landing folder."""
     job, schema = _STREAMS[args.job]
-    arrivals = runner.read_landing(spark, args.source, schema, args.format)
+    arrivals = documents.requiring_seq(runner.read_landing(spark, args.source, schema, args.format))
     every = None if args.until_done else args.every
     job(arrivals, _warehouse(spark, args), every).awaitTermination()
 
@@ -245,7 +246,7 @@ def _commands() -> dict[Callable, list[argparse.ArgumentParser]]:
             _argument("--users", type=int, default=100),
             _argument("--year", type=int, default=date.today().year),
             _argument("--seed", type=int, default=0),
-            _argument("--first-seq", type=int, default=0),
+            _argument("--first-seq", type=int, default=time.time_ns(), help="default: the clock"),
             *storage,
         ],
         replicate: [*typed(schemas.SESSIONS), *warehouse, *fields, strict],

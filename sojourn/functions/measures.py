@@ -14,7 +14,7 @@ def session_measures(sessions: Column | None = None) -> list[Column]:
     return [
         total.alias("total_sessions"),
         F.count_distinct("user_id").alias("unique_users"),
-        (F.sum("seconds").cast("double") / total).alias("avg_duration_seconds"),
+        F.try_divide(F.sum("seconds").cast("double"), total).alias("avg_duration_seconds"),
     ]
 
 

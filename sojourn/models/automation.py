@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.measures import session_measures
 from sojourn.functions.paths import length
-from sojourn.operators.dedup import session_seconds, user_sessions
+from sojourn.operators.dedup import clean_sessions, session_seconds, user_sessions
+from sojourn.operators.joins import lookup
 
 _CRAWLER_AGENT = r"(?i)bot\b|crawl|spider|headless"
 
@@ -67,3 +69,19 @@ def _sessions_in_quietest_hours() -> Column:
     """The fewest sessions in any stretch of the day that begins at an even hour."""
     hours_since = (F.pmod(F.col("hour") - first, F.lit(24)) for first in range(0, 24, 2))
     return F.least(*(F.count_if(hours < _QUIET_HOURS) for hours in hours_since))
+
+
+def human_daily_summary(collection: DataFrame) -> DataFrame:
+    """The daily mart's measures without automated users, and how many sessions that leaves out."""
+    automated = detect_automated_users(collection).where("is_automated")
+    sessions = clean_sessions(collection, "user_id", session_seconds())
+    is_human = F.isnull("is_automated")
+    return (
+        lookup(sessions, automated.select("user_id", "is_automated"), "user_id", "left")
+        .withColumns({name: F.when(is_human, F.col(name)) for name in ("user_id", "seconds")})
+        .groupBy(F.col("start_date").alias("summary_date"))
+        .agg(
+            *session_measures(is_human.cast("int")),
+            F.count("is_automated").alias("automated_sessions"),
+        )
+    )

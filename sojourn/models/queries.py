@@ -56,6 +56,11 @@ def detect_automated_users(spark: SparkSession, folder: str) -> DataFrame:
     return automation.detect_automated_users(read_table(spark, folder, "user_sessions"))
 
 
+def human_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Summarise each day without the sessions of automated users."""
+    return automation.human_daily_summary(read_table(spark, folder, "user_sessions"))
+
+
 def discover_agent_families(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster the replica's agents of unknown browsers into families of clients."""
     return agent_families.discover_agent_families(read_table(spark, folder, "session_replica"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.functions.agents import device_type
+from sojourn.functions.measures import sum_where
 from sojourn.functions.paths import length
 from sojourn.models.holdout import Scored, in_holdout, split_by_date
 from sojourn.operators.dedup import clean_sessions, session_seconds
@@ -58,13 +59,18 @@ def estimate_durations(collection: DataFrame) -> Scored:
 
 def _group_medians(rows: DataFrame) -> DataFrame:
     """The prediction, and the overall median as ``baseline``, for each group that occurs."""
-    known = F.when(F.col("row_role") == "train", F.col("actual_seconds"))
+    known = F.when(F.col("row_role") == "train", F.floor("actual_seconds")).alias("known")
     wider_groups = F.explode(F.array(*(F.slice("group", 1, n) for n in range(_FEATURE_COUNT + 1))))
-    median = F.percentile_approx("known", 0.5, accuracy=500)
+    # In whole seconds there are at most 7,141 different lengths, so exact medians are cheap.
     medians = materialise(
-        rows.select(wider_groups.alias("wider"), known.alias("known"))
+        rows.groupBy("group", known)
+        .count()
+        .withColumn("wider", wider_groups)
         .groupBy("wider")
-        .agg(F.count("known").alias("sessions"), median.alias("median"))
+        .agg(
+            sum_where(F.isnotnull("known"), "count").alias("sessions"),
+            F.percentile("known", 0.5, F.col("count")).alias("median"),
+        )
     )
     features_used = F.size("wider")
     trusted = medians.where((F.col("sessions") >= _MIN_GROUP_SESSIONS) | (features_used == 0))

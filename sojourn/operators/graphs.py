@@ -5,16 +5,23 @@ its joins are split over many tasks. Every iteration ends in a written table, wh
 plan short and limits what a lost executor can cost.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.operators.dedup import keep_first
 from sojourn.operators.joins import lookup
 from sojourn.runtime import cached, materialise, materialise_with_totals
 
-# After this many levels of a search, their separate tables are merged into one.
-_LEVELS_PER_MERGE = 16
-
 _EDGES_PER_SHARD = 100_000
+_EDGES_PER_TASK = 2_000_000
+
+# Most searches end within the first steps. One that goes on lengthens its jumps every few steps,
+# for as long as that joins no more than a fixed number of pairs.
+_PLAIN_STEPS = 12
+_STEPS_PER_DOUBLING = 4
+_MAX_JOINED_JUMPS = 20_000_000
 
 
 def page_rank(
@@ -40,8 +47,11 @@ def page_rank(
             F.when(is_node, F.col("shards")).alias("own_shards"),
         ),
         nodes=F.count_if(is_node),
+        edges=F.count("*"),
     )
     node_count = max(counted["nodes"], 1)
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, counted["edges"] // _EDGES_PER_TASK)
 
     # A score is what a node has received along edges, plus an equal part of the rest: the
     # undamped share of all scores, and whatever nodes without an outgoing edge held.
@@ -49,7 +59,7 @@ def page_rank(
     score = F.lit(1 / node_count)
     each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     received = F.sum(F.col("share") * F.col("score")).alias("received")
-    with cached(links.repartition("source", "shard")) as links:
+    with cached(links.repartition(tasks, "source", "shard")) as links:
         for _ in range(iterations):
             nodes, passed = materialise_with_totals(
                 nodes.select("source", each_shard, score.alias("score"))
@@ -65,24 +75,52 @@ def page_rank(
 def breadth_first(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """The ``(node, depth, parent)`` of all nodes that ``(source, target)`` edges reach from roots.
 
-    ``parent`` is the lowest node that is one step nearer. The search has no depth limit.
+    ``parent`` is the lowest node that is one edge nearer. There is no depth limit. So that a long
+    chain, such as a crawled archive, does not cost one step per page, a deep search covers
+    ``stride`` levels at a time with *jumps*: the shortest ways of up to that many edges.
     """
     no_parent = F.lit(None).cast(roots.schema["node"].dataType).alias("parent")
-    reached = frontier = materialise(roots.select("node", F.lit(0).alias("depth"), no_parent))
-    levels = 1
-    while True:
-        frontier, found = materialise_with_totals(
-            edges.join(frontier.select(F.col("node").alias("source"), "depth"), "source")
+    reached = found = materialise(roots.select("node", F.lit(0).alias("depth"), no_parent))
+    jumps = edges.select("source", "target").withColumns(
+        {"length": F.lit(1), "parent": F.col("source")}
+    )
+    nearest = F.min(F.struct((F.col("depth") + F.col("length")).alias("depth"), "parent"))
+    depth, stride = 0, 1
+    for step in itertools.count(1):
+        frontier = found.where(F.col("depth") == depth).drop("parent").toDF("source", "depth")
+        depth += stride
+        found, counted = materialise_with_totals(
+            jumps.join(frontier, "source")
             .groupBy(F.col("target").alias("node"))
-            .agg((F.min("depth") + 1).alias("depth"), F.min("source").alias("parent"))
+            .agg(nearest["depth"].alias("depth"), nearest["parent"].alias("parent"))
             .join(reached, "node", "left_anti"),
-            nodes=F.count("*"),
+            deepest=F.max("depth"),
         )
-        if not found["nodes"]:
+        reached = reached.union(found)
+        if counted["deepest"] != depth:
             return reached
-        reached, levels = reached.union(frontier), levels + 1
-        if levels % _LEVELS_PER_MERGE == 0:
+        if step >= _PLAIN_STEPS and step % _STEPS_PER_DOUBLING == 0:
             reached = materialise(reached)
+            jumps = materialise(jumps.join(reached, F.col("target") == F.col("node"), "left_anti"))
+            if _joinable_pairs(jumps) <= _MAX_JOINED_JUMPS:
+                jumps, stride = materialise(_doubled(jumps)), 2 * stride
+
+
+def _joinable_pairs(jumps: DataFrame) -> float:
+    """How often one jump ends where another begins, counted without pairing them."""
+    ending = jumps.groupBy("target").count().toDF("node", "ending")
+    beginning = jumps.groupBy("source").count().toDF("node", "beginning")
+    pairs = F.sum(F.col("ending").cast("double") * F.col("beginning"))
+    return ending.join(beginning, "node").agg(pairs).first()[0] or 0
+
+
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """The shortest ways that consist of one or two jumps."""
+    first_legs = jumps.drop("parent").toDF("origin", "source", "before")
+    joined = first_legs.join(jumps, "source").select(
+        "origin", "target", F.col("before") + F.col("length"), "parent"
+    )
+    return keep_first(jumps.union(joined), ["source", "target"], order=F.struct("length", "parent"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

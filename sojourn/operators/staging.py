@@ -107,8 +107,13 @@ def stage_batches(changes: DataFrame) -> DataFrame:
 
 
 def net_effect(batches: DataFrame) -> DataFrame:
-    """Reduce the loadable rows of several batches to what loading them in turn would leave."""
-    return keep_first(batches, REPLICA_KEY, order=F.bitwise_not("batch_no"))
+    """Reduce the loadable rows of several batches to what loading them in turn would leave.
+
+    A session gets the values of its last batch and, since ids follow it, the ``seq`` of its first.
+    """
+    first_seq = F.min_by("seq", "batch_no")
+    latest = keep_first(batches, REPLICA_KEY, order=F.bitwise_not("batch_no"), _first_seq=first_seq)
+    return latest.drop("seq").withColumnRenamed("_first_seq", "seq")
 
 
 def inspect_lines(

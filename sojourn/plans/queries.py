@@ -40,7 +40,8 @@ def replicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     export = warehouse.path("export")
     documents.write_numbered_lines(read_table(spark, folder, "session_docs"), export)
-    replication.replicate_export(documents.read_numbered_lines(spark, export), warehouse)
+    report = replication.replicate_export(documents.read_numbered_lines(spark, export), warehouse)
+    report.audit.require_passed()
     return views.document_overview(warehouse.replica.read())
 
 
@@ -64,7 +65,8 @@ def strict_batch_load(spark: SparkSession, folder: str) -> DataFrame:
 def replicate_to_database(spark: SparkSession, folder: str) -> DataFrame:
     """Replicate the change feed into one relational table per month."""
     database = Database.for_trial(spark)
-    relational.replicate_batches(read_table(spark, folder, "session_changes"), database)
+    report = relational.replicate_batches(read_table(spark, folder, "session_changes"), database)
+    report.audit.require_passed()
     return views.source_values(relational.read_replica(database)).select(
         F.concat(F.lit(table_prefix()), "partition_month").alias("table_name"),
         "session_id",

@@ -53,6 +53,13 @@ def mart_drift(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def device_mart_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the stored device mart with the replica, class by class."""
+    return replica_checks.device_mart_drift(
+        read_table(spark, folder, "session_replica"), read_table(spark, folder, "prior_device_mart")
+    )
+
+
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count what replicating the export would keep and drop, without writing anything."""
     return export_checks.stage_counts(read_table(spark, folder, "session_docs"))

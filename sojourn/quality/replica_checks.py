@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.agents import browser, device_type
 from sojourn.functions.fingerprints import fingerprint
 from sojourn.functions.json_values import field_text, with_fields
 from sojourn.functions.months import month_label, parse_month_label, table_prefix
@@ -10,7 +11,7 @@ from sojourn.functions.times import parse_timestamp
 from sojourn.operators.dedup import clean_sessions
 from sojourn.operators.payloads import unpack
 from sojourn.operators.staging import with_partition_date
-from sojourn.schemas import COLLECTION, REPLICA_KEY, TIME_FIELDS
+from sojourn.schemas import COLLECTION, DAILY_MART_KEY, DEVICE_MART_KEY, REPLICA_KEY, TIME_FIELDS
 
 _COMPARED_FIELDS = ("user_id", "device", *TIME_FIELDS)
 
@@ -102,30 +103,37 @@ def reconcile(collection: DataFrame, replica: DataFrame) -> DataFrame:
 
 def mart_drift(replica: DataFrame, daily_mart: DataFrame) -> DataFrame:
     """Per date, whether the daily mart is ``current``, ``stale``, ``missing`` or an ``orphan``."""
-    stored = daily_mart.select(
-        "summary_date",
-        F.col("total_sessions").alias("stored_sessions"),
-        F.col("unique_users").alias("stored_users"),
-        F.lit(True).alias("_in_mart"),
-    )
     actual = (
         unpack(replica, "user_id")
         .groupBy(F.col("partition_date").alias("summary_date"))
-        .agg(
-            F.count("*").alias("actual_sessions"), F.count_distinct("user_id").alias("actual_users")
-        )
+        .agg(F.count("*").alias("sessions"), F.count_distinct("user_id").alias("users"))
     )
-    sessions_agree = F.col("stored_sessions") == F.col("actual_sessions")
-    users_agree = F.col("stored_users") == F.col("actual_users")
+    stored = daily_mart.withColumnsRenamed({"total_sessions": "sessions", "unique_users": "users"})
+    return _drift(stored, actual, DAILY_MART_KEY, ["sessions", "users"])
+
+
+def device_mart_drift(replica: DataFrame, device_mart: DataFrame) -> DataFrame:
+    """Like ``mart_drift`` for the device mart, whose orphans are often classes of retired rules."""
+    agents = unpack(replica, "device")
+    actual = agents.groupBy(device_type(), browser()).agg(F.count("*").alias("sessions"))
+    stored = device_mart.withColumnRenamed("sessions_count", "sessions")
+    return _drift(stored, actual, DEVICE_MART_KEY, ["sessions"])
+
+
+def _drift(stored: DataFrame, actual: DataFrame, key: list[str], counts: list[str]) -> DataFrame:
     status = (
-        F.when(F.isnull("_in_mart"), "missing")
-        .when(F.isnull("actual_sessions"), "orphan")
-        .when(sessions_agree & users_agree, "current")
+        F.when(F.isnull("stored"), "missing")
+        .when(F.isnull("actual"), "orphan")
+        .when(F.col("stored") == F.col("actual"), "current")
         .otherwise("stale")
     )
     return (
-        stored.join(actual, "summary_date", "full_outer")
-        .withColumn("status", status)
-        .fillna(0, ["actual_sessions", "actual_users"])
-        .drop("_in_mart")
+        stored.select(*key, F.struct(*counts).alias("stored"))
+        .join(actual.select(*key, F.struct(*counts).alias("actual")), key, "full_outer")
+        .select(
+            *key,
+            *(F.col(f"stored.{name}").alias(f"stored_{name}") for name in counts),
+            *(F.zeroifnull(f"actual.{name}").alias(f"actual_{name}") for name in counts),
+            status.alias("status"),
+        )
     )

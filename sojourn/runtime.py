@@ -1,6 +1,7 @@
 """The Spark session, and the places where jobs keep intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -25,6 +26,11 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without this, a small batch is cached in as many partitions as the largest shuffle needs.
+_SIZE_CACHE_BY_DATA = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -78,10 +84,25 @@ def materialise_with_totals(rows: DataFrame, /, **totals: Column) -> tuple[DataF
     return materialise(observed), observation.get
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a short block, those settings that the session's owner has not chosen."""
+    with _SETTINGS_LOCK:
+        missing = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in missing:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are computed again."""
-    rows.persist()
+    with default_settings(rows.sparkSession, _SIZE_CACHE_BY_DATA):
+        rows.persist()
     try:
         yield rows
     finally:

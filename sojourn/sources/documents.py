@@ -1,5 +1,6 @@
 """Session documents in JSON-lines files, Parquet, or a document store with a Spark connector."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,14 @@ def read_collection(
     file_format: str = "json",
     schema: str = schemas.SESSIONS,
     options: Mapping[str, str] | None = None,
+    streaming: bool = False,
 ) -> DataFrame:
-    """Read a whole typed collection with a declared schema. A connector needs no ``path``."""
+    """Read a typed collection with a declared schema. A connector needs no ``path``."""
     if file_format in _DOCUMENT_FORMATS:
-        schema = schema.replace("object_id", "_id")
+        schema = re.sub(r"\bobject_id\b", "_id", schema)
     options = {**(_READ_JSON if file_format == "json" else {}), **(options or {})}
-    documents = spark.read.load(path, file_format, schema, **options)
-    return documents.withColumnRenamed("_id", "object_id")
+    reader = spark.readStream if streaming else spark.read
+    return reader.load(path, file_format, schema, **options).withColumnRenamed("_id", "object_id")
 
 
 def append_to_collection(
@@ -36,12 +38,19 @@ def append_to_collection(
     path: str | None,
     file_format: str = "json",
     options: Mapping[str, str] | None = None,
+    partition_by: str | None = None,
 ) -> None:
     """Add documents to a collection, keeping nulls and microseconds. Earlier files stay."""
     if file_format in _DOCUMENT_FORMATS:
         documents = documents.withColumnRenamed("object_id", "_id")
     options = {**(LOSSLESS_JSON if file_format == "json" else {}), **(options or {})}
-    documents.write.save(path, file_format, mode="append", **options)
+    documents.write.save(path, file_format, "append", partition_by, **options)
+
+
+def requiring_seq(documents: DataFrame) -> DataFrame:
+    """Make reading fail at a document without ``seq``, which could never be a first copy."""
+    missing = F.raise_error("a document has no seq; order such a source by its ids")
+    return documents.withColumn("seq", F.coalesce("seq", missing))
 
 
 def in_insertion_order(documents: DataFrame) -> DataFrame:

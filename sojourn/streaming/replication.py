@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sojourn.errors import ConfigurationError
 from sojourn.operators import staging
 from sojourn.operators.upsert import insert_sessions
 from sojourn.plans.refresh import refresh_marts
@@ -54,6 +55,9 @@ def follow_collection(
     The result is that of reading the collection whole at each run. Since a first copy is never
     replaced, sessions are only appended and no month is rewritten.
     """
+    replica = warehouse.replica
+    if replica.labels() and replica.commit.progress is None:
+        raise ConfigurationError("the replica holds sessions whose keys this stream has not seen")
 
     def process(batch: DataFrame, number: int) -> None:
         keyless = arrived_rows(batch).where(F.isnull("session_id")).withColumn("copies", F.lit(1))

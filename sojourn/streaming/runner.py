@@ -1,14 +1,13 @@
 """How streams get their input and are started."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from sojourn.runtime import empty_frame, scratch_folder
+from sojourn.runtime import default_settings, empty_frame, scratch_folder
+from sojourn.sources.documents import append_to_collection, read_collection
 from sojourn.sources.files import Location
 from sojourn.sources.warehouse import Warehouse
 
@@ -23,12 +22,15 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# By default Spark would skip a delivery whose files were written a week before the newest one's.
+_LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 BatchHandler = Callable[[DataFrame, int], None]
 StreamJob = Callable[[DataFrame, Warehouse], StreamingQuery]
 
 
 def read_landing(
-    spark: SparkSession, landing: str, schema: str | StructType, file_format: str = "parquet"
+    spark: SparkSession, landing: str, schema: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Stream the files that arrive in a landing folder or below it.
 
@@ -36,7 +38,7 @@ def read_landing(
     the file or folder in. A micro-batch takes everything that has arrived, so it cuts none apart.
     """
     Location(spark, landing).make_folder()
-    return spark.readStream.load(landing, file_format, schema, recursiveFileLookup=True)
+    return read_collection(spark, landing, file_format, schema, _LANDING_OPTIONS, streaming=True)
 
 
 def start(
@@ -55,23 +57,10 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(in_own_session).trigger(**trigger)
-    with _default_settings(spark, _STATE_SETTINGS):
+    with default_settings(spark, _STATE_SETTINGS):
         return writer.start(checkpointLocation=warehouse.path(f"_progress/{name}"))
 
 
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks, for a block. A started stream keeps its copy."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
-
-
 def backfill(
     table: DataFrame,
     job: StreamJob,
@@ -91,9 +80,9 @@ def backfill(
     cuts = table.approxQuantile(order, [step / portions for step in range(1, portions)], 0.01)
     portion = sum(((F.col(order) > int(cut)).cast("int") for cut in cuts), F.lit(0))
     portioned = table.withColumn("portion", portion)
-    portioned.write.save(prepared.path, file_format, partitionBy="portion")
+    append_to_collection(portioned, prepared.path, file_format, partition_by="portion")
 
-    arrivals = read_landing(spark, landing.path, table.schema, file_format)
+    arrivals = read_landing(spark, landing.path, table.schema.toDDL(), file_format)
     for number in range(portions):
         delivery = prepared / f"portion={number}"
         if delivery.exists():

@@ -23,7 +23,7 @@ def test_from_seeding_to_the_marts(spark, run, warehouse, tmp_path, capsys):
     assert run("build-all", "--source", source, *target, "--strict") == 0
     assert "loaded=300" in capsys.readouterr().out
 
-    assert run("seed", "--target", source, "--count", 50, "--year", 2024, "--first-seq", 300) == 0
+    assert run("seed", "--target", source, "--count", 50, "--year", 2024) == 0
     assert run("replicate", "--source", source, *target) == 0
     for command in ("audit", "daily-mart", "device-mart", "refresh-marts", "unpack"):
         assert run(command, *target) == 0
@@ -56,13 +56,13 @@ def test_a_failed_audit_fails_the_command_until_the_replica_is_repaired(spark, r
 
 def test_a_change_feed_as_a_batch_a_stream_and_a_history(spark, run, tmp_path):
     source = ("--source", tmp_path / "feed")
-    changes = feed(spark, session(1, "a", batch_no=1), session(2, "a", user_id=7, batch_no=2))
+    changes = feed(spark, session(1, "a", batch_no=1), session(2, "a", object_id="5f", batch_no=2))
     append_to_collection(changes, str(tmp_path / "feed"))
     commands = {"batch": ["apply-changes"], "stream": ["stream", "changes", "--until-done"]}
     for name, command in commands.items():
         assert run(*command, *source, "--target", tmp_path / name) == 0
         [(payload,)] = tuples(Warehouse(spark, str(tmp_path / name)).replica.read(), "data")
-        assert '"user_id":7' in payload
+        assert '"_id":"5f"' in payload
     assert run("history", *source, "--target", tmp_path / "batch") == 0
 
 

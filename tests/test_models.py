@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.times import add_minutes
 from sojourn.models.agent_families import discover_agent_families
-from sojourn.models.automation import detect_automated_users
+from sojourn.models.automation import detect_automated_users, human_daily_summary
 from sojourn.models.forecast import forecast_daily_sessions
 from sojourn.models.next_page import predict_next_page
 from sojourn.models.recommendations import recommend_pages
@@ -247,6 +247,21 @@ def test_shared_accounts_and_users_with_little_evidence_are_not_flagged(spark):
     ]
 
 
+def test_the_human_summary_leaves_out_exactly_the_flagged_users(source):
+    users = detect_automated_users(source.rows).collect()
+    flagged, days = {row.user_id for row in users if row.is_automated}, defaultdict(list)
+    for row in source.sessions:
+        days[row.start_time.date()].append(row)
+
+    expected = []
+    for day, rows in days.items():
+        human = [row for row in rows if row.user_id not in flagged]
+        seconds = [(row.end_time - row.start_time).total_seconds() for row in human if row.end_time]
+        average = math.fsum(seconds) / len(human) if seconds else None
+        expected.append((day, len(human), len(by_user(human)), average, len(rows) - len(human)))
+    assert_same_rows(tuples(human_daily_summary(source.rows)), expected)
+
+
 def test_agents_of_one_client_form_one_family(spark):
     # These user agents are made up for the test.
     phones = ["Alder", "Birch", "Cedar", "Damson", "Elm", "Fir"]

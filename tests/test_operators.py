@@ -116,13 +116,26 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     assert_same_rows(tuples(found), [(n, min(g)) for n, g in groups.items() if n != min(g)])
 
 
-def test_a_search_follows_a_deep_chain_and_prefers_the_lowest_parent(spark):
-    edges = [*pairwise(range(20)), (19, 0), (0, 50), (50, 2), (3, 3), (99, 0)]
+@pytest.mark.parametrize("length, max_joined_jumps", [(150, 10**6), (22, -1)])
+def test_a_search_is_exact_along_a_deep_tangled_chain(spark, monkeypatch, length, max_joined_jumps):
+    monkeypatch.setattr(graphs, "_MAX_JOINED_JUMPS", max_joined_jumps)
+    rng = random.Random(5)
+    names = rng.sample(range(2 * length), 2 * length)
+    rungs = list(zip(names[::2], names[1::2]))
+    edges = [*pairwise(names[::2]), (-1, names[0])]
+    for near, far in pairwise(rungs):
+        edges += [(a, b) for a in near + far for b in near + far if rng.random() < 0.4]
+
+    expected, frontier = {}, {names[0]: (0, None)}
+    while frontier:
+        expected |= frontier
+        steps = sorted(edge for edge in edges if edge[0] in frontier and edge[1] not in expected)
+        frontier = {b: (frontier[a][0] + 1, a) for a, b in reversed(steps)}
+
     found = graphs.breadth_first(
-        frame(spark, edges, "source int, target int"), frame(spark, [(0,)], "node int")
+        frame(spark, edges, "source int, target int"), frame(spark, [names[:1]], "node int")
     )
-    expected = [(0, 0, None), (50, 1, 0), *((n, n, n - 1) for n in range(1, 20))]
-    assert_same_rows(tuples(found), expected)
+    assert_same_rows(tuples(found), [(node, *place) for node, place in expected.items()])
 
 
 def test_page_rank_is_the_same_with_a_hub_cut_into_shards(spark):

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from sojourn import runtime
@@ -133,6 +134,8 @@ def test_a_source_without_positions_is_ordered_by_its_ids(spark):
     rows = collection(spark, *(session(None, key, object_id=key) for key in ("65b", "65c", "65a")))
     ordered = sorted(tuples(documents.in_insertion_order(rows), "seq", "object_id"))
     assert [key for _, key in ordered] == ["65a", "65b", "65c"]
+    with pytest.raises(SparkRuntimeException, match="has no seq"):
+        documents.requiring_seq(rows).collect()
 
 
 def test_generated_sessions_are_well_formed_and_use_their_whole_ranges(spark):

@@ -1,11 +1,13 @@
 """Each stream job is stopped within its second micro-batch, and must resume as if it had not."""
 
+import os
 import time
 from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sojourn.errors import ConfigurationError
 from sojourn.quality.audit import findings_table
 from sojourn.streaming import activity, intake, replication
 from sojourn.streaming.runner import read_landing
@@ -15,8 +17,10 @@ from tests.support import (
     collection,
     feed,
     lines,
+    replica,
     session,
     stop_at_commit,
+    stored_row,
     tuples,
 )
 
@@ -29,9 +33,14 @@ def deliver(tmp_path):
     landing = tmp_path / "landing"
 
     def one_delivery(rows):
-        arrivals = read_landing(rows.sparkSession, str(landing), rows.schema)
-        outside = tmp_path / f"delivery-{len(list(landing.iterdir()))}"
+        arrivals = read_landing(rows.sparkSession, str(landing), rows.schema.toDDL())
+        number = len(list(landing.iterdir()))
+        outside = tmp_path / f"delivery-{number}"
         rows.repartition(2).write.parquet(str(outside))
+        # The later a delivery, the older its files look, which must not matter.
+        written = time.time() - number * 30 * 86400
+        for file in outside.iterdir():
+            os.utime(file, (written, written))
         outside.rename(landing / outside.name)
         return arrivals
 
@@ -123,6 +132,12 @@ def test_the_first_copy_wins_for_good(run_with_a_stop, portions, warehouse, tabl
     assert rejects == [(3, "undated"), (6, "keyless")]
 
 
+def test_the_collection_stream_refuses_a_replica_that_it_did_not_write(spark, deliver, warehouse):
+    warehouse.replica.overwrite(replica(spark, stored_row(1, "a", "2024-01-10")))
+    with pytest.raises(ConfigurationError):
+        replication.follow_collection(deliver(collection(spark, session(1, "a"))), warehouse)
+
+
 @pytest.mark.parametrize("after", [BEFORE, AFTER])
 def test_windows_count_each_session_and_user_once(run_with_a_stop, portions, warehouse, after):
     run_with_a_stop(activity.follow_device_windows, portions, "device_windows", after)
