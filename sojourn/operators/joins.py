@@ -1,16 +1,21 @@
 """Joins in which one key may hold a large share of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to an aggregate that has few rows per ``key``, even if one key dominates.
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a table that has few rows per ``key``, even if one key dominates ``rows``.
 
     Adaptive execution broadcasts ``table`` if it proves small, and otherwise splits an oversized
-    key over many tasks. But it splits only where both sides come straight from a shuffle, and an
-    aggregate by the same key would be joined in place. Joining on the key's hash as well gives
-    ``table`` that shuffle, and frees later steps from depending on the join's partitioning.
+    key over many tasks. But it splits only where both sides come straight from a shuffle, and a
+    table that was aggregated or cached by the same key would be joined in place. Joining on the
+    key's hash as well forces that shuffle, and keeps later steps from relying on its partitioning.
     """
-    left, right = (side.withColumn("_key_hash", F.hash(key)) for side in (rows, table))
-    return left.join(right, [key, "_key_hash"], how).drop("_key_hash")
+    keys = [key] if isinstance(key, str) else key
+    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, table))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")

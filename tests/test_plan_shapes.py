@@ -11,6 +11,7 @@ from sojourn.operators.joins import lookup
 from sojourn.operators.merge import update_matched
 from sojourn.plans import marts
 from sojourn.quality import audit, export_checks
+from sojourn.runtime import cached
 from sojourn.sources.extracts import read_table
 from tests.support import executed_plan, settings
 
@@ -98,5 +99,5 @@ def test_a_lookup_in_an_aggregate_splits_a_dominant_key(spark, skewed, how):
 
 def test_an_update_splits_a_key_that_the_target_repeats_very_often(spark, skewed):
     source = spark.range(-1, 1000).select(F.col("id").alias("key"), F.lit(0).alias("v"))
-    with settings(spark, AS_IF_LARGE):
-        assert "skew=true" in executed_plan(update_matched(skewed, source, ["key"]))
+    with settings(spark, AS_IF_LARGE), cached(source.repartition(64, "key")) as partitioned:
+        assert "skew=true" in executed_plan(update_matched(skewed, partitioned, ["key"]))
