@@ -69,6 +69,11 @@ def parse_timestamp(text: Column, more_forms: Sequence[str] = ()) -> Column:
     )
 
 
+def strict_timestamp(text: Column, complaint: Column) -> Column:
+    """Like ``parse_timestamp``, but unparseable text fails the query with ``complaint``."""
+    return F.coalesce(parse_timestamp(text), F.when(text != "", F.raise_error(complaint)))
+
+
 def time_status(text: Column, parsed: Column) -> Column:
     """Say whether ``text`` was ``readable``, ``missing`` (null or empty) or ``unparseable``."""
     return (

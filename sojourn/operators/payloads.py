@@ -1,24 +1,38 @@
 """Typed columns from the replica's JSON payloads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.functions.json_values import field_text, text_array, with_fields
-from sojourn.functions.times import duration_seconds, parse_timestamp
+from sojourn.functions.times import duration_seconds, parse_timestamp, strict_timestamp
 from sojourn.schemas import LIST_FIELDS, TIME_FIELDS
 
-_READERS = dict.fromkeys(TIME_FIELDS, parse_timestamp) | dict.fromkeys(LIST_FIELDS, text_array)
 
-
-def unpack(replica: DataFrame, *names: str) -> DataFrame:
+def unpack(replica: DataFrame, *names: str, strict: bool = False) -> DataFrame:
     """Replace ``data`` by the named payload fields, parsing each payload once.
 
-    Times and lists are typed, and null where they cannot be read. Any other field is text, so the
-    users ``7`` and ``"7"`` are equal and ``7.0`` is another. With both times comes ``seconds``.
+    Times and lists are typed, and null where they cannot be read; with ``strict`` an unparseable
+    time fails the query. Any other field is text, so the users ``7`` and ``"7"`` are equal and
+    ``7.0`` is another. With both times comes ``seconds``.
     """
-    columns = {name: _READERS.get(name, field_text)(F.col("fields")[name]) for name in names}
+    columns = [_typed_field(name, strict).alias(name) for name in names]
+    if strict:
+        # A generator evaluates every field. Otherwise a missing end would leave the start unread.
+        columns = [F.inline_outer(F.array(F.struct(*columns)))]
     times = tuple(name for name in TIME_FIELDS if name in names)
-    rows = with_fields(replica, "data", names, times).withColumns(columns).drop("data", "fields")
+    rows = with_fields(replica, "data", names, times).select("*", *columns).drop("data", "fields")
     if times == TIME_FIELDS:
         rows = rows.withColumn("seconds", duration_seconds(*map(F.col, TIME_FIELDS)))
     return rows
+
+
+def _typed_field(name: str, strict: bool) -> Column:
+    value = F.col("fields")[name]
+    if name in TIME_FIELDS and strict:
+        complaint = f"{name} of row %d in %s is '%s'"
+        return strict_timestamp(
+            value, F.format_string(complaint, "id", "partition_month", field_text(value))
+        )
+    if name in TIME_FIELDS:
+        return parse_timestamp(value)
+    return text_array(value) if name in LIST_FIELDS else field_text(value)

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -75,7 +75,8 @@ def repair_replica(warehouse: Warehouse) -> AuditResult:
             strays = with_sort_position(strays, ["session_id"], "position")
             moved = assign_ids(strays, stored, "position", row_count=moving)
             staying = rows.where(kept & at_home & F.col("partition_month").isin(damaged))
-            replica.replace(damaged, staying.select(*stored.columns).unionByName(moved))
+            repaired = staying.select(*stored.columns).unionByName(moved)
+            replica.replace(damaged, replica.balanced(repaired))
     result = audit_replica(warehouse)
     result.require_passed()
     return result
@@ -115,6 +116,21 @@ def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> list[C
     return [Compaction(label, before[label][0], after[label][0]) for label in before]
 
 
+def compact_and_measure(replica: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact a replica, and report each month's files next to what it holds afterwards."""
+    files = replica.spark.createDataFrame(
+        [astuple(month) for month in compact(replica, target_bytes)],
+        "partition_month string, files_before bigint, files_after bigint",
+    )
+    months = replica.read().groupBy("partition_month")
+    contents = months.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("session_id").alias("distinct_sessions"),
+        F.sum(F.octet_length("data")).alias("payload_bytes"),
+    )
+    return contents.join(files, "partition_month")
+
+
 def migrate_monthly_tables(source: str, warehouse: Warehouse) -> None:
     """Copy the monthly tables in the folder ``source`` into the replica, replacing those months."""
     tables = read_monthly_folders(warehouse.spark, source, warehouse.collection)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn import schemas
+from sojourn.errors import ConfigurationError
 from sojourn.functions.json_values import LOSSLESS_JSON
 from sojourn.operators.ordering import with_sort_position
 
@@ -26,6 +27,8 @@ def read_collection(
     streaming: bool = False,
 ) -> DataFrame:
     """Read a typed collection with a declared schema. A connector needs no ``path``."""
+    if not path and not options:
+        raise ConfigurationError("a collection needs a path, or the options of a connector")
     if file_format in _DOCUMENT_FORMATS:
         schema = re.sub(r"\bobject_id\b", "_id", schema)
     options = {**(_READ_JSON if file_format == "json" else {}), **(options or {})}

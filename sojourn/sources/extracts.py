@@ -36,5 +36,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def copy_of_replica(spark: SparkSession, folder: str) -> Warehouse:
     """A scratch warehouse that holds the extract's replica, for jobs that change a replica."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.replica.overwrite(read_table(spark, folder, "session_replica"))
+    replica = warehouse.replica
+    replica.overwrite(replica.balanced(read_table(spark, folder, "session_replica")))
     return warehouse

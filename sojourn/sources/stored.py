@@ -117,6 +117,14 @@ class StoredTable:
             rows = rows.withColumn(self.partition_by, F.coalesce(self.partition_by, F.lit("")))
         return rows
 
+    def balanced(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that they give evenly sized files, however uneven the partitions are.
+
+        A write itself does not shuffle: each task writes one file for each partition it holds.
+        """
+        columns = [self.partition_by] if self.partition_by else []
+        return rows.select(*self.schema.names).hint("rebalance", *columns)
+
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
         """Add rows. With ``progress``, repeating the last append does nothing."""
         if progress is None or not self.has_applied(progress):
@@ -127,14 +135,12 @@ class StoredTable:
 
     def replace(self, labels: Iterable[str], rows: DataFrame, progress: int | None = None) -> None:
         """Drop the given partitions and add ``rows``, of any partition, in one step."""
-        # Rebalancing merges small partitions and splits large ones, so files are evenly sized.
-        balance_on = [self.partition_by] if self.partition_by else []
-        written = self._write(rows.select(*self.schema.names).hint("rebalance", *balance_on))
+        written = self._write(rows)
         dropped = self.commit.folders.keys() & set(labels)
         self._publish(dropped, written, changed=dropped | written.keys(), progress=progress)
 
     def rearrange(self, labels: Iterable[str], rows: DataFrame) -> None:
-        """Store the unchanged rows of some partitions again, in one file per task."""
+        """Store the same rows of some partitions in other files, which counts as no change."""
         self._publish(set(labels), self._write(rows), changed=set(), progress=None)
 
     def superseded_folders(self) -> list[str]:
@@ -147,6 +153,7 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         write = f"write=w{uuid.uuid4().hex}"
         order = [column for column in (self.partition_by, self.sort_by) if column]
+        rows = rows.select(*self.schema.names)
         ordered = rows.sortWithinPartitions(*order) if order else rows
         ordered.write.parquet((self.location / write).path, partitionBy=self.partition_by)
         return self._folders_of(write)

@@ -77,7 +77,7 @@ def follow_device_windows(
 def _update_windows(totals: DataFrame, warehouse: Warehouse, number: int) -> None:
     windows = windows_table(warehouse)
     members = warehouse.table("device_window_users", _WINDOW_USERS, "month", "window_start")
-    members.append(totals, progress=number)
+    members.append(members.balanced(totals), progress=number)
 
     months = members.changed_since(windows.commit.progress)
     touched = totals.select(*_WINDOW_KEY).distinct()

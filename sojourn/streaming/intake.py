@@ -45,8 +45,9 @@ def follow_export(
         accepted, quarantine = accepted_table(warehouse), quarantine_table(warehouse)
         is_accepted = F.col("outcome") == ACCEPTED
         with cached(_with_outcome(batch)) as routed:
+            refused = quarantine.balanced(routed.where(~is_accepted))
             accepted.append(routed.where(is_accepted), progress=number)
-            quarantine.append(routed.where(~is_accepted), progress=number)
+            quarantine.append(refused, progress=number)
 
     inspected = inspect_lines(lines).drop("raw_date")
     return start_counting_keys(inspected, process, warehouse, "intake", every)

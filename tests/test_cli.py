@@ -75,6 +75,10 @@ def test_database_commands_use_the_environment(spark, run, tmp_path, monkeypatch
     assert total(database.read(relational.device_mart_table().name), "sessions_count") == 20
 
 
+def test_a_forgotten_source_is_not_taken_for_an_empty_one(run, warehouse):
+    assert run("replicate", "--target", warehouse.root) == 1
+
+
 def test_a_query_by_name(run, sample_extract, capsys):
     assert run("query", "list_partitions", "--source", sample_extract) == 0
     assert "rep_usersessions_2024_01" in capsys.readouterr().out

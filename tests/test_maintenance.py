@@ -55,14 +55,15 @@ def test_compaction_changes_no_row_and_skips_compact_months(spark, warehouse):
     assert after.folders("2024_02") == before.folders("2024_02")
     assert after.changed_since(before.commit.version) == []
 
-    maintenance.compact(warehouse.replica)
+    measured = sorted(tuples(maintenance.compact_and_measure(warehouse.replica)))
+    assert measured == [("2024_01", 3, 1, 6, 1, 1), ("2024_02", 1, 1, 2, 1, 1)]
     assert warehouse.replica.commit == after.commit
 
 
 def test_a_large_month_is_compacted_into_files_of_about_the_target_size(spark, warehouse):
     table = warehouse.table("texts", "text string, month string", "month")
     texts = spark.range(12_000, numPartitions=24).select(F.md5(F.col("id").cast("string")))
-    table.rearrange([], texts.toDF("text").withColumn("month", F.lit("m")))
+    table.overwrite(texts.toDF("text").withColumn("month", F.lit("m")))
     _, size = table.folders("m")[0].usage()
 
     assert maintenance.compact(table, target_bytes=size // 4 + 1) == [Compaction("m", 24, 4)]
