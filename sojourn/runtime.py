@@ -120,4 +120,4 @@ def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """Return no rows, in a form that lets the optimiser drop joins and unions with them."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(1).select(*columns).limit(0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sojourn.analytics import navigation, traffic, users
 from sojourn.operators.dedup import clean_sessions
 from sojourn.operators.joins import lookup
-from sojourn.operators.merge import update_matched
+from sojourn.operators.merge import merge_by_key, update_matched
 from sojourn.plans import marts
 from sojourn.quality import audit, export_checks
 from sojourn.runtime import cached
@@ -90,6 +90,12 @@ def test_reports_with_several_branches_scan_the_source_once(table, report):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+def test_a_merge_into_a_missing_table_needs_no_join(table, warehouse):
+    fresh = marts.device_counts(table("session_replica"))
+    merged = merge_by_key(warehouse.device_mart.read(), fresh, ["device_type", "browser"])
+    assert "Join" not in executed_plan(merged)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_in_an_aggregate_splits_a_dominant_key(spark, skewed, how):
     with settings(spark, AS_IF_LARGE):
