@@ -1,29 +1,66 @@
-"""Typed columns from the replica's JSON payloads."""
+"""Typed columns from the replica's JSON payloads.
+
+Reading and parsing payloads is most of what a mart would cost. So a warehouse's replica keeps the
+marts' fields beside each payload, in the column ``parsed``, and a payload is parsed at most once,
+when it is written. Replicas from elsewhere lack the column and are parsed as they are read.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.functions.json_values import field_text, text_array, with_fields
 from sojourn.functions.times import duration_seconds, parse_timestamp, strict_timestamp
-from sojourn.schemas import LIST_FIELDS, TIME_FIELDS
+from sojourn.schemas import LIST_FIELDS, PARSED_FIELDS, TIME_FIELDS
+
+_SOURCE_TYPES = {
+    ("user_id", "bigint"),
+    ("device", "string"),
+    ("start_time", "timestamp_ntz"),
+    ("end_time", "timestamp_ntz"),
+}
 
 
 def unpack(replica: DataFrame, *names: str, strict: bool = False) -> DataFrame:
-    """Replace ``data`` by the named payload fields, parsing each payload once.
+    """Replace ``data`` by the named payload fields.
 
     Times and lists are typed, and null where they cannot be read; with ``strict`` an unparseable
     time fails the query. Any other field is text, so the users ``7`` and ``"7"`` are equal and
     ``7.0`` is another. With both times comes ``seconds``.
     """
+    if "parsed" in replica.columns and set(names) <= set(PARSED_FIELDS) and not strict:
+        rows = replica.select("*", *(f"parsed.{name}" for name in names))
+    else:
+        rows = _parse(replica, names, strict)
+    if set(TIME_FIELDS) <= set(names):
+        rows = rows.withColumn("seconds", duration_seconds(*map(F.col, TIME_FIELDS)))
+    return rows.drop("data", "parsed")
+
+
+def with_parsed(rows: DataFrame) -> DataFrame:
+    """Add ``parsed`` from the payload, unless the rows have it."""
+    if "parsed" in rows.columns:
+        return rows
+    fields = _parse(rows, PARSED_FIELDS, strict=False)
+    return fields.select(*rows.columns, F.struct(*PARSED_FIELDS).alias("parsed"))
+
+
+def parsed_from_source(documents: DataFrame) -> list[Column]:
+    """``parsed`` straight from typed documents; nothing unless their types are the usual ones."""
+    if not _SOURCE_TYPES <= set(documents.dtypes):
+        return []
+    user_text = F.col("user_id").cast("string").alias("user_id")
+    return [F.struct(user_text, "device", *TIME_FIELDS).alias("parsed")]
+
+
+def _parse(rows: DataFrame, names: Sequence[str], strict: bool) -> DataFrame:
     columns = [_typed_field(name, strict).alias(name) for name in names]
     if strict:
         # A generator evaluates every field. Otherwise a missing end would leave the start unread.
         columns = [F.inline_outer(F.array(F.struct(*columns)))]
-    times = tuple(name for name in TIME_FIELDS if name in names)
-    rows = with_fields(replica, "data", names, times).select("*", *columns).drop("data", "fields")
-    if times == TIME_FIELDS:
-        rows = rows.withColumn("seconds", duration_seconds(*map(F.col, TIME_FIELDS)))
-    return rows
+    times = [name for name in names if name in TIME_FIELDS]
+    return with_fields(rows, "data", names, times).select(*rows.columns, *columns)
 
 
 def _typed_field(name: str, strict: bool) -> Column:

@@ -4,6 +4,7 @@ A *staged* table has a row for the first copy of each key and for each document
 
     seq, session_id, partition_date, partition_month
     data      the whole document as JSON
+    parsed    the fields for the marts, if the source has them typed
     copies    how many source rows this row stands for
     reason    why it cannot be loaded (broken, keyless or undated), or null
 
@@ -29,6 +30,7 @@ from sojourn.functions.measures import sum_where
 from sojourn.functions.months import month_label
 from sojourn.functions.times import parse_timestamp
 from sojourn.operators.dedup import keep_first
+from sojourn.operators.payloads import parsed_from_source
 from sojourn.schemas import DATE_FIELD, KEY_FIELD, REPLICA_KEY
 
 BROKEN, KEYLESS, UNDATED = "broken", "keyless", "undated"
@@ -90,6 +92,7 @@ def to_envelope(
         F.col(key).cast("string").alias("session_id"),
         "partition_date",
         to_payload(*payload).alias("data"),
+        *parsed_from_source(dated),
     )
     return _with_month_and_reason(envelopes, F.lit(False))
 

@@ -44,7 +44,7 @@ def choose_survivors(replica: DataFrame) -> DataFrame:
         F.bitwise_not("id"),
         "partition_month",
     )
-    survivors = keep_first(replica.drop("data"), ["session_id"], order=preference)
+    survivors = keep_first(replica.drop("data", "parsed"), ["session_id"], order=preference)
     return (
         keep_first(replica, _ROW_IDENTITY, order="id", copies=F.count("*"))
         .join(survivors.select(*_ROW_IDENTITY, F.lit(True).alias("kept")), _ROW_IDENTITY, "left")

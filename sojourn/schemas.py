@@ -26,6 +26,13 @@ LINES = "seq bigint, doc string"
 REPLICA = "id bigint, session_id string, partition_date date, data string, partition_month string"
 REPLICA_KEY = ["partition_month", "session_id"]
 
+# A warehouse's replica also holds, already parsed, the payload fields that the marts need.
+PARSED_FIELDS = ("user_id", "device", "start_time", "end_time")
+STORED_REPLICA = (
+    f"{REPLICA}, parsed "
+    "struct<user_id string, device string, start_time timestamp_ntz, end_time timestamp_ntz>"
+)
+
 REJECTS = "seq bigint, session_id string, reason string, data string"
 
 DAILY_MART_NAME = "dm_daily_session_summary"

@@ -123,7 +123,7 @@ class StoredTable:
         A write itself does not shuffle: each task writes one file for each partition it holds.
         """
         columns = [self.partition_by] if self.partition_by else []
-        return rows.select(*self.schema.names).hint("rebalance", *columns)
+        return self._conform(rows).hint("rebalance", *columns)
 
     def append(self, rows: DataFrame, progress: int | None = None) -> None:
         """Add rows. With ``progress``, repeating the last append does nothing."""
@@ -150,10 +150,13 @@ class StoredTable:
         found = [name for write in writes for name in self._folders_of(write).values()]
         return [(self.location / name).path for name in found if name not in in_use]
 
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names)
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         write = f"write=w{uuid.uuid4().hex}"
         order = [column for column in (self.partition_by, self.sort_by) if column]
-        rows = rows.select(*self.schema.names)
+        rows = self._conform(rows)
         ordered = rows.sortWithinPartitions(*order) if order else rows
         ordered.write.parquet((self.location / write).path, partitionBy=self.partition_by)
         return self._folders_of(write)

@@ -2,15 +2,23 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sojourn import schemas
 from sojourn.functions.months import replica_name
+from sojourn.operators.payloads import with_parsed
 from sojourn.runtime import scratch_folder
 from sojourn.sources.stored import StoredTable
 
 
+class _Replica(StoredTable):
+    """Parses the payloads of rows that are written without the column ``parsed``."""
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return super()._conform(with_parsed(rows))
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The stored tables under one root.
@@ -41,8 +49,9 @@ class Warehouse:
 
     @property
     def replica(self) -> StoredTable:
-        name = replica_name(self.collection)
-        return self.table(name, schemas.REPLICA, "partition_month", sort_by="partition_date")
+        path = self.path(replica_name(self.collection))
+        layout = {"partition_by": "partition_month", "sort_by": "partition_date"}
+        return _Replica(self.spark, path, schemas.STORED_REPLICA, **layout)
 
     @property
     def rejects(self) -> StoredTable:

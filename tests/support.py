@@ -53,8 +53,8 @@ def stored_row(row_id, key, day, label=None, **payload):
     return row_id, key, date.fromisoformat(day), json.dumps(payload), label
 
 
-def replica(spark, *stored_rows):
-    return frame(spark, stored_rows, schemas.REPLICA)
+def replica(spark, *rows):
+    return frame(spark, rows, schemas.REPLICA)
 
 
 def _sort_key(row):
@@ -66,6 +66,11 @@ def tuples(rows, *columns):
     return [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]
 
 
+def stored_rows(warehouse):
+    """A warehouse's replica, in the form of ``stored_row``."""
+    return tuples(warehouse.replica.read().drop("parsed"))
+
+
 def assert_same_rows(actual, expected):
     """Compare two bags of rows, allowing for floating-point error."""
     assert len(actual) == len(expected)

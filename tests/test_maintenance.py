@@ -3,7 +3,15 @@ from pyspark.sql import functions as F
 
 from sojourn.plans import maintenance
 from sojourn.plans.maintenance import Compaction
-from tests.support import Stopped, assert_same_rows, replica, stop_at_commit, stored_row, tuples
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    replica,
+    stop_at_commit,
+    stored_row,
+    stored_rows,
+    tuples,
+)
 
 DAMAGED = [
     *[stored_row(1, "copied", "2024-01-01")] * 3,
@@ -23,7 +31,7 @@ def test_a_repair_keeps_each_session_once_also_after_a_stop(spark, warehouse, st
     if stop_at:
         with stop_at_commit(stop_at), pytest.raises(Stopped):
             maintenance.repair_replica(warehouse)
-        assert_same_rows(tuples(warehouse.replica.read()), DAMAGED)
+        assert_same_rows(stored_rows(warehouse), DAMAGED)
 
     assert maintenance.repair_replica(warehouse).passed
     repaired = warehouse.replica
@@ -46,12 +54,12 @@ def test_compaction_changes_no_row_and_skips_compact_months(spark, warehouse):
     before = warehouse.replica
     with stop_at_commit("rep_usersessions"), pytest.raises(Stopped):
         maintenance.compact(warehouse.replica)
-    assert_same_rows(tuples(warehouse.replica.read()), rows)
+    assert_same_rows(stored_rows(warehouse), rows)
 
     outcome = maintenance.compact(warehouse.replica)
     assert outcome == [Compaction("2024_01", 3, 1), Compaction("2024_02", 1, 1)]
     after = warehouse.replica
-    assert_same_rows(tuples(after.read()), rows)
+    assert_same_rows(stored_rows(warehouse), rows)
     assert after.folders("2024_02") == before.folders("2024_02")
     assert after.changed_since(before.commit.version) == []
 
@@ -79,5 +87,5 @@ def test_migration_takes_only_monthly_tables_and_can_be_repeated(spark, warehous
 
     for _ in range(2):
         maintenance.migrate_monthly_tables(str(legacy), warehouse)
-        assert_same_rows(tuples(warehouse.replica.read()), DAMAGED[:4] + DAMAGED[5:8])
+        assert_same_rows(stored_rows(warehouse), DAMAGED[:4] + DAMAGED[5:8])
     assert sorted(legacy.rglob("*")) == files
