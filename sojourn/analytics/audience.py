@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.measures import sum_where
 from sojourn.functions.months import month_start
-from sojourn.operators.dedup import user_sessions
+from sojourn.operators.dedup import known_user_sessions
 from sojourn.operators.ranges import fill_calendar
 
 ACTIVE_DAYS = (1, 7, 30)
@@ -24,7 +24,7 @@ def rolling_active_users(collection: DataFrame) -> DataFrame:
     next_day = F.lead("start_date").over(Window.partitionBy("user_id").orderBy("start_date"))
     days_as_latest = F.least(F.datediff(next_day, "start_date"), F.lit(max(ACTIVE_DAYS)))
     counts = (
-        user_sessions(collection)
+        known_user_sessions(collection)
         .select("user_id", "start_date")
         .distinct()
         .withColumn("days", days_as_latest)
@@ -44,7 +44,7 @@ def user_lifecycle(collection: DataFrame) -> DataFrame:
     earlier = F.lag("month_start").over(Window.partitionBy("user_id").orderBy("month_start"))
     month_before, last_active = F.add_months("month_start", -1), F.col("last_active")
     counts = (
-        user_sessions(collection)
+        known_user_sessions(collection)
         .select("user_id", month_start("start_date"))
         .distinct()
         .withColumn("last_active", earlier)
@@ -73,7 +73,7 @@ def cohort_retention(collection: DataFrame) -> DataFrame:
     # All of a cohort's users are active in its first week, so that week's count is the greatest.
     cohort_size = F.max("active_users").over(Window.partitionBy("cohort_week"))
     return (
-        user_sessions(collection)
+        known_user_sessions(collection)
         .select("user_id", F.trunc("start_date", "week").alias("week"))
         .distinct()
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))

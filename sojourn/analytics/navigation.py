@@ -1,7 +1,6 @@
 """What happens within sessions: page views, steps, routes and the action funnel."""
 
 from collections.abc import Sequence
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from sojourn.functions.agents import device_type
 from sojourn.functions.measures import sum_where
 from sojourn.functions.paths import collapse_runs, page_path, starts_run, steps
+from sojourn.functions.text import ascii_lower
 from sojourn.operators.dedup import clean_sessions
 from sojourn.operators.joins import lookup
 from sojourn.operators.ordering import top_per_group
@@ -83,7 +83,7 @@ def top_paths(collection: DataFrame, limit: int = 20) -> DataFrame:
 
 
 def _plain_word(action: Column) -> Column:
-    return F.translate(F.trim(action), ascii_uppercase, ascii_lowercase)
+    return ascii_lower(F.trim(action))
 
 
 def funnel_depth(actions: Column, funnel: Sequence[str]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sojourn.analytics.durations import PERCENTILES
 from sojourn.functions.months import month_start
-from sojourn.operators.dedup import clean_sessions, session_seconds, user_sessions
+from sojourn.operators.dedup import clean_sessions, known_user_sessions, session_seconds
 from sojourn.operators.payloads import unpack
 from sojourn.operators.ranges import with_periods
 from sojourn.runtime import materialise_with_totals
@@ -65,7 +65,7 @@ def audience_overlap(collection: DataFrame) -> DataFrame:
 
     What gets paired is one sketch per month, never users.
     """
-    months = user_sessions(collection).groupBy(month_start("start_date"))
+    months = known_user_sessions(collection).groupBy(month_start("start_date"))
     audiences, span = materialise_with_totals(
         months.agg(user_sketch().alias("users")), last_month=F.max("month_start")
     )

@@ -7,7 +7,7 @@ from sojourn.functions.agents import BROWSERS, OTHER_BROWSER, browser, device_ty
 from sojourn.functions.months import month_start
 from sojourn.functions.paths import page_path
 from sojourn.functions.times import MICROS_PER_MINUTE, add_minutes, slot_number, to_micros
-from sojourn.operators.dedup import clean_sessions, session_seconds, user_sessions
+from sojourn.operators.dedup import clean_sessions, known_user_sessions, session_seconds
 from sojourn.operators.graphs import connected_components
 from sojourn.operators.joins import lookup
 from sojourn.operators.ordering import count_successions, top_per_group
@@ -15,7 +15,7 @@ from sojourn.operators.ordering import count_successions, top_per_group
 
 def user_profiles(collection: DataFrame) -> DataFrame:
     """One row per user: volume, time spent, regularity, pages and preferred browser."""
-    sessions = user_sessions(collection, session_seconds(), browser(), "pages_visited")
+    sessions = known_user_sessions(collection, session_seconds(), browser(), "pages_visited")
     browsers = sorted((*BROWSERS, OTHER_BROWSER))
     days = sessions.groupBy("user_id", "start_date").agg(
         F.count("*").alias("sessions"),
@@ -88,7 +88,7 @@ def user_visits(collection: DataFrame, gap_minutes: int = 30) -> DataFrame:
         raise ValueError("gap_minutes must be at least 1")
     slot = slot_number(to_micros(F.col("start_time")), gap_minutes * MICROS_PER_MINUTE)
     slots = (
-        user_sessions(collection, "end_time")
+        known_user_sessions(collection, "end_time")
         .groupBy("user_id", slot)
         .agg(
             F.min("start_time").alias("start"),
@@ -114,7 +114,7 @@ def user_visits(collection: DataFrame, gap_minutes: int = 30) -> DataFrame:
 def device_switches(collection: DataFrame) -> DataFrame:
     """How often users go from one device type and browser to another in their next session."""
     device_class = F.concat_ws("/", device_type(), browser()).alias("class")
-    sessions = user_sessions(collection, device_class)
+    sessions = known_user_sessions(collection, device_class)
     leaving = F.sum("transitions").over(Window.partitionBy("from_class"))
     return (
         count_successions(sessions, "user_id", ["start_time", "seq"], "class")

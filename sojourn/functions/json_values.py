@@ -5,6 +5,10 @@ object, turn ``7.50`` into ``7.5``, and read the number ``20240131`` like the st
 ``"20240131"``. So before ``from_json`` sees a line, each number is wrapped in a string that begins
 with a mark. Strings that could be taken for another type get the mark too. A *value* in this
 module is a field read from such a line; ``field_text``, ``json_type`` and ``text_array`` decode it.
+With ``#`` for the mark::
+
+    {"a": 7.50, "b": "7.50", "c": "[1]", "d": [1]}
+    {"a": "#7.50", "b": "7.50", "c": "#[1]", "d": ["#1"]}
 """
 
 from collections.abc import Sequence
@@ -26,11 +30,16 @@ _STRICT_JSON = {
 
 # A code point that Unicode reserves for use inside programs.
 _MARK = chr(0xFDD0)
+
+# The repetitions are possessive, so that a long line neither backtracks nor overflows the stack.
 _STRING_BODY = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# How the content of a string begins if it needs the mark.
 _LOOKALIKE = rf'[\[{{{_MARK}]|true"|false"|\\u(?i:fdd0)'
 _UNMARKED_STRETCH = rf'(?:"(?!{_LOOKALIKE}){_STRING_BODY}"|[^"\d-]+)*+'
+# Each match goes on where the last one ended, so it never begins inside a string.
 _NEXT_TO_MARK = rf'\G({_UNMARKED_STRETCH})(?:({_NUMBER})(?=\s*[,\]}}])|"({_STRING_BODY})")'
+# A marked number, or the opening of a marked string, in the text of an array or object.
 _NESTED_MARK = rf'(?<!\\)(?:"{_MARK}(-?\d[^"]*)"|("){_MARK})'
 
 JSON_STRING = f'"{_STRING_BODY}"'

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sojourn.functions.text import ascii_lower
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
@@ -59,7 +61,7 @@ def parse_timestamp(text: Column, more_forms: Sequence[str] = ()) -> Column:
         "".join(f"${{{name}}}" for name in _GROUP_NAME.findall(any_form) if name.startswith(part))
         for part in ("year", "month", "day", "clock")
     )
-    name = F.lower(F.regexp_extract(text, "[A-Za-z]{3}", 0))
+    name = ascii_lower(F.regexp_extract(text, "[A-Za-z]{3}", 0))
     named_month = F.nullifzero(F.find_in_set(name, F.lit(",".join(_SHORT_MONTH_NAMES))))
     iso_template = F.concat_ws("", F.lit(f"{year}-{month}"), named_month, F.lit(f"-{day}{clock}"))
     return (

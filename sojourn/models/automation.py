@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.measures import session_measures
 from sojourn.functions.paths import length
-from sojourn.operators.dedup import clean_sessions, session_seconds, user_sessions
+from sojourn.operators.dedup import clean_sessions, known_user_sessions, session_seconds
 from sojourn.operators.joins import lookup
 
 _CRAWLER_AGENT = r"(?i)bot\b|crawl|spider|headless"
@@ -34,7 +34,7 @@ def detect_automated_users(collection: DataFrame, min_sessions: int = 5) -> Data
     ``crawler_agent_share`` is given to check the verdict against.
     """
     positive_seconds = F.when(F.col("seconds") > 0, F.col("seconds").cast("double"))
-    sessions = user_sessions(
+    sessions = known_user_sessions(
         collection,
         session_seconds(),
         length(F.col("pages_visited")).alias("pages"),

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.models.holdout import HOLDOUT_DAYS, Scored, split_by_date
-from sojourn.operators.dedup import user_sessions
+from sojourn.operators.dedup import known_user_sessions
 from sojourn.runtime import materialise, materialise_with_totals
 
 _SCORE_BINS = 10_000
@@ -19,7 +19,7 @@ def predict_user_return(collection: DataFrame) -> Scored:
     A logistic regression on recency and frequency is trained on the same question four weeks
     earlier, so that even its labels come from before the holdout.
     """
-    user_days = user_sessions(collection).groupBy("user_id", "start_date").count()
+    user_days = known_user_sessions(collection).groupBy("user_id", "start_date").count()
     with split_by_date(user_days) as days:
         examples, outcomes = materialise_with_totals(
             _users_as_of(days, -HOLDOUT_DAYS), users=F.count("*"), returned=F.count_if("returned")

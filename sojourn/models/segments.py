@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sojourn.functions.agents import device_type
 from sojourn.functions.paths import length
 from sojourn.models.holdout import Scored
-from sojourn.operators.dedup import session_seconds, user_sessions
+from sojourn.operators.dedup import known_user_sessions, session_seconds
 from sojourn.runtime import materialise_with_totals
 
 _SKEWED_TRAITS = ("total_sessions", "mean_seconds", "mean_pages", "mean_actions")
@@ -19,7 +19,7 @@ _MIN_SPREAD = 1e-12
 
 def user_traits(collection: DataFrame) -> DataFrame:
     """Each user's frequency, session length, depth and share of mobile sessions."""
-    sessions = user_sessions(
+    sessions = known_user_sessions(
         collection,
         session_seconds(),
         length(F.col("pages_visited")).alias("pages"),

@@ -46,7 +46,7 @@ def clean_sessions(
     )
 
 
-def user_sessions(collection: DataFrame, *columns: Column | str) -> DataFrame:
+def known_user_sessions(collection: DataFrame, *columns: Column | str) -> DataFrame:
     """The clean sessions whose user is known, with ``user_id``."""
     return clean_sessions(collection, "user_id", *columns).where(F.col("user_id").isNotNull())
 
