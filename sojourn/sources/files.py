@@ -61,11 +61,14 @@ class Location:
             raise error(f"cannot move {self.path} to {target.path}")
 
     def publish_text(self, text: str) -> None:
-        """Create this file so that readers see all of ``text`` or no file at all."""
+        self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> None:
+        """Create this file so that readers see all of ``content`` or no file at all."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
