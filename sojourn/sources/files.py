@@ -25,6 +25,10 @@ class Location:
     def _system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, with its file system, as programs other than Spark need it."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -48,9 +52,12 @@ class Location:
         return summary.getFileCount(), summary.getLength()
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         stream = self._system.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
