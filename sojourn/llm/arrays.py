@@ -5,11 +5,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 # Texts are handled in slices of this size, so that the temporary arrays stay small.
-_SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 20
+_SLICE_ROWS = 1 << 14
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -60,16 +62,20 @@ def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive rows of at most ``max_bytes`` together; a longer text stands alone."""
-    bounds = bytes_of(texts)[1] if len(texts) else ()
-    start = 0
-    while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + max_bytes, "right")) - 1)
+def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive rows whose sizes add up to at most ``limit``; a larger row stands alone."""
+    bounds, start = offsets_of(sizes), 0
+    while start < len(sizes):
+        fitting = int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1
+        stop = min(max(fitting, start + 1), start + _SLICE_ROWS)
         yield slice(start, stop)
         start = stop
 
 
+def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    return portions(pc.binary_length(texts).to_numpy(), max_bytes)
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 

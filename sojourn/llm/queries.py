@@ -1,15 +1,30 @@
 """The corpus operators, with production parameters, on a folder of Parquet tables."""
 
+import hashlib
+import os
+import zlib
+from collections.abc import Callable
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sojourn.errors import ConfigurationError
+from sojourn.llm.byte_bpe import ByteBpe
 from sojourn.llm.exact_dedup import index_texts
 from sojourn.llm.impact_search import integer_vectors, top_inner_products
 from sojourn.llm.mixing import Mix, plan_mix
+from sojourn.llm.near_dedup import near_duplicate_classes
 from sojourn.llm.quality import QualityModel, fit_quality_model
+from sojourn.llm.substring_dedup import remove_repeats
+from sojourn.llm.token_counts import count_tokens
+from sojourn.llm.token_store import write_token_store
 from sojourn.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, labels_from_rules
+from sojourn.runtime import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
+TOKEN_LIMIT = 4096
 
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -24,6 +39,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """The path of a vocabulary in the folder that the variable ``TOKENIZER_DIR`` names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ConfigurationError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def _ids_digest(digest: Callable[[memoryview], int | str], return_type: str) -> Column:
+    """A digest of each row's ``ids`` as little-endian unsigned 32-bit integers."""
+
+    def apply(lists: pa.Array) -> pa.Array:
+        ids = memoryview(lists.values.to_numpy().astype("<u4"))
+        return pa.array([digest(ids[a:b]) for a, b in pairwise(lists.offsets.to_pylist())])
+
+    return F.arrow_udf(apply, return_type)("ids")
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
@@ -39,6 +71,30 @@ def standard_mix(docs: DataFrame) -> Mix:
     return plan_mix(docs, SOURCE_WEIGHTS, share=1.0, max_epochs=3)
 
 
+def encoded_and_decoded(docs: DataFrame) -> DataFrame:
+    """Each document's BPE ``ids``, with digests of them and of the bytes that they decode to."""
+    bpe = ByteBpe.from_file(tokenizer_file("byte_bpe_50k.tiktoken"))
+    return bpe.encode(docs).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _ids_digest(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        "ids",
+    )
+
+
+def token_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents to a token store, and give what reading it back shows of each."""
+    docs, tokenizer = read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json")
+    stored = write_token_store(docs, tokenizer, scratch_folder(spark), end_id=0)
+    return stored.read().select(
+        "doc_id",
+        "start",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _ids_digest(zlib.crc32, "long").alias("ids_crc32"),
+    )
+
+
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out."""
     docs = read_table(spark, folder, "documents")
@@ -64,7 +120,34 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return index_texts(read_table(spark, folder, "documents").select("doc_id", "text")).groups()
 
 
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, by shingles of five words and a similarity of 0.8."""
+    return near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
 def top_k_search(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products for every vector whose id is divisible by 50."""
     vectors = integer_vectors(read_table(spark, folder, "embeddings"), scale=256)
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages of 50 words that earlier ones have."""
+    left = remove_repeats(read_table(spark, folder, "documents"), window=50)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's BPE ids and of their decoding."""
+    return encoded_and_decoded(read_table(spark, folder, "documents")).drop("ids")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's size in bytes and in SentencePiece tokens, and whether it is too long."""
+    docs, model = read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model")
+    return count_tokens(docs, model).select(
+        "doc_id",
+        F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+    )

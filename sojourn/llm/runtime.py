@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import sojourn
-from sojourn.llm.arrays import slices
+from sojourn.llm.arrays import SLICE_BYTES, slices
 from sojourn.runtime import default_settings, materialise_with_totals, scratch_folder
 from sojourn.sources.files import Location
 
@@ -88,14 +88,17 @@ def text_function(
 
 
 def map_text_slices(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Replace each slice of ``rows``, which have a ``text`` without nulls, by any number of rows."""
     ship_library(rows.sparkSession)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], max_bytes):
                 yield compute(batch[part])
 
     return rows.mapInArrow(apply, schema)

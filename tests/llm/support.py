@@ -2,8 +2,11 @@
 
 import random
 import re
+import struct
 
 import duckdb
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from sojourn.statements import sql_for
 from tests.support import assert_same_rows, frame, tuples
@@ -16,6 +19,9 @@ CLASHING = (
     "node digest position group_size n_tokens shard has.dot"
 ).split()
 
+# White space by some definitions and not by others.
+RARE_SPACES = [chr(code) for code in (0x00, 0x1C, 0x1F, 0x85, 0xA0, 0x2009, 0x200B, 0x2028, 0x3000)]
+
 AWKWARD_TEXTS = [
     None,
     "",
@@ -24,8 +30,8 @@ AWKWARD_TEXTS = [
     "word",
     "  two  spaces   between \n\n words ",
     "it's they'll DON'T 'quoted' 12345 3.14 a1b2",
-    "naïve Straße ÉLAN ﬁn 日本語のテキスト 😀👍🏽 عربى",
-    "no break   thin  wide　 next\u0085 line  unit\x1f zero\x00 end",
+    "naïve Straße ÉLAN ﬁn 日本語のテキスト 😀👍🏽 привет",
+    "".join(f"a{space}b{space}  c {space} \n" for space in RARE_SPACES),
     "<|endoftext|> in<|endoftext|>side <s></s> <unk> <0x41> ▁marker▁",
     "x" * 700 + " " * 50 + "=" * 333 + "\n" * 9,
 ]
@@ -40,8 +46,8 @@ def random_words(seed, count, vocabulary=5000):
     return [f"w{generator.randrange(vocabulary)}" for _ in range(count)]
 
 
-def prose(seed, count):
-    return " ".join(random_words(seed, count))
+def prose(seed, count, vocabulary=5000):
+    return " ".join(random_words(seed, count, vocabulary))
 
 
 def corpus(spark, rows):
@@ -60,3 +66,19 @@ def assert_matches_sql(result, folder, name):
         expected = connection.sql(sql_for("sojourn.llm", name))
         assert result.columns == expected.columns
         assert_same_rows(tuples(result), expected.fetchall())
+
+
+def random_texts(seed, count):
+    """Short texts that mix the characters at which tokenizers split or merge in special ways."""
+    generator = random.Random(seed)
+    parts = [*"     \n\r\t'.,=-01aeehinrsstTé日😀", "the", "ing", "'ll", "    ", *RARE_SPACES]
+    return ["".join(generator.choices(parts, k=generator.randrange(60))) for _ in range(count)]
+
+
+def sample_texts(folder):
+    table = pq.read_table(f"{folder}/documents.parquet")
+    return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
+
+
+def little_endian(ids):
+    return struct.pack(f"<{len(ids)}I", *ids)
