@@ -16,8 +16,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.llm.arrays import bytes_of, offsets_of, owners_of, ranges
-from sojourn.llm.runtime import text_function, unicode_text
+from sojourn.llm.arrays import bytes_of, offsets_of, owners_of, ranges, valid_unicode
+from sojourn.llm.runtime import text_function, whole_text
 from sojourn.llm.transducer import PADDING, MergeRules, Transducer
 
 _CHUNK_BYTES = 128
@@ -41,10 +41,11 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     spark = docs.sparkSession
     digest = hashlib.sha256(Path(model_file).read_bytes()).hexdigest()
     rules = spark.sparkContext.broadcast(_rules(model_file, digest))
-    count = text_function(
-        spark, lambda texts: pa.array(scan_texts(_transducer(digest, rules), texts)), "long"
-    )
-    return docs.withColumn("n_tokens", count(unicode_text()))
+
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(scan_texts(_transducer(digest, rules), valid_unicode(texts)))
+
+    return docs.withColumn("n_tokens", text_function(spark, count, "long")(whole_text()))
 
 
 @cache

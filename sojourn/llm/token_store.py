@@ -15,6 +15,7 @@ which shards count. So a lost or repeated task cannot damage a store.
 
 import hashlib
 import json
+import os
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
@@ -32,15 +33,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sojourn.errors import SojournError
-from sojourn.llm.arrays import lists_of, offsets_of, portions, run_bounds, slices
+from sojourn.llm.arrays import lists_of, offsets_of, portions, run_bounds, slices, valid_unicode
 from sojourn.llm.phrases import per_phrase
-from sojourn.llm.runtime import (
-    broadcast_if_few,
-    ship_library,
-    store,
-    store_and_count,
-    unicode_text,
-)
+from sojourn.llm.runtime import broadcast_if_few, ship_library, store, store_and_count, whole_text
 from sojourn.operators.ordering import running_total
 from sojourn.sources.files import Location
 
@@ -68,6 +63,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -75,6 +72,7 @@ class Encoder:
         self.phrases, self.ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        texts = valid_unicode(texts)
         return per_phrase(texts, self._recall) if self.by_phrase else self._tokenize(texts)
 
     def _tokenize(self, texts: pa.Array) -> pa.ListArray:
@@ -169,7 +167,7 @@ def write_token_store(
         definition = file.read()
     encoder = _encoder(definition)
     id_type = "<u2" if max(end_id, *encoder.tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
-    texts = docs.select(F.col("doc_id").cast("long"), unicode_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     samples = _serialised(encoder.encode(_sample_texts(texts)), id_type, end_id)
     dictionary = _train_dictionary([ids.tobytes() for ids in samples])
     manifest = Manifest(id_type, end_id, _sha256(dictionary), _sha256(definition.encode()))
@@ -178,7 +176,7 @@ def write_token_store(
 
     shared, uri = spark.sparkContext.broadcast(definition), root.uri()
     order = ("doc_id", F.xxhash64("text"))
-    ranged = texts.repartitionByRange(shards, *order) if shards else texts.repartitionByRange(*order)
+    ranged = texts.repartitionByRange(*([shards] if shards else []), *order)
     frames = ranged.sortWithinPartitions(*order).mapInArrow(
         lambda batches: _write_shard(batches, _encoder(shared.value), manifest, dictionary, uri),
         _FRAMES,
@@ -291,4 +289,5 @@ def _neighbouring_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         files = batch["file"].dictionary_encode().indices.to_numpy()
         for first, end in pairwise(run_bounds(files, skipped)):
             run = batch[first:end]
-            yield from (run[part] for part in portions(run["n_tokens"].to_numpy(), _TOKENS_PER_READ))
+            for part in portions(run["n_tokens"].to_numpy(), _TOKENS_PER_READ):
+                yield run[part]
