@@ -10,8 +10,8 @@ from sojourn.operators.joins import lookup
 from sojourn.operators.payloads import unpack
 from sojourn.runtime import materialise
 
-# Each band of two MinHashes brings together a quarter of the pairs of similarity 0.5.
-_BANDS = 16
+# The sets that are filed under one word are compared in blocks of about this many.
+_BLOCK_SETS = 2048
 
 
 def agent_words(agent: Column) -> Column:
@@ -36,7 +36,7 @@ def discover_agent_families(replica: DataFrame, min_similarity: float = 0.5) ->
         .withColumn("words", agent_words(F.col("device")))
         .withColumn("node", F.xxhash64(F.sort_array("words")))
     )
-    roots = connected_components(_related(agents, min_similarity))
+    roots = _roots(agents, min_similarity)
     members = materialise(
         agents.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     )
@@ -51,27 +51,53 @@ def discover_agent_families(replica: DataFrame, min_similarity: float = 0.5) ->
     )
 
 
-def _related(agents: DataFrame, min_similarity: float) -> DataFrame:
-    """Edges between similar word sets. Each is compared with one leader per MinHash bucket."""
+def _roots(agents: DataFrame, min_similarity: float) -> DataFrame:
+    """The components of all similar word sets, as ``(node, root)``.
 
-    def min_hash(seed: Column) -> Column:
-        return F.array_min(F.transform("words", lambda word: F.xxhash64(seed, word)))
-
-    bands = F.sequence(F.lit(1), F.lit(_BANDS))
-    buckets = F.transform(bands, lambda band: F.xxhash64(min_hash(band), min_hash(-band)))
-    word_sets = agents.select("node", F.sort_array("words").alias("words")).distinct()
-    bucketed = word_sets.withColumn("bucket", F.explode(buckets))
-    leaders = keep_first(bucketed, ["bucket"], order="node").withColumnsRenamed(
-        {"node": "target", "words": "leader_words"}
-    )
+    Sets that are filed under a word are first compared with its leader, which joins most of a large
+    family at linear cost. Then every pair that is still in different components is compared.
+    """
+    filed = materialise(_filed_by_rare_words(agents, min_similarity))
     shared, either = (
-        F.size(combine("words", "leader_words")) for combine in (F.array_intersect, F.array_union)
+        F.size(combine("words", "other_words")) for combine in (F.array_intersect, F.array_union)
     )
-    return (
-        lookup(bucketed, leaders, "bucket")
-        .where(shared >= either * min_similarity)
-        .select(F.col("node").alias("source"), "target")
+
+    def links(sets: DataFrame, others: DataFrame, *key: str) -> DataFrame:
+        others = others.select(*key, "root", "words").toDF(*key, "target", "other_words")
+        return (
+            lookup(sets, others, key)
+            .where((F.col("root") != F.col("target")) & (shared >= either * min_similarity))
+            .select(F.col("root").alias("source"), "target")
+        )
+
+    alone = filed.withColumn("root", F.col("node"))
+    roots = connected_components(links(alone, keep_first(alone, ["word"], order="node"), "word"))
+
+    rooted = lookup(filed, roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    words = (
+        rooted.groupBy("word", "root")
+        .count()
+        .groupBy("word")
+        .agg(
+            F.max(F.struct("count", "root"))["root"].alias("main_root"),
+            F.ceil(F.sum("count") / _BLOCK_SETS).alias("blocks"),
+        )
+    )
+    sets = materialise(lookup(rooted, words, "word"))
+    in_one_block = sets.withColumn("block", F.pmod("node", "blocks"))
+    outsiders = sets.where(F.col("root") != F.col("main_root")).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
+    return connected_components(links(outsiders, in_one_block, "word", "block").union(roots))
+
+
+def _filed_by_rare_words(agents: DataFrame, min_similarity: float) -> DataFrame:
+    """Each distinct word set, under enough of its rarest words that similar sets share one."""
+    held = agents.select("node", F.explode("words").alias("word")).distinct()
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words")
+    sets = lookup(held, held.groupBy("word").count(), "word").groupBy("node").agg(by_rarity)
+    may_differ = F.size("words") - F.ceil(F.size("words") * min_similarity).cast("int")
+    return sets.withColumn("word", F.explode(F.slice("words", 1, may_differ + 1)))
 
 
 def _rule_words(members: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from sojourn.functions.measures import session_measures
 from sojourn.functions.paths import length
-from sojourn.operators.dedup import clean_sessions, known_user_sessions, session_seconds
+from sojourn.operators.dedup import clean_sessions, session_seconds
 from sojourn.operators.joins import lookup
+from sojourn.runtime import materialise
 
 _CRAWLER_AGENT = r"(?i)bot\b|crawl|spider|headless"
 
@@ -33,14 +34,24 @@ def detect_automated_users(collection: DataFrame, min_sessions: int = 5) -> Data
     account or a creature of habit shows. User agents can lie, so they play no part;
     ``crawler_agent_share`` is given to check the verdict against.
     """
-    positive_seconds = F.when(F.col("seconds") > 0, F.col("seconds").cast("double"))
-    sessions = known_user_sessions(
+    return _judge_users(_behaviour(collection), min_sessions)
+
+
+def _behaviour(collection: DataFrame) -> DataFrame:
+    return clean_sessions(
         collection,
+        "user_id",
         session_seconds(),
         length(F.col("pages_visited")).alias("pages"),
         F.col("device").rlike(_CRAWLER_AGENT).alias("declares_crawler"),
-    ).withColumns({"seconds": positive_seconds, "hour": F.hour("start_time")})
+    ).drop("session_id", "seq")
 
+
+def _judge_users(behaviour: DataFrame, min_sessions: int) -> DataFrame:
+    positive_seconds = F.when(F.col("seconds") > 0, F.col("seconds").cast("double"))
+    sessions = behaviour.where(F.isnotnull("user_id")).withColumns(
+        {"seconds": positive_seconds, "hour": F.hour("start_time")}
+    )
     total = F.count("*")
     quartiles = F.percentile_approx("seconds", [0.25, 0.75], 200)
     seconds_per_page = F.percentile_approx(F.try_divide("seconds", "pages"), 0.5, 200)
@@ -71,10 +82,10 @@ def _sessions_in_quietest_hours() -> Column:
     return F.least(*(F.count_if(hours < _QUIET_HOURS) for hours in hours_since))
 
 
-def human_daily_summary(collection: DataFrame) -> DataFrame:
+def human_daily_summary(collection: DataFrame, min_sessions: int = 5) -> DataFrame:
     """The daily mart's measures without automated users, and how many sessions that leaves out."""
-    automated = detect_automated_users(collection).where("is_automated")
-    sessions = clean_sessions(collection, "user_id", session_seconds())
+    sessions = materialise(_behaviour(collection))
+    automated = _judge_users(sessions, min_sessions).where("is_automated")
     is_human = F.isnull("is_automated")
     return (
         lookup(sessions, automated.select("user_id", "is_automated"), "user_id", "left")

@@ -7,10 +7,8 @@ from sojourn.analytics.traffic import daily_counts
 from sojourn.models.holdout import HOLDOUT_DAYS, Scored
 from sojourn.runtime import materialise_with_totals
 
-_HISTORY_DAYS = 52 * 7
-
-# A trend is extrapolated only from a history that is clearly longer than the horizon.
-_MIN_TREND_DAYS = 3 * HOLDOUT_DAYS
+# The slope is shrunk toward zero: by half if the history has this many days, and less if longer.
+_HALF_TREND_DAYS = 2 * HOLDOUT_DAYS
 
 # Counts are limited to this multiple of their weekday's median, and to this fraction of it.
 _OUTLIER_FACTOR = 2
@@ -19,8 +17,8 @@ _OUTLIER_FACTOR = 2
 def forecast_daily_sessions(collection: DataFrame) -> Scored:
     """Predict the next four weeks, and as a backtest the last four from the dates before them.
 
-    A prediction is a linear trend times a weekday factor. Both are fitted to the year before its
-    first date, after spikes and outages have been trimmed.
+    A prediction is a linear trend times a weekday factor. Both are fitted to all dates before its
+    first one, after spikes and outages have been trimmed.
     """
     counts = daily_counts(collection)
     first_dates = F.create_map(
@@ -29,12 +27,14 @@ def forecast_daily_sessions(collection: DataFrame) -> Scored:
         F.lit("forecast"),
         F.date_add(F.max("summary_date"), 1),
     )
-    # Each role gets its own history (day < 0) and horizon, so no window exceeds 392 rows.
+    # Each role gets its own history (day < 0) and horizon. The calendar bounds their windows.
+    every_day = F.sequence(F.date_diff("earliest", "first_date"), F.lit(HOLDOUT_DAYS - 1))
+    earliest = F.least(F.min("summary_date"), first_dates["backtest"])
     days = (
-        counts.agg(first_dates.alias("roles"))
-        .select(F.explode("roles").alias("row_role", "first_date"))
+        counts.agg(first_dates.alias("roles"), earliest.alias("earliest"))
+        .select("earliest", F.explode("roles").alias("row_role", "first_date"))
         .where(F.isnotnull("first_date"))
-        .withColumn("day", F.explode(F.sequence(F.lit(-_HISTORY_DAYS), F.lit(HOLDOUT_DAYS - 1))))
+        .withColumn("day", F.explode(every_day))
         .withColumn("summary_date", F.date_add("first_date", "day"))
         .join(counts, "summary_date", "left")
         .withColumn("known", F.when(F.col("day") < 0, F.col("total_sessions")))
@@ -71,9 +71,10 @@ def _with_predictions(days: DataFrame) -> DataFrame:
     limited = F.greatest(F.least(known, (usual + 1) * _OUTLIER_FACTOR), usual / _OUTLIER_FACTOR - 1)
     factor = F.try_divide(F.avg("trimmed").over(weekday), F.avg("trimmed").over(role))
     level = F.try_divide("trimmed", "factor")
-    trend = F.regr_intercept(level, day).over(role) + F.regr_slope(level, day).over(role) * day
-    has_trend = F.count(level).over(role) >= _MIN_TREND_DAYS
-    expected = F.when(has_trend, trend).otherwise(F.avg(level).over(role)) * F.col("factor")
+    spread = F.regr_sxx(level, day).over(role) + _HALF_TREND_DAYS**3 / 12
+    slope = F.regr_sxy(level, day).over(role) / spread
+    trend = F.avg(level).over(role) + slope * (day - F.regr_avgx(level, day).over(role))
+    expected = trend * F.col("factor")
     return (
         days.withColumn("usual", F.median(known).over(weekday))
         .withColumn("trimmed", F.when(known.isNotNull(), limited))

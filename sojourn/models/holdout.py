@@ -1,14 +1,18 @@
 """The last four weeks of data, which models do not learn from and are scored on."""
 
+import json
 import logging
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sojourn.runtime import cached
+from sojourn.runtime import cached, shared_folder
+from sojourn.sources.files import Location
 
 log = logging.getLogger(__name__)
 
@@ -23,11 +27,27 @@ class Scored:
     scores: dict[str, float | None]
 
     def reported(self, model: str) -> DataFrame:
-        """Log the scores and return the predictions."""
+        """Log the scores, keep them for ``stored_scores``, and return the predictions."""
         log.info("%s: %s", model, self.scores)
+        now = datetime.now(timezone.utc).isoformat()
+        record = {"model": model, "scored_at": now, "scores": self.scores}
+        folder = _scores_folder(self.predictions.sparkSession)
+        (folder / f"{uuid.uuid4().hex}.json").publish_text(json.dumps(record, default=float))
         return self.predictions
 
 
+def _scores_folder(spark: SparkSession) -> Location:
+    folder = Location(spark, shared_folder(spark)) / "model_scores"
+    folder.make_folder()
+    return folder
+
+
+def stored_scores(spark: SparkSession) -> DataFrame:
+    """The scores of every reported run, from ``model_scores`` in the session's shared folder."""
+    schema = "model string, scored_at timestamp, scores map<string, double>"
+    return spark.read.json(_scores_folder(spark).path, schema, pathGlobFilter="*.json")
+
+
 @contextmanager
 def split_by_date(sessions: DataFrame) -> Iterator[DataFrame]:
     """Cache sessions for a block, with ``day`` counting from 0 on the holdout's first date."""

@@ -1,4 +1,4 @@
-"""The models, fitted to the tables of an extract folder. Each logs its scores."""
+"""The models, fitted to the tables of an extract folder. Each logs and stores its scores."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,10 +1,12 @@
 """Recommend unseen pages from what users with similar histories visited.
 
 Similar users are found by MinHash clustering, as in Das et al., "Google News Personalization"
-(2007). Its cost is linear in the history: neither users nor pages are compared in pairs.
+(2007), so neither users nor pages are compared in pairs. Each of a user's clusters votes for every
+page that its members visited. The best sums of votes are found exactly, but without listing all of
+them, by the threshold algorithm of Fagin et al., "Optimal Aggregation Algorithms for Middleware".
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.analytics.navigation import session_paths
@@ -12,12 +14,13 @@ from sojourn.models.holdout import Scored, in_holdout, split_by_date
 from sojourn.operators.joins import lookup
 from sojourn.operators.ordering import number_rows, top_per_group, with_sort_position
 from sojourn.operators.ranges import explode_range
-from sojourn.runtime import materialise, materialise_with_totals
+from sojourn.runtime import empty_frame, materialise, materialise_with_totals
 
 _CLUSTERINGS = 10
 
-# Each cluster votes for its favourite pages. All other pages stay eligible, by popularity.
-_VOTES_PER_CLUSTER = 20
+# Votes are read to this depth first, and then ever deeper for users whose list is not yet certain.
+_FIRST_DEPTH = 8
+_DEPTH_GROWTH = 4
 
 # Added to a cluster's size, so that very small clusters count for less.
 _SMOOTHING = 2
@@ -55,11 +58,10 @@ def recommend_pages(collection: DataFrame, limit: int = 5, navigation_pages: int
         checked(best(_popular_unseen(seen, limit), "page")), baseline_hits=hits
     )
     options = (
-        _votes(seen)
+        best_voted(seen, limit)
         .unionByName(popular.select("user_id", "page", F.lit(0).alias("score")))
         .groupBy("user_id", "page")
         .agg(F.sum("score").alias("score"))
-        .join(seen, ["user_id", "page"], "left_anti")
     )
     recommendations, scores = materialise_with_totals(
         checked(best(options, F.desc("score"), "page")).drop("page"), hits=hits
@@ -77,25 +79,58 @@ def _candidates(history: DataFrame, navigation_pages: int) -> DataFrame:
     return materialise(pages.where(F.col("page") > 0))
 
 
-def _votes(seen: DataFrame) -> DataFrame:
-    """``(user_id, page, score)``: the share of each of a user's clusters that visited the page.
+def cluster_votes(seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(user_id, cluster)`` memberships, and each cluster's ``(cluster, page, score)`` votes.
 
-    Shares are whole millionths, so that their sums do not depend on the order of adding.
+    A vote is the share of the cluster that visited the page. Shares are whole millionths, so that
+    their sums do not depend on the order of adding.
     """
     seen = seen.where(F.isnotnull("page"))
     hashes = (F.min(F.xxhash64("page", F.lit(seed))) for seed in range(_CLUSTERINGS))
-    members = seen.groupBy("user_id").agg(F.array(*hashes).alias("clusters"))
+    users = materialise(seen.groupBy("user_id").agg(F.array(*hashes).alias("clusters")))
     in_cluster = F.explode("clusters").alias("cluster")
-    visits = lookup(seen, members, "user_id").select(in_cluster, "page")
-    visitors = visits.groupBy("cluster", "page").count()
-    favourites = top_per_group(
-        visitors, ["cluster"], [F.desc("count"), "page"], _VOTES_PER_CLUSTER, "place"
-    )
-    # All members share the page that defines their cluster, so its count is the cluster's size.
-    size = F.max("count").over(Window.partitionBy("cluster"))
-    shares = favourites.withColumn("score", F.floor(F.col("count") * 10**6 / (size + _SMOOTHING)))
-    votes = lookup(members.select("user_id", in_cluster), shares, "cluster")
-    return votes.select("user_id", "page", "score")
+    members = users.select("user_id", in_cluster)
+    visits = lookup(seen, users, "user_id").select(in_cluster, "page")
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
+    share = F.ceil(F.col("count") * 10**6 / (F.col("size") + _SMOOTHING))
+    visitors = lookup(visits.groupBy("cluster", "page").count(), sizes, "cluster")
+    return members, visitors.select("cluster", "page", share.alias("score"))
+
+
+def best_voted(seen: DataFrame, limit: int) -> DataFrame:
+    """``(user_id, page, score)`` of each user's ``limit`` unseen pages with the most votes.
+
+    A page that none of the user's clusters has among its first votes can at most get the sum of
+    their next ones. Once the user's list beats that sum, it is final.
+    """
+    members, votes = cluster_votes(seen)
+    ordered = with_sort_position(votes, ["cluster", F.desc("score"), "page"], "position")
+    votes = materialise(number_rows(ordered, ["cluster"], "position", "place", ordered.count()))
+    final = empty_frame(seen.sparkSession, "user_id long, page long, score long")
+    depth = _FIRST_DEPTH
+    while True:
+        read = lookup(members, votes.where(F.col("place") <= depth + 1), "cluster")
+        unread = F.sum(F.when(F.col("place") > depth, F.col("score"))).alias("unread")
+        options = lookup(read.select("user_id", "page").distinct(), seen, seen.columns, "left_anti")
+        totals = (
+            lookup(lookup(options, members, "user_id"), votes, ["cluster", "page"])
+            .groupBy("user_id", "page")
+            .agg(F.sum("score").alias("score"))
+        )
+        best_first = [F.desc("score"), "page"]
+        lists = materialise(top_per_group(totals, ["user_id"], best_first, limit, "rank"))
+        uncertain, counted = materialise_with_totals(
+            read.groupBy("user_id")
+            .agg(unread)
+            .join(lists.where(F.col("rank") == limit), "user_id", "left")
+            .where(F.col("unread") >= F.zeroifnull("score"))
+            .select("user_id"),
+            users=F.count("*"),
+        )
+        final = final.unionByName(lists.drop("rank").join(uncertain, "user_id", "left_anti"))
+        if not counted["users"]:
+            return final
+        members, depth = members.join(uncertain, "user_id", "left_semi"), depth * _DEPTH_GROWTH
 
 
 def _popular_unseen(seen: DataFrame, limit: int) -> DataFrame:

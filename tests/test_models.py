@@ -1,8 +1,10 @@
 """Held-out accuracy on the sample, independence from the holdout, and odd or tiny inputs."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import combinations
 from statistics import mean, median
 
 import numpy as np
@@ -10,17 +12,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from sojourn.functions.times import add_minutes
+from sojourn.models import agent_families
 from sojourn.models.agent_families import discover_agent_families
 from sojourn.models.automation import detect_automated_users, human_daily_summary
 from sojourn.models.forecast import forecast_daily_sessions
+from sojourn.models.holdout import stored_scores
 from sojourn.models.next_page import predict_next_page
-from sojourn.models.recommendations import recommend_pages
+from sojourn.models.recommendations import best_voted, cluster_votes, recommend_pages
 from sojourn.models.returns import predict_user_return
 from sojourn.models.segments import segment_users
 from sojourn.models.session_length import estimate_durations
 from sojourn.sources.extracts import read_table
 from tests.odd_extract import odd_tables
-from tests.support import assert_same_rows, at, collection, replica, session, stored_row, tuples
+from tests.support import (
+    assert_same_rows,
+    at,
+    collection,
+    frame,
+    replica,
+    session,
+    stored_row,
+    tuples,
+)
 
 
 class Source:
@@ -118,6 +131,23 @@ def test_the_backtest_does_not_see_the_holdout(sample):
     assert_same_rows(*(tuples(rows, "summary_date", "predicted_sessions") for rows in backtests))
 
 
+def test_dates_of_more_than_a_year_ago_count_and_the_scores_are_stored(spark):
+    def two_years(early_count):
+        days = [day for day in range(730) for _ in range(early_count if day < 330 else 5)]
+        starts = (at("2023-01-01") + timedelta(days=day) for day in days)
+        rows = (session(n, f"s{n}", start) for n, start in enumerate(starts))
+        return forecast_daily_sessions(collection(spark, *rows))
+
+    flat, fallen = two_years(5), two_years(8)
+    totals = [
+        sum(row.predicted_sessions for row in model.reported(name).collect())
+        for name, model in (("flat", flat), ("fallen", fallen))
+    ]
+    assert totals[0] == pytest.approx(56 * 5) and totals[1] < 0.95 * totals[0]
+    assert fallen.scores["baseline_error"] == pytest.approx(mean([8] * 330 + [5] * 372) - 5)
+    assert stored_scores(spark).where("model = 'fallen'").first().scores == fallen.scores
+
+
 def test_segments_describe_every_user(source, sample):
     def measures(row):
         return [
@@ -213,6 +243,47 @@ def test_every_user_gets_a_full_list_of_unseen_pages(source, sample, navigation_
         assert model.scores["hits"] > 1.2 * baseline_hits
 
 
+def test_the_best_voted_pages_are_those_of_adding_up_every_vote(spark):
+    generator = random.Random(0)
+    history = {(user, int(generator.expovariate(1 / 30))) for user in range(80) for _ in range(12)}
+    seen = frame(spark, history, "user_id long, page long")
+    members, votes = cluster_votes(seen)
+    totals = defaultdict(Counter)
+    for user, page, score in tuples(members.join(votes, "cluster"), "user_id", "page", "score"):
+        if (user, page) not in history:
+            totals[user][page] += score
+    expected = [
+        (user, page, own[page])
+        for user, own in totals.items()
+        for page in sorted(sorted(own), key=own.get, reverse=True)[:5]
+    ]
+    assert_same_rows(tuples(best_voted(seen, 5)), expected)
+
+
+def test_planted_robots_are_told_from_planted_people(spark):
+    generator = random.Random(7)
+    # Per kind of made-up user: a session's hour of the day, seconds and pages.
+    people = [
+        lambda: (generator.gauss(14, 3), generator.lognormvariate(7, 1), generator.randint(1, 6)),
+        lambda: (generator.gauss(2, 2), generator.uniform(570, 630), 2),
+        lambda: (generator.uniform(0, 24), generator.lognormvariate(6, 1), generator.randint(1, 4)),
+    ]
+    robots = [
+        lambda: (generator.gauss(3, 1), generator.uniform(30, 400), generator.randint(40, 90)),
+        lambda: (generator.uniform(0, 24), generator.gauss(300, 10), 1),
+    ]
+    kinds, rows = (people + robots) * 8, []
+    for user, habit in enumerate(kinds):
+        for day in range(100):
+            hour, seconds, pages = habit()
+            start = at("2024-01-02") + timedelta(days=day, hours=hour)
+            row = session(len(rows), str(len(rows)), start, start + timedelta(seconds=seconds))
+            rows.append(row | {"user_id": user, "pages_visited": ["/"] * pages})
+    users = detect_automated_users(collection(spark, *rows))
+    flagged = dict(tuples(users, "user_id", "is_automated"))
+    assert flagged == {user: habit in robots for user, habit in enumerate(kinds)}
+
+
 def test_behaviour_alone_finds_the_users_whose_agents_admit_to_crawling(sample):
     users = detect_automated_users(sample.rows).where("total_sessions >= 5").collect()
     flagged = {row.user_id for row in users if row.is_automated}
@@ -262,6 +333,25 @@ def test_the_human_summary_leaves_out_exactly_the_flagged_users(source):
     assert_same_rows(tuples(human_daily_summary(source.rows)), expected)
 
 
+def test_families_are_the_components_of_all_similar_pairs(spark, monkeypatch):
+    monkeypatch.setattr(agent_families, "_BLOCK_SETS", 8)
+    generator = random.Random(0)
+    names = [first + second for first in "bcdfghklmn" for second in "aeiouy"]
+    # Made-up user agents that all share the same boilerplate.
+    sets = {frozenset(["compatible", *generator.sample(names, 3 + n % 3)]) for n in range(300)}
+    family = {words: {words} for words in sets}
+    for a, b in combinations(sets, 2):
+        if len(a & b) >= 0.5 * len(a | b):
+            family |= dict.fromkeys(family[a] | family[b], family[a] | family[b])
+    agent = {words: " ".join(sorted(words)) for words in sets}
+    stored = (stored_row(1, "k", "2024-01-01", device=device) for device in agent.values())
+
+    expected = [(agent[words], min(map(agent.get, family[words]))) for words in sets]
+    assert 100 < len({name for _, name in expected}) < 290
+    found = discover_agent_families(replica(spark, *stored))
+    assert_same_rows(tuples(found, "device", "family"), expected)
+
+
 def test_agents_of_one_client_form_one_family(spark):
     # These user agents are made up for the test.
     phones = ["Alder", "Birch", "Cedar", "Damson", "Elm", "Fir"]
