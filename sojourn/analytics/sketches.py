@@ -4,6 +4,8 @@ Users are counted with theta sketches. These are exact up to 16,384 users and ha
 error of 0.8% beyond. An estimate depends only on the set of users, not on order or repeats.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ _SKETCH_BITS = 14
 # Quantiles are off by at most one position in this many.
 _QUANTILE_ACCURACY = 2000
 
+# This bounds the candidates for heavy agents, which are broadcast.
+_MERGE_LANES = 256
+
 
 def user_sketch() -> Column:
     """A sketch of ``user_id``. Ids are hashed first, since a sketch would skip the empty text."""
@@ -105,15 +110,18 @@ def approx_duration_quantiles(collection: DataFrame) -> DataFrame:
 def heavy_user_agents(collection: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The user agents with at least ``min_share`` of all raw rows that have one, repeats included.
 
-    A first pass keeps ``2 / min_share`` counters, among which every such agent must be. A second
-    pass counts only those candidates, so the reported counts are in fact exact.
+    In a first pass every task keeps a fixed number of counters, which are merged in a fixed number
+    of lanes. An agent with that share of all rows has it in some lane too, and is among its
+    leaders. A second pass counts only those candidates, so the reported counts are in fact exact.
     """
     agents = collection.select("device").where(F.isnotnull("device"))
-    # One set of counters per core, and not per file, keeps their final merge small.
+    leaders = math.ceil(2 / min_share)
+    top = F.call_function("approx_top_k", F.col("device"), F.lit(leaders), F.lit(4 * leaders))
     candidates = (
-        agents.coalesce(collection.sparkSession.sparkContext.defaultParallelism)
-        .freqItems(["device"], min_share / 2)
-        .select(F.explode("device_freqItems").alias("candidate"))
+        agents.groupBy(F.spark_partition_id() % _MERGE_LANES)
+        .agg(top.alias("top"))
+        .select(F.explode("top.item").alias("candidate"))
+        .distinct()
     )
     counts, totals = materialise_with_totals(
         agents.join(F.broadcast(candidates), F.col("device") == F.col("candidate"), "left")

@@ -4,9 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from sojourn.functions.times import duration_seconds
 
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampNTZType, TimestampType)
+
 
 def keep_first(
     rows: DataFrame, keys: Sequence[str], order: Column | str = "seq", **aggregates: Column
@@ -16,10 +19,14 @@ def keep_first(
     Further ``aggregates`` over all the key's rows are added under their names. Each task reduces
     its own copies before the shuffle, so a key with very many copies costs no more than another.
     """
-    values = F.struct(*(name for name in rows.columns if name not in keys))
+    values = {field.name: field.dataType for field in rows.schema if field.name not in keys}
+    if isinstance(order, str) and all(isinstance(kind, _FIXED_WIDTH) for kind in values.values()):
+        # Spark can keep such values in a hash table, but would have to sort for a whole struct.
+        first = F.struct(*(F.min_by(name, order).alias(name) for name in values))
+    else:
+        first = F.min_by(F.struct(*values), order)
     firsts = rows.groupBy(*keys).agg(
-        F.min_by(values, order).alias("_first"),
-        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+        first.alias("_first"), *(aggregate.alias(name) for name, aggregate in aggregates.items())
     )
     return firsts.select(
         *(name if name in keys else F.col("_first")[name].alias(name) for name in rows.columns),
