@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sojourn import schemas
 from sojourn.errors import SojournError
 from sojourn.plans import build, changes, maintenance, marts, refresh, relational, replication
+from sojourn.plans.purge import purge_deleted_sessions
 from sojourn.quality.audit import audit_replica
 from sojourn.runtime import build_session
 from sojourn.sources import documents
@@ -62,6 +63,15 @@ def _source(spark: SparkSession, args: Namespace) -> DataFrame:
     return documents.in_insertion_order(rows) if args.order_by_id else documents.requiring_seq(rows)
 
 
+def _export(spark: SparkSession, args: Namespace) -> DataFrame:
+    read = documents.read_numbered_lines if args.numbered else documents.read_plain_lines
+    return read(spark, args.source)
+
+
+def _load_options(args: Namespace) -> dict[str, str | bool]:
+    return {"key": args.key_field, "date_field": args.date_field, "strict": args.strict}
+
+
 def seed(spark: SparkSession, args: Namespace) -> None:
     """Append made-up sessions to a collection."""
     rows = generate_sessions(spark, args.year, args.count, args.users, args.seed, args.first_seq)
@@ -71,7 +81,7 @@ def seed(spark: SparkSession, args: Namespace) -> None:
 def replicate(spark: SparkSession, args: Namespace) -> None:
     """Upsert a whole collection into the replica and audit it."""
     report = replication.replicate_collection(
-        _source(spark, args), _warehouse(spark, args), args.key_field, args.date_field, args.strict
+        _source(spark, args), _warehouse(spark, args), **_load_options(args)
     )
     print(report)
     report.audit.require_passed()
@@ -79,11 +89,8 @@ def replicate(spark: SparkSession, args: Namespace) -> None:
 
 def replicate_export(spark: SparkSession, args: Namespace) -> None:
     """Upsert a schemaless JSON-lines export into the replica and audit it."""
-    read = documents.read_numbered_lines if args.numbered else documents.read_plain_lines
-    lines, warehouse = read(spark, args.source), _warehouse(spark, args)
-    report = replication.replicate_export(
-        lines, warehouse, args.key_field, args.date_field, args.strict
-    )
+    options = {**_load_options(args), "native_dates": args.native_dates}
+    report = replication.replicate_export(_export(spark, args), _warehouse(spark, args), **options)
     print(report)
     report.audit.require_passed()
 
@@ -132,7 +139,18 @@ def refresh_marts(spark: SparkSession, args: Namespace) -> None:
 def db_replicate(spark: SparkSession, args: Namespace) -> None:
     """Upsert a whole collection into a database's monthly tables and audit them."""
     database = Database.from_environment(spark)
-    report = relational.replicate_collection(_source(spark, args), database, args.collection)
+    report = relational.replicate_collection(
+        _source(spark, args), database, args.collection, **_load_options(args)
+    )
+    print(report)
+    report.audit.require_passed()
+
+
+def db_replicate_export(spark: SparkSession, args: Namespace) -> None:
+    """Upsert a schemaless JSON-lines export into a database's monthly tables and audit them."""
+    database = Database.from_environment(spark)
+    options = {**_load_options(args), "native_dates": args.native_dates}
+    report = relational.replicate_export(_export(spark, args), database, args.collection, **options)
     print(report)
     report.audit.require_passed()
 
@@ -145,6 +163,13 @@ def db_apply_changes(spark: SparkSession, args: Namespace) -> None:
     report.audit.require_passed()
 
 
+def db_audit(spark: SparkSession, args: Namespace) -> None:
+    """Audit a database's monthly tables, and record the findings beside them."""
+    result = relational.audit_database(Database.from_environment(spark), args.collection)
+    print(result, f"findings are in {relational.findings_table_name(args.collection)}", sep="\n")
+    result.require_passed()
+
+
 def db_marts(spark: SparkSession, args: Namespace) -> None:
     """Recompute both marts inside a database."""
     relational.update_marts(Database.from_environment(spark), args.collection)
@@ -174,21 +199,28 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     print(maintenance.repair_replica(_warehouse(spark, args)))
 
 
+def purge(spark: SparkSession, args: Namespace) -> None:
+    """Remove the sessions that have left the source from the replica and both marts."""
+    if left_over := purge_deleted_sessions(_source(spark, args), _warehouse(spark, args)):
+        log.warning("the erasure is complete once the superseded files below are removed")
+        print(*left_over, sep="\n")
+
+
 def migrate(spark: SparkSession, args: Namespace) -> None:
     """Copy a folder of monthly Parquet tables into the replica."""
     maintenance.migrate_monthly_tables(args.source, _warehouse(spark, args))
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files of a stored table."""
+    """Merge the small files of a stored table, and fold its corrections in."""
     table = StoredTable.open(spark, args.table)
     print(*maintenance.compact(table, args.file_megabytes * 2**20), sep="\n")
 
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that a stored table no longer uses."""
-    for folder in StoredTable.open(spark, args.table).superseded_folders():
-        print(folder)
+    """List the files that a stored table no longer uses."""
+    for file in StoredTable.open(spark, args.table).superseded_files():
+        print(file)
 
 
 def show(spark: SparkSession, args: Namespace) -> None:
@@ -226,6 +258,11 @@ def _commands() -> dict[Callable, list[argparse.ArgumentParser]]:
         _argument("--key-field", default=schemas.KEY_FIELD),
         _argument("--date-field", default=schemas.DATE_FIELD),
     ]
+    export = [
+        source,
+        _argument("--numbered", action="store_true", help="lines hold seq and doc"),
+        _argument("--native-dates", action="store_true", help="read $date objects as times"),
+    ]
     storage = [
         _argument("--format", default="json", help="json, parquet, or a connector such as mongodb"),
         _argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")),
@@ -250,21 +287,17 @@ def _commands() -> dict[Callable, list[argparse.ArgumentParser]]:
             *storage,
         ],
         replicate: [*typed(schemas.SESSIONS), *warehouse, *fields, strict],
-        replicate_export: [
-            source,
-            _argument("--numbered", action="store_true", help="lines hold seq and doc"),
-            *warehouse,
-            *fields,
-            strict,
-        ],
+        replicate_export: [*export, *warehouse, *fields, strict],
         apply_changes: [*typed(schemas.CHANGES), *warehouse, strict],
         build_all: [*typed(schemas.SESSIONS), *warehouse, strict],
         audit: warehouse,
         daily_mart: [*warehouse, strict],
         device_mart: warehouse,
         refresh_marts: warehouse,
-        db_replicate: [*typed(schemas.SESSIONS), collection],
+        db_replicate: [*typed(schemas.SESSIONS), collection, *fields, strict],
+        db_replicate_export: [*export, collection, *fields, strict],
         db_apply_changes: [*typed(schemas.CHANGES), collection],
+        db_audit: [collection],
         db_marts: [collection],
         stream: [
             _argument("job", choices=_STREAMS),
@@ -277,6 +310,7 @@ def _commands() -> dict[Callable, list[argparse.ArgumentParser]]:
         history: [*typed(schemas.CHANGES), *warehouse],
         unpack: warehouse,
         repair: warehouse,
+        purge: [*typed(schemas.SESSIONS), *warehouse],
         migrate: [source, *warehouse],
         compact: [
             table,

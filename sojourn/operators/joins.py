@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A routine batch is tiny beside the table that it meets. Up to this many of its keys are broadcast,
+# so that the table is only scanned; beyond that, both sides are shuffled.
+_MAX_BROADCAST_KEYS = 2_000_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "inner"
@@ -19,3 +23,16 @@ def lookup(
     keys = [key] if isinstance(key, str) else key
     left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, table))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def broadcast_keys(keys: DataFrame, count: int) -> DataFrame:
+    """Mark a table of ``count`` keys, with little else, for broadcast if they are few enough."""
+    return F.broadcast(keys) if count <= _MAX_BROADCAST_KEYS else keys
+
+
+def narrowed_to(table: DataFrame, batch: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """Drop, without a shuffle, most rows that match none of a small batch of ``count`` rows."""
+    if count > _MAX_BROADCAST_KEYS:
+        return table
+    wanted = F.broadcast(batch.select(F.xxhash64(*key).alias("_wanted")))
+    return table.join(wanted, F.xxhash64(*key) == F.col("_wanted"), "left_semi")

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sojourn.functions.fingerprints import fingerprint
 from sojourn.functions.json_values import field_text, text_array, with_fields
 from sojourn.functions.times import duration_seconds, parse_timestamp, strict_timestamp
 from sojourn.schemas import LIST_FIELDS, PARSED_FIELDS, TIME_FIELDS
@@ -38,12 +39,20 @@ def unpack(replica: DataFrame, *names: str, strict: bool = False) -> DataFrame:
     return rows.drop("data", "parsed")
 
 
-def with_parsed(rows: DataFrame) -> DataFrame:
-    """Add ``parsed`` from the payload, unless the rows have it."""
-    if "parsed" in rows.columns:
-        return rows
-    fields = _parse(rows, PARSED_FIELDS, strict=False)
-    return fields.select(*rows.columns, F.struct(*PARSED_FIELDS).alias("parsed"))
+def content_fingerprint() -> Column:
+    return fingerprint("partition_date", "data")
+
+
+def with_stored_columns(rows: DataFrame) -> DataFrame:
+    """Add ``parsed``, ``fingerprint`` and a null ``batch_no``, unless the rows have them."""
+    if "parsed" not in rows.columns:
+        fields = _parse(rows, PARSED_FIELDS, strict=False)
+        rows = fields.select(*rows.columns, F.struct(*PARSED_FIELDS).alias("parsed"))
+    if "fingerprint" not in rows.columns:
+        rows = rows.withColumn("fingerprint", content_fingerprint())
+    if "batch_no" not in rows.columns:
+        rows = rows.withColumn("batch_no", F.lit(None).cast("int"))
+    return rows
 
 
 def parsed_from_source(documents: DataFrame) -> list[Column]:

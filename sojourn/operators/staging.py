@@ -28,13 +28,16 @@ from sojourn.functions.json_values import (
 )
 from sojourn.functions.measures import sum_where
 from sojourn.functions.months import month_label
-from sojourn.functions.times import parse_timestamp
+from sojourn.functions.times import from_micros, parse_timestamp
 from sojourn.operators.dedup import keep_first
 from sojourn.operators.payloads import parsed_from_source
 from sojourn.schemas import DATE_FIELD, KEY_FIELD, REPLICA_KEY
 
 BROKEN, KEYLESS, UNDATED = "broken", "keyless", "undated"
 
+# The kinds of source. Each numbers its rows in its own way, so their rejects are kept apart.
+WHOLE_COLLECTION, EXPORT, CHANGE_FEED = "collection", "export", "changes"
+
 # Columns that say how a row was delivered. They are no part of its document.
 _DELIVERY_COLUMNS = ("seq", "batch_no", "copies")
 
@@ -42,6 +45,10 @@ _DELIVERY_COLUMNS = ("seq", "batch_no", "copies")
 _EXPORTED_ID = rf'\{{\s*"\$oid"\s*:\s*({JSON_STRING})\s*\}}'
 _LEADING_EXPORTED_ID = rf'^(\s*\{{\s*"_id"\s*:\s*){_EXPORTED_ID}'
 
+# How it writes a time: {"$date": "<ISO text>"}, or {"$date": {"$numberLong": "<milliseconds>"}}.
+_MILLISECONDS = r'\{\s*"\$numberLong"\s*:\s*"(-?\d{1,15})"\s*\}'
+_EXPORTED_TIME = rf'\{{\s*"\$date"\s*:\s*(?:({JSON_STRING})|{_MILLISECONDS})\s*\}}'
+
 
 def with_partition_date(documents: DataFrame, date_field: str = DATE_FIELD) -> DataFrame:
     """Set ``partition_date`` to the date of ``date_field``; null unless that holds a time."""
@@ -138,13 +145,32 @@ def triage_lines(inspected: DataFrame) -> DataFrame:
     return _with_month_and_reason(_first_or_keyless(inspected, "session_id"), F.col("is_broken"))
 
 
-def stage_lines(lines: DataFrame, key: str = KEY_FIELD, date_field: str = DATE_FIELD) -> DataFrame:
+def _with_plain_times(line: Column) -> Column:
+    """Write each date object of a JSON line as a string. Milliseconds since 1970 count as UTC."""
+
+    def as_string(found: Column) -> Column:
+        text, milliseconds = (F.regexp_extract(found, _EXPORTED_TIME, group) for group in (1, 2))
+        time = from_micros(milliseconds.try_cast("bigint") * 1000).cast("string")
+        return F.coalesce(F.concat(F.lit('"'), F.translate(time, " ", "T"), F.lit('Z"')), text)
+
+    times = F.transform(F.regexp_extract_all(line, F.lit(_EXPORTED_TIME), 0), as_string)
+    pieces = F.zip_with(F.split(line, _EXPORTED_TIME), times, lambda a, b: F.concat_ws("", a, b))
+    return F.array_join(pieces, "")
+
+
+def stage_lines(
+    lines: DataFrame, key: str = KEY_FIELD, date_field: str = DATE_FIELD, native_dates: bool = False
+) -> DataFrame:
     """Stage schemaless JSON lines. Rejected lines stay as they were read.
 
     A payload is the whole document, unknown fields included, with an exported ``_id`` unwrapped
     and ``partition_date`` set. For most lines that is an edit at both ends of the text. Only a
     line that may hold either name elsewhere is taken apart and written anew.
+
+    With ``native_dates``, date objects at any depth are read as the text of their times.
     """
+    if native_dates:
+        lines = lines.withColumn("doc", _with_plain_times(F.col("doc")))
     triaged = triage_lines(inspect_lines(lines, key, date_field).drop("raw_date"))
     edited = triaged.withColumn("_edited", F.regexp_replace("doc", _LEADING_EXPORTED_ID, "$1$2"))
     text = F.col("_edited")
@@ -180,8 +206,14 @@ def loadable(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("reason").isNull())
 
 
-def rejected(staged: DataFrame) -> DataFrame:
-    return staged.where(F.col("reason").isNotNull())
+def rejected(staged: DataFrame, source: str) -> DataFrame:
+    return staged.where(F.col("reason").isNotNull()).withColumn("source", F.lit(source))
+
+
+def with_one_keyless(staged: DataFrame) -> DataFrame:
+    """Keep only the first document without a key, as if null were a key like any other."""
+    is_keyless = F.col("reason").eqNullSafe(KEYLESS)
+    return staged.where(~is_keyless).union(keep_first(staged.where(is_keyless), ["reason"]))
 
 
 def stage_counters() -> list[Column]:

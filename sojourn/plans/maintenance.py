@@ -1,7 +1,6 @@
 """Upkeep of the replica: repair, compaction, migration, and a typed copy for analysts."""
 
 import math
-from collections.abc import Iterable
 from dataclasses import astuple, dataclass
 from functools import reduce
 
@@ -13,7 +12,7 @@ from sojourn.functions.months import month_label
 from sojourn.operators.dedup import keep_first
 from sojourn.operators.ordering import with_sort_position
 from sojourn.operators.payloads import unpack
-from sojourn.operators.upsert import assign_ids
+from sojourn.operators.upsert import assign_ids, highest_ids
 from sojourn.quality.audit import AuditResult, audit_replica
 from sojourn.runtime import cached
 from sojourn.sources.monthly import read_monthly_folders, union_months
@@ -73,9 +72,9 @@ def repair_replica(warehouse: Warehouse) -> AuditResult:
 
             strays = rows.where(kept & ~at_home).withColumn("partition_month", F.col("right_month"))
             strays = with_sort_position(strays, ["session_id"], "position")
-            moved = assign_ids(strays, stored, "position", row_count=moving)
+            moved = assign_ids(strays, highest_ids(replica, replica.labels()), "position", moving)
             staying = rows.where(kept & at_home & F.col("partition_month").isin(damaged))
-            repaired = staying.select(*stored.columns).unionByName(moved)
+            repaired = staying.select(*stored.columns).union(moved.select(*stored.columns))
             replica.replace(damaged, replica.balanced(repaired))
     result = audit_replica(warehouse)
     result.require_passed()
@@ -89,31 +88,24 @@ class Compaction:
     files_after: int
 
 
-def _usage(table: StoredTable, labels: Iterable[str]) -> dict[str, tuple[int, int]]:
-    """The number of files and their total bytes, per partition."""
-    usage = {}
-    for label in labels:
-        files, sizes = zip(*(folder.usage() for folder in table.folders(label)))
-        usage[label] = sum(files), sum(sizes)
-    return usage
-
-
 def compact(table: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> list[Compaction]:
-    """Merge the files of each partition whose files average less than half of ``target_bytes``.
+    """Merge each partition's small files into ones of about ``target_bytes``, and fold corrections.
 
-    Rows are not shuffled: each task reads several small files and writes one. Audits and marts
-    do not see a compaction as a change.
+    A file of at least half the target stays as it is, unless it holds a corrected key. Audits and
+    marts do not see a compaction as a change.
     """
-    before = _usage(table, table.labels())
-    merged = {
-        label: table.read([label]).coalesce(math.ceil(size / target_bytes))
-        for label, (files, size) in before.items()
-        if files > 1 and size / files < target_bytes / 2
-    }
+    before = {label: table.files(label) for label in table.labels()}
+    dropped, merged = {}, []
+    for label, sizes in before.items():
+        corrected = table.files_to_fold(label)
+        chosen = corrected | {file for file, size in sizes.items() if size < target_bytes / 2}
+        count = math.ceil(sum(sizes[file] for file in chosen) / target_bytes)
+        if corrected or count < len(chosen):
+            dropped[label] = chosen
+            merged.append(table.read_files(label, sorted(chosen)).repartition(count))
     if merged:
-        table.rearrange(merged, reduce(DataFrame.union, merged.values()))
-    after = before | _usage(table, merged)
-    return [Compaction(label, before[label][0], after[label][0]) for label in before]
+        table.rearrange(dropped, reduce(DataFrame.union, merged))
+    return [Compaction(label, len(before[label]), len(table.files(label))) for label in before]
 
 
 def compact_and_measure(replica: StoredTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

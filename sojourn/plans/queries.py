@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sojourn import schemas
-from sojourn.functions.months import table_prefix
 from sojourn.operators import staging
 from sojourn.plans import (
     build,
     changes,
     maintenance,
     marts,
+    purge,
     refresh,
     relational,
     replication,
@@ -42,7 +42,7 @@ def replicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents.write_numbered_lines(read_table(spark, folder, "session_docs"), export)
     report = replication.replicate_export(documents.read_numbered_lines(spark, export), warehouse)
     report.audit.require_passed()
-    return views.document_overview(warehouse.replica.read())
+    return views.document_overview(warehouse.replica.read()).drop("field_names", "data")
 
 
 def replicate_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,16 +68,20 @@ def replicate_to_database(spark: SparkSession, folder: str) -> DataFrame:
     report = relational.replicate_batches(read_table(spark, folder, "session_changes"), database)
     report.audit.require_passed()
     return views.source_values(relational.read_replica(database)).select(
-        F.concat(F.lit(table_prefix()), "partition_month").alias("table_name"),
-        "session_id",
-        "id",
-        "partition_date",
-        "user_id",
-        "end_time",
-        "device",
+        views.table_name(), "session_id", "id", "partition_date", "user_id", "end_time", "device"
     )
 
 
+def replicate_documents_to_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Replicate the schemaless export, documents whole, into one relational table per month."""
+    database = Database.for_trial(spark)
+    report = relational.replicate_export(read_table(spark, folder, "session_docs"), database)
+    report.audit.require_passed()
+    stored = views.document_overview(relational.read_replica(database))
+    fields = ("object_id", "user_id", "field_names")
+    return stored.select(views.table_name(), "session_id", "id", "partition_date", "data", *fields)
+
+
 def daily_session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert sessions, distinct users and mean duration per day into the daily mart."""
     mart = Warehouse.scratch(spark).daily_mart
@@ -110,6 +114,17 @@ def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.daily_mart.read().where(F.col("total_sessions") > 0)
 
 
+def purge_deleted_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove the sessions that have left the source, and show what that does to each day."""
+    warehouse = copy_of_replica(spark, folder)
+    refresh.refresh_marts(warehouse)
+    purge.purge_deleted_sessions(read_table(spark, folder, "user_sessions"), warehouse)
+    log = purge.purge_log(warehouse).read().withColumnRenamed("partition_date", "summary_date")
+    removed = log.groupBy("summary_date").agg(F.sum("removed_rows").alias("removed_rows"))
+    days = removed.join(warehouse.daily_mart.read(), "summary_date", "right")
+    return days.fillna(0, ["removed_rows"])
+
+
 def merge_daily_partials(spark: SparkSession, folder: str) -> DataFrame:
     """Add up per-month daily figures, and show how far that overcounts users."""
     return marts.merge_daily_partials(read_table(spark, folder, "session_replica"))

@@ -26,14 +26,16 @@ LINES = "seq bigint, doc string"
 REPLICA = "id bigint, session_id string, partition_date date, data string, partition_month string"
 REPLICA_KEY = ["partition_month", "session_id"]
 
-# A warehouse's replica also holds, already parsed, the payload fields that the marts need.
+# A warehouse's replica also holds, already parsed, the payload fields that the marts need; a
+# fingerprint of date and payload; and the last batch of a change feed that wrote the row.
 PARSED_FIELDS = ("user_id", "device", "start_time", "end_time")
 STORED_REPLICA = (
     f"{REPLICA}, parsed "
-    "struct<user_id string, device string, start_time timestamp_ntz, end_time timestamp_ntz>"
+    "struct<user_id string, device string, start_time timestamp_ntz, end_time timestamp_ntz>, "
+    "fingerprint bigint, batch_no int"
 )
 
-REJECTS = "seq bigint, session_id string, reason string, data string"
+REJECTS = "seq bigint, session_id string, reason string, data string, source string"
 
 DAILY_MART_NAME = "dm_daily_session_summary"
 DAILY_MART = (

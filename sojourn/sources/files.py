@@ -46,10 +46,13 @@ class Location:
         matches = self._system.globStatus((self / pattern)._path)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def usage(self) -> tuple[int, int]:
-        """The number of files below this folder and their total bytes."""
-        summary = self._system.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each entry of this folder, or of this one file, by name."""
+        entries = self._system.listStatus(self._path)
+        return {entry.getPath().getName(): entry.getLen() for entry in entries}
+
+    def remove_file(self) -> None:
+        self._system.delete(self._path, False)
 
     def read_text(self) -> str:
         return self.read_bytes().decode()

@@ -3,16 +3,20 @@
 Overwriting Parquet in place deletes the old files before the new ones are safe. Here every write
 goes to a new folder, and one small commit file then names the folders that make up the table::
 
-    table/write=<id>/partition_month=2024_01/*.parquet
+    table/_data/write=v0000000007-<id>/partition_month=2024_01/*.parquet
     table/_commits/0000000007.json
 
-Readers see a write completely or not at all. Nothing is ever deleted, so a DataFrame stays valid
-while the table moves on; ``superseded_folders`` lists what a retention job may remove.
+Readers see a write completely or not at all, and a DataFrame stays valid while the table moves on.
+Spark ignores folders that begin with an underscore, so a plain Parquet read of the table fails
+instead of returning superseded rows.
+
+In a table with a key, a write can be a *correction*: it hides the earlier rows of its keys, whose
+files stay as they are until the table is compacted.
 """
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
@@ -21,32 +25,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sojourn.errors import ConcurrentWriteError, ConfigurationError
-from sojourn.runtime import empty_frame
+from sojourn.operators.joins import broadcast_keys, lookup
+from sojourn.runtime import empty_frame, side_by_side
 from sojourn.sources.files import Location
 
 _COMMITS = "_commits"
 _EMPTY_LABEL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# The writes that this process has made. It removes no files but theirs.
+_OWN_WRITES: set[str] = set()
+
 
 def unescape_label(escaped: str) -> str:
     """Undo the escaping that Spark applies to a value to make it part of a folder's name."""
     return "" if escaped == _EMPTY_LABEL_FOLDER else unquote(escaped)
 
 
+def _writes_after(version: int) -> str:
+    """How the names of writes begin in the next version. Names sort by version."""
+    return f"v{version + 1:010d}"
+
+
 @dataclass(frozen=True)
 class Commit:
     """One version of a table. A table without partitions has the single label ``""``.
 
-    ``changed_in`` records the version in which each label last changed, also if it was dropped.
+    ``folders`` lists each label's folders, or single files where the rest of a folder is dropped.
+    ``corrections`` says which of them hold corrections, and of how many keys at most.
+    ``changed_in`` records the version in which each label's rows last changed, and ``rewritten_in``
+    that in which it last lost files. ``highest_ids`` has each label's highest id, where known.
     ``progress`` says how far the table's source has been processed: a micro-batch number or the
     version of another table. Saving it with the data is what makes a retry harmless.
     """
 
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
+    corrections: dict[str, int] = field(default_factory=dict)
     changed_in: dict[str, int] = field(default_factory=dict)
+    rewritten_in: dict[str, int] = field(default_factory=dict)
+    highest_ids: dict[str, int] = field(default_factory=dict)
     progress: int | None = None
-    layout: dict[str, str | None] = field(default_factory=dict)
+    layout: dict = field(default_factory=dict)
 
     @classmethod
     def latest(cls, table: Location) -> "Commit":
@@ -57,7 +76,8 @@ class Commit:
 class StoredTable:
     """A table as of the moment it was opened, plus the writes made through this object.
 
-    It allows one writer at a time; a writer that was overtaken fails instead of losing rows.
+    It allows one writer at a time; a writer that was overtaken fails instead of losing rows. A
+    ``key`` includes the partition column.
     """
 
     def __init__(
@@ -67,13 +87,16 @@ class StoredTable:
         schema: str | StructType,
         partition_by: str | None = None,
         sort_by: str | None = None,
+        key: Sequence[str] = (),
     ):
         self.spark = spark
         self.location = Location(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
         self.sort_by = sort_by
+        self.key = list(key)
         self.commit = Commit.latest(self.location)
+        self._data = self.location / "_data"
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "StoredTable":
@@ -94,6 +117,15 @@ class StoredTable:
         changes = self.commit.changed_in.items()
         return sorted(label for label, changed in changes if changed > (version or 0))
 
+    def extended_since(self, version: int | None) -> list[str]:
+        """The changed partitions that had files in ``version``, and still have all of them."""
+        return [
+            label
+            for label in self.changed_since(version)
+            if self.commit.rewritten_in.get(label, 0) <= (version or 0)
+            and self._split(version or 0, [label])[0]
+        ]
+
     def has_applied(self, progress: int) -> bool:
         """Whether the last write already covered ``progress``, as it does for a retried step."""
         if self.commit.progress is not None and progress < self.commit.progress:
@@ -103,19 +135,43 @@ class StoredTable:
         return progress == self.commit.progress
 
     def folders(self, label: str) -> list[Location]:
-        return [self.location / name for name in self.commit.folders.get(label, [])]
+        return [self._data / name for name in self._names([label])]
+
+    def files(self, label: str) -> dict[str, int]:
+        """The sizes of a partition's files, by their names within the table."""
+        return {file: size for name in self._names([label]) for file, size in self._files(name)}
 
     def read(self, labels: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. A missing table has no rows."""
-        labels = self.labels() if labels is None else sorted(set(labels))
-        paths = [folder.path for label in labels for folder in self.folders(label)]
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.location.path)
-        rows = reader.parquet(*paths).select(*self.schema.names)
-        if self.partition_by:
-            rows = rows.withColumn(self.partition_by, F.coalesce(self.partition_by, F.lit("")))
-        return rows
+        return self._current_rows(self._names(self.labels() if labels is None else labels))
+
+    def read_files(self, label: str, files: Sequence[str]) -> DataFrame:
+        """The rows in some of a partition's files that no correction hides."""
+        return self._current_rows(self._names([label]), only=files)
+
+    def changes_since(self, version: int, labels: Sequence[str]) -> DataFrame:
+        """For the keys written to some partitions of ``extended_since``, their rows then and now.
+
+        ``sign`` is -1 for a row as of ``version`` and 1 for a current one.
+        """
+        earlier, later = self._split(version, labels)
+        keys = self._scan(later).select(*self.key)
+        keys = broadcast_keys(keys, keys.count())
+        then, now = (
+            self._current_rows(names).withColumn("sign", F.lit(sign))
+            for names, sign in ((earlier, -1), (earlier + later, 1))
+        )
+        return then.union(now).join(keys, self.key, "left_semi")
+
+    def files_to_fold(self, label: str) -> set[str]:
+        """The files of a partition that hold corrections, or rows that these hide."""
+        names = self._names([label])
+        if self.commit.corrections.keys().isdisjoint(names):
+            return set()
+        corrected = self._scan(names).join(self._latest_corrections(names), self.key, "left_semi")
+        found = {tuple(row) for row in corrected.select("write", "_file").distinct().collect()}
+        parts = {file: file.removeprefix("write=").split("/") for file in self.files(label)}
+        return {file for file, (write, *_, name) in parts.items() if (write, name) in found}
 
     def balanced(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that they give evenly sized files, however uneven the partitions are.
@@ -125,65 +181,151 @@ class StoredTable:
         columns = [self.partition_by] if self.partition_by else []
         return self._conform(rows).hint("rebalance", *columns)
 
-    def append(self, rows: DataFrame, progress: int | None = None) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        progress: int | None = None,
+        highest_ids: Mapping[str, int] | None = None,
+    ) -> None:
         """Add rows. With ``progress``, repeating the last append does nothing."""
         if progress is None or not self.has_applied(progress):
-            self.replace([], rows, progress)
+            self._publish([self._write(rows)], progress=progress, highest_ids=highest_ids)
+
+    def correct(
+        self,
+        rows: DataFrame,
+        key_counts: Mapping[str, int],
+        added: DataFrame | None = None,
+        progress: int | None = None,
+        highest_ids: Mapping[str, int] | None = None,
+    ) -> None:
+        """Let ``rows`` replace all rows of their keys, and append ``added``, in one step.
+
+        ``key_counts`` bounds the number of those keys in each partition.
+        """
+        parts = [rows] if added is None else [rows, added]
+        written = side_by_side(self.spark, *(lambda part=part: self._write(part) for part in parts))
+        corrections = {name: key_counts[label] for label, name in written[0].items()}
+        self._publish(written, corrections=corrections, progress=progress, highest_ids=highest_ids)
 
     def overwrite(self, rows: DataFrame, progress: int | None = None) -> None:
         self.replace(self.labels(), rows, progress)
 
     def replace(self, labels: Iterable[str], rows: DataFrame, progress: int | None = None) -> None:
         """Drop the given partitions and add ``rows``, of any partition, in one step."""
-        written = self._write(rows)
-        dropped = self.commit.folders.keys() & set(labels)
-        self._publish(dropped, written, changed=dropped | written.keys(), progress=progress)
+        emptied = {label: [] for label in labels if label in self.commit.folders}
+        self._publish([self._write(rows)], emptied, progress=progress)
+
+    def rearrange(self, files: Mapping[str, set[str]], rows: DataFrame) -> None:
+        """Store the rows of some files, given by partition, anew. That counts as no change."""
+        kept = {label: [] for label in files}
+        for label, dropped in files.items():
+            for name in self._names([label]):
+                own = {file for file, _ in self._files(name)}
+                kept[label] += [name] if own.isdisjoint(dropped) else sorted(own - dropped)
+        self._publish([self._write(rows)], kept, same_rows=True)
+
+    def superseded_files(self) -> list[str]:
+        """The data files that this version does not use, including those of a write under way."""
+        return [(self._data / file).path for file in self._superseded()]
+
+    def discard_own_superseded(self) -> None:
+        """Remove the superseded files that this process wrote. Earlier DataFrames may then fail."""
+        for file in self._superseded():
+            if file.partition("/")[0] in _OWN_WRITES:
+                (self._data / file).remove_file()
+
+    def _superseded(self) -> list[str]:
+        in_use = set(self._names(self.labels()))
+        found = {name for write in self._data.names() for name in self._folders_of(write).values()}
+        return sorted({file for name in found - in_use for file, _ in self._files(name)} - in_use)
+
+    def _names(self, labels: Iterable[str]) -> list[str]:
+        folders = self.commit.folders
+        return [name for label in sorted(set(labels)) for name in folders.get(label, [])]
+
+    def _split(self, version: int, labels: Iterable[str]) -> tuple[list[str], list[str]]:
+        """The names that were written up to ``version``, and those written after it."""
+        names, bound = self._names(labels), f"write={_writes_after(version)}"
+        return [name for name in names if name < bound], [name for name in names if name >= bound]
+
+    def _files(self, name: str) -> list[tuple[str, int]]:
+        folder = name.rpartition("/")[0] if "=" not in name.rpartition("/")[2] else name
+        sizes = (self._data / name).file_sizes().items()
+        return [(f"{folder}/{file}", size) for file, size in sizes if file.endswith(".parquet")]
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        """All rows under ``names``, hidden ones too, each with its ``write`` and ``_file``."""
+        reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
+        rows = reader.parquet(*((self._data / name).path for name in names))
+        rows = rows.withColumn("_file", F.col("_metadata.file_name"))
+        if self.partition_by:
+            rows = rows.withColumn(self.partition_by, F.coalesce(self.partition_by, F.lit("")))
+        return rows
 
-    def rearrange(self, labels: Iterable[str], rows: DataFrame) -> None:
-        """Store the same rows of some partitions in other files, which counts as no change."""
-        self._publish(set(labels), self._write(rows), changed=set(), progress=None)
+    def _latest_corrections(self, names: Sequence[str]) -> DataFrame:
+        counts = {name: count for name, count in self.commit.corrections.items() if name in names}
+        latest = self._scan(list(counts)).groupBy(*self.key).agg(F.max("write").alias("_latest"))
+        return broadcast_keys(latest, sum(counts.values()))
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that this version does not use, including those of a write under way."""
-        in_use = {name for names in self.commit.folders.values() for name in names}
-        writes = [name for name in self.location.names() if name.startswith("write=")]
-        found = [name for write in writes for name in self._folders_of(write).values()]
-        return [(self.location / name).path for name in found if name not in in_use]
+    def _current_rows(self, names: Sequence[str], only: Sequence[str] | None = None) -> DataFrame:
+        if not names:
+            return empty_frame(self.spark, self.schema)
+        rows = self._scan(only or names)
+        if not self.commit.corrections.keys().isdisjoint(names):
+            rows = lookup(rows, self._latest_corrections(names), self.key, "left")
+            rows = rows.where(F.isnull("_latest") | (F.col("write") >= F.col("_latest")))
+        return rows.select(*self.schema.names)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        write = f"write=w{uuid.uuid4().hex}"
+        write = f"write={_writes_after(self.commit.version)}-{uuid.uuid4().hex}"
         order = [column for column in (self.partition_by, self.sort_by) if column]
         rows = self._conform(rows)
         ordered = rows.sortWithinPartitions(*order) if order else rows
-        ordered.write.parquet((self.location / write).path, partitionBy=self.partition_by)
+        ordered.write.parquet((self._data / write).path, partitionBy=self.partition_by)
+        _OWN_WRITES.add(write)
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> dict[str, str]:
         if not self.partition_by:
             return {"": write}
-        names = (name for name in (self.location / write).names() if "=" in name)
+        names = (name for name in (self._data / write).names() if "=" in name)
         return {unescape_label(name.partition("=")[2]): f"{write}/{name}" for name in names}
 
     def _publish(
-        self, dropped: set[str], written: dict[str, str], changed: set[str], progress: int | None
+        self,
+        written: Sequence[Mapping[str, str]],
+        reduced_to: Mapping[str, list[str]] | None = None,
+        corrections: Mapping[str, int] | None = None,
+        progress: int | None = None,
+        highest_ids: Mapping[str, int] | None = None,
+        same_rows: bool = False,
     ) -> None:
-        before = self.commit
-        folders = {label: names for label, names in before.folders.items() if label not in dropped}
-        for label, name in written.items():
+        """Commit the ``written`` folders, after cutting some partitions down to ``reduced_to``."""
+        before, version, reduced_to = self.commit, self.commit.version + 1, reduced_to or {}
+        folders = {**before.folders, **reduced_to}
+        for label, name in (entry for write in written for entry in write.items()):
             folders[label] = [*folders.get(label, []), name]
-        version = before.version + 1
+        in_use = {name for names in folders.values() for name in names}
+        changed = set() if same_rows else set(reduced_to).union(*written)
+        still_valid = {name: count for name, count in before.corrections.items() if name in in_use}
+        still_highest = {key: top for key, top in before.highest_ids.items() if key not in changed}
         after = Commit(
             version,
-            folders,
+            {label: names for label, names in folders.items() if names},
+            {**still_valid, **(corrections or {})},
             before.changed_in | dict.fromkeys(changed, version),
+            before.rewritten_in | dict.fromkeys(reduced_to, version),
+            {**still_highest, **(highest_ids or {})},
             before.progress if progress is None else progress,
             {
                 "schema": self.schema.toDDL(),
                 "partition_by": self.partition_by,
                 "sort_by": self.sort_by,
+                "key": self.key,
             },
         )
         commit_file = self.location / _COMMITS / f"{version:010d}.json"

@@ -1,5 +1,6 @@
 """The folder that holds a collection's replica and everything derived from it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,21 +8,21 @@ from pyspark.sql.types import StructType
 
 from sojourn import schemas
 from sojourn.functions.months import replica_name
-from sojourn.operators.payloads import with_parsed
+from sojourn.operators.payloads import with_stored_columns
 from sojourn.runtime import scratch_folder
 from sojourn.sources.stored import StoredTable
 
 
 class _Replica(StoredTable):
-    """Parses the payloads of rows that are written without the column ``parsed``."""
+    """Derives the columns that it keeps beside a payload, for rows that come without them."""
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return super()._conform(with_parsed(rows))
+        return super()._conform(with_stored_columns(rows))
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The stored tables under one root.
+    """The stored tables of one collection. Each collection has its own folder under the root.
 
     Each access opens a table at its latest version. A table is created by its first write.
     """
@@ -36,7 +37,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark))
 
     def path(self, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{name}"
+        return f"{self.root.rstrip('/')}/{self.collection.lower()}/{name}"
 
     def table(
         self,
@@ -44,18 +45,20 @@ class Warehouse:
         schema: str | StructType,
         partition_by: str | None = None,
         sort_by: str | None = None,
+        key: Sequence[str] = (),
     ) -> StoredTable:
-        return StoredTable(self.spark, self.path(name), schema, partition_by, sort_by)
+        return StoredTable(self.spark, self.path(name), schema, partition_by, sort_by, key)
 
     @property
     def replica(self) -> StoredTable:
         path = self.path(replica_name(self.collection))
         layout = {"partition_by": "partition_month", "sort_by": "partition_date"}
-        return _Replica(self.spark, path, schemas.STORED_REPLICA, **layout)
+        return _Replica(self.spark, path, schemas.STORED_REPLICA, key=schemas.REPLICA_KEY, **layout)
 
     @property
     def rejects(self) -> StoredTable:
-        return self.table("rejects", schemas.REJECTS)
+        """What could not be loaded, in one partition for each kind of source."""
+        return self.table("rejects", schemas.REJECTS, partition_by="source", sort_by="seq")
 
     @property
     def daily_mart(self) -> StoredTable:

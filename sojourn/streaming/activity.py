@@ -1,6 +1,8 @@
 """Live summaries of the session stream: traffic per five minutes, and totals per user."""
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,6 +10,7 @@ from sojourn.functions.agents import device_type
 from sojourn.functions.months import month_label
 from sojourn.functions.times import floor_minutes
 from sojourn.operators.dedup import session_seconds
+from sojourn.operators.joins import broadcast_keys
 from sojourn.operators.merge import merge_by_key
 from sojourn.runtime import cached
 from sojourn.sources.stored import StoredTable
@@ -19,6 +22,9 @@ WINDOW_MINUTES = 5
 # A month has fewer than 18,000 pairs of window and device type.
 _MAX_BROADCAST_MONTHS = 48
 
+# The touched windows are covered by at most this many time ranges, which Parquet can skip to.
+_MAX_PUSHED_RANGES = 32
+
 _WINDOW_KEY = ["window_start", "device_type"]
 _WINDOWS = (
     "window_start timestamp_ntz, device_type string, total_sessions bigint, unique_users bigint, "
@@ -85,6 +91,7 @@ def _update_windows(totals: DataFrame, warehouse: Warehouse, number: int) -> Non
         touched = F.broadcast(touched)
     fresh = (
         members.read(months)
+        .where(in_touched_ranges(totals))
         .join(touched, _WINDOW_KEY, "left_semi")
         .groupBy(*_WINDOW_KEY)
         .agg(
@@ -97,17 +104,37 @@ def _update_windows(totals: DataFrame, warehouse: Warehouse, number: int) -> Non
     windows.overwrite(merged, progress=members.commit.version)
 
 
-def _user_totals_table(warehouse: Warehouse) -> StoredTable:
-    return warehouse.table("user_activity", _USER_TOTALS)
+def in_touched_ranges(touched: DataFrame) -> Column:
+    """A filter on ``window_start`` with literal ranges that leave out the widest untouched gaps.
+
+    One row per touched hour is collected, which the calendar bounds.
+    """
+    hours = touched.groupBy(floor_minutes(F.col("window_start"), 60))
+    found = hours.agg(F.min("window_start"), F.max("window_start")).collect()
+    spans = sorted(row[1:] for row in found)
+    if not spans:
+        return F.lit(False)
+    by_gap = sorted(range(1, len(spans)), key=lambda at: spans[at - 1][1] - spans[at][0])
+    cuts = [0, *sorted(by_gap[: _MAX_PUSHED_RANGES - 1]), len(spans)]
+    between = "window_start BETWEEN timestamp_ntz'{}' AND timestamp_ntz'{}'"
+    ranges = (between.format(spans[first][0], spans[end - 1][1]) for first, end in pairwise(cuts))
+    return F.expr(" OR ".join(ranges))
+
+
+def user_totals_table(warehouse: Warehouse) -> StoredTable:
+    return warehouse.table("user_activity", _USER_TOTALS, key=["user_id"])
 
 
 def follow_user_activity(
     collection: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep one row of totals per user. The latest session is the last to start, not to arrive."""
+    """Keep one row of totals per user. The latest session is the last to start, not to arrive.
+
+    A micro-batch shuffles and writes only the users that it touches, as corrections.
+    """
 
     def process(batch: DataFrame, number: int) -> None:
-        table = _user_totals_table(warehouse)
+        table = user_totals_table(warehouse)
         if table.has_applied(number):
             return
         sessions = _new_sessions(batch).where(F.isnotnull("user_id"))
@@ -119,7 +146,12 @@ def follow_user_activity(
             F.col("start_time").alias("last_start"),
             *(F.col(name).alias(f"last_{name}") for name in ("seq", "session_id", "device")),
         )
-        table.overwrite(_add_up(table.read().unionByName(as_totals)), progress=number)
+        with cached(_add_up(as_totals)) as fresh:
+            count = fresh.count()
+            users = broadcast_keys(fresh.select("user_id"), count)
+            totals = _add_up(table.read().join(users, "user_id", "left_semi").unionByName(fresh))
+            if count:
+                table.correct(totals, {"": count}, progress=number)
 
     narrow = collection.select(
         "seq", "session_id", "user_id", "start_time", session_seconds(), "device"
@@ -138,12 +170,13 @@ def _add_up(totals: DataFrame) -> DataFrame:
             latest.alias("latest"),
         )
         .select("*", "latest.*")
+        .drop("latest")
     )
 
 
 def user_activity(warehouse: Warehouse) -> DataFrame:
     """Each user's current totals and latest session."""
-    totals = _user_totals_table(warehouse).read()
+    totals = user_totals_table(warehouse).read()
     return totals.select(
         "user_id",
         "total_sessions",

@@ -8,7 +8,7 @@ from sojourn.errors import ConfigurationError
 from sojourn.operators import staging
 from sojourn.operators.upsert import insert_sessions
 from sojourn.plans.refresh import refresh_marts
-from sojourn.plans.replication import append_rejects, apply_changes, measure
+from sojourn.plans.replication import add_rejects, apply_changes, measure
 from sojourn.quality.audit import audit_replica
 from sojourn.runtime import cached, side_by_side
 from sojourn.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ def follow_changes(
     """Upsert arriving change batches and audit the result. A later batch updates an earlier one."""
 
     def process(batches: DataFrame, number: int) -> None:
-        apply_changes(batches, warehouse, progress=number)
+        apply_changes(batches, warehouse)
         audit_replica(warehouse)
 
     return start(changes, process, warehouse, _CHANGE_FEED, every)
@@ -41,7 +41,7 @@ def follow_changes_into_marts(
     """
 
     def process(batches: DataFrame, number: int) -> None:
-        apply_changes(batches, warehouse, progress=number)
+        apply_changes(batches, warehouse)
         refresh_marts(warehouse)
 
     return start(changes, process, warehouse, _CHANGE_FEED, every)
@@ -66,7 +66,7 @@ def follow_collection(
             side_by_side(
                 warehouse.spark,
                 lambda: insert_sessions(warehouse.replica, sessions, progress=number),
-                lambda: append_rejects(staged, counts, warehouse, progress=number),
+                lambda: add_rejects(staged, counts, warehouse, staging.WHOLE_COLLECTION),
             )
         audit_replica(warehouse)
 

@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from contextlib import contextmanager
 from datetime import date, datetime
 from unittest import mock
@@ -68,7 +69,7 @@ def tuples(rows, *columns):
 
 def stored_rows(warehouse):
     """A warehouse's replica, in the form of ``stored_row``."""
-    return tuples(warehouse.replica.read().drop("parsed"))
+    return tuples(warehouse.replica.read().drop("parsed", "fingerprint", "batch_no"))
 
 
 def assert_same_rows(actual, expected):
@@ -109,6 +110,21 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+def work_done(spark, job):
+    """The rows that ``job`` shuffles and the rows that it writes, by Spark's own counts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured by a test")
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [store.lastStageAttempt(stage) for stage in {n for job in jobs for n in job.stageIds}]
+    return sum(s.shuffleWriteRecords() for s in stages), sum(s.outputRecords() for s in stages)
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 

@@ -25,6 +25,7 @@ def test_from_seeding_to_the_marts(spark, run, warehouse, tmp_path, capsys):
 
     assert run("seed", "--target", source, "--count", 50, "--year", 2024) == 0
     assert run("replicate", "--source", source, *target) == 0
+    assert run("purge", "--source", source, *target) == 0
     for command in ("audit", "daily-mart", "device-mart", "refresh-marts", "unpack"):
         assert run(command, *target) == 0
     assert total(warehouse.daily_mart.read(), "total_sessions") == 350
@@ -71,8 +72,14 @@ def test_database_commands_use_the_environment(spark, run, tmp_path, monkeypatch
     monkeypatch.setenv("SOJOURN_JDBC_URL", database.url)
     assert run("seed", "--target", tmp_path / "collection", "--count", 20) == 0
     assert run("db-replicate", "--source", tmp_path / "collection") == 0
+    export = tmp_path / "export.json"
+    export.write_text('{"session_id": "a", "start_time": {"$date": "2001-01-01T00:00:00Z"}}')
+    assert run("db-replicate-export", "--source", export, "--native-dates") == 0
     assert run("db-marts") == 0
-    assert total(database.read(relational.device_mart_table().name), "sessions_count") == 20
+    assert total(database.read(relational.device_mart_table().name), "sessions_count") == 21
+
+    database.execute(["""UPDATE "rep_usersessions_2001_01" SET "partition_date" = '2002-01-01'"""])
+    assert run("db-audit") == 1
 
 
 def test_a_forgotten_source_is_not_taken_for_an_empty_one(run, warehouse):

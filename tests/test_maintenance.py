@@ -1,12 +1,20 @@
+from datetime import date
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from sojourn.plans import maintenance
 from sojourn.plans.maintenance import Compaction
+from sojourn.plans.purge import purge_deleted_sessions, purge_log
+from sojourn.plans.refresh import refresh_marts
 from tests.support import (
     Stopped,
     assert_same_rows,
+    collection,
     replica,
+    session,
     stop_at_commit,
     stored_row,
     stored_rows,
@@ -72,12 +80,55 @@ def test_a_large_month_is_compacted_into_files_of_about_the_target_size(spark, w
     table = warehouse.table("texts", "text string, month string", "month")
     texts = spark.range(12_000, numPartitions=24).select(F.md5(F.col("id").cast("string")))
     table.overwrite(texts.toDF("text").withColumn("month", F.lit("m")))
-    _, size = table.folders("m")[0].usage()
+    size = sum(table.files("m").values())
 
     assert maintenance.compact(table, target_bytes=size // 4 + 1) == [Compaction("m", 24, 4)]
     assert table.read().distinct().count() == 12_000
 
 
+def test_compaction_keeps_full_files_unless_they_hold_corrected_rows(spark, warehouse):
+    def texts(start, end, files, version="old"):
+        rows = spark.range(start, end, numPartitions=files)
+        return rows.selectExpr("id", f"'{version}' || md5(string(id)) AS text", "'m' AS month")
+
+    table = warehouse.table("texts", texts(0, 1, 1).schema, "month", key=["month", "id"])
+    table.append(texts(0, 9000, 3))
+    full = table.files("m")
+    target = max(full.values())
+    table.append(texts(9000, 9008, 8))
+    assert maintenance.compact(table, target) == [Compaction("m", 11, 4)]
+    assert full.keys() < table.files("m").keys()
+
+    for version in ("newer", "newest"):
+        table.correct(texts(5, 6, 1, version), {"m": 1})
+    rows = tuples(table.read())
+    assert len(rows) == 9008 and dict(row[:2] for row in rows)[5].startswith("newest")
+    maintenance.compact(table, target)
+    assert len(full.keys() & table.files("m").keys()) == 2 and not table.commit.corrections
+    table.discard_own_superseded()
+    assert_same_rows(tuples(table.read()), rows)
+
+
+@pytest.mark.parametrize("stop_at", ["rep_usersessions", "mart_partials"])
+def test_a_purge_leaves_no_trace_of_deleted_sessions_also_after_a_stop(spark, warehouse, stop_at):
+    warehouse.replica.overwrite(replica(spark, *DAMAGED))
+    refresh_marts(warehouse)
+    sound_month = warehouse.replica.folders("2024_03")
+    source = collection(spark, session(1, "sound", None), session(2, "stray-a"), session(3, None))
+    with stop_at_commit(stop_at), pytest.raises(Stopped):
+        purge_deleted_sessions(source, warehouse)
+    assert purge_deleted_sessions(source, warehouse) == []
+
+    assert_same_rows(stored_rows(warehouse), DAMAGED[-2:])
+    assert warehouse.replica.folders("2024_03") == sound_month
+    files = Path(warehouse.replica.location.path).rglob("*.parquet")
+    assert sum(pq.ParquetFile(file).metadata.num_rows for file in files) == 2
+    assert sum(count for (count,) in tuples(purge_log(warehouse).read(), "removed_rows")) == 7
+    days = tuples(warehouse.daily_mart.read())
+    assert (date(2024, 1, 1), 0, 0, 0.0) in days and sum(day[1] for day in days) == 2
+    assert tuples(warehouse.device_mart.read()) == [("Desktop", "Other", 2)]
+
+
 def test_migration_takes_only_monthly_tables_and_can_be_repeated(spark, warehouse, tmp_path):
     legacy = tmp_path / "legacy"
     tables = {"rep_usersessions_2024_01": DAMAGED[:4], "rep_usersessions_backup": DAMAGED[5:8]}

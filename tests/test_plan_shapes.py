@@ -1,19 +1,25 @@
 """The properties of physical plans that decide whether a job survives large, skewed data."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from sojourn.analytics import navigation, traffic, users
+from sojourn.analytics import navigation, sketches, traffic, users
+from sojourn.models import automation
+from sojourn.operators import joins
 from sojourn.operators.dedup import clean_sessions
 from sojourn.operators.joins import lookup
-from sojourn.operators.merge import merge_by_key, update_matched
+from sojourn.operators.merge import merge_by_key
+from sojourn.operators.staging import stage_sessions
+from sojourn.operators.upsert import pending_changes
 from sojourn.plans import marts
+from sojourn.plans.replication import measure
 from sojourn.quality import audit, export_checks
-from sojourn.runtime import cached
 from sojourn.sources.extracts import read_table
-from tests.support import executed_plan, settings
+from sojourn.streaming.activity import in_touched_ranges
+from tests.support import at, executed_plan, frame, settings
 
 # Thresholds at which a few thousand rows behave like terabytes.
 AS_IF_LARGE = {
@@ -103,7 +109,47 @@ def test_a_lookup_in_an_aggregate_splits_a_dominant_key(spark, skewed, how):
         assert "skew=true" in executed_plan(joined.groupBy("key").max("v", "count"))
 
 
-def test_an_update_splits_a_key_that_the_target_repeats_very_often(spark, skewed):
-    source = spark.range(-1, 1000).select(F.col("id").alias("key"), F.lit(0).alias("v"))
-    with settings(spark, AS_IF_LARGE), cached(source.repartition(64, "key")) as partitioned:
-        assert "skew=true" in executed_plan(update_matched(skewed, partitioned, ["key"]))
+def test_hiding_corrected_rows_splits_a_key_that_is_stored_very_often(spark, skewed, warehouse):
+    table = warehouse.table("skewed", skewed.schema, key=["key"])
+    table.append(skewed)
+    table.correct(spark.range(-1, 999).selectExpr("id AS key", "0L AS v"), {"": 1000})
+    with settings(spark, AS_IF_LARGE), mock.patch.object(joins, "_MAX_BROADCAST_KEYS", 0):
+        assert "skew=true" in executed_plan(table.read())
+
+
+def test_an_upsert_compares_without_reading_stored_payloads(table, warehouse):
+    warehouse.replica.overwrite(table("session_replica"))
+    _, batch = measure(stage_sessions(table("user_sessions")))
+    plan = executed_plan(pending_changes(batch, warehouse.replica.read()))
+    of_replica = [columns for columns in columns_read(plan) if "partition_month" in columns]
+    assert of_replica and not any({"data", "parsed"} & columns for columns in of_replica)
+
+
+def test_narrow_copies_are_reduced_without_sorting(table):
+    plan = executed_plan(clean_sessions(table("user_sessions"), "user_id"))
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_the_human_summary_reads_its_source_once(table):
+    with mock.patch.object(automation, "materialise", wraps=automation.materialise) as stored:
+        summary = automation.human_daily_summary(table("user_sessions"))
+    plans = executed_plan(stored.call_args.args[0]) + executed_plan(summary)
+    assert plans.count("user_sessions.parquet") == 1
+
+
+def test_heavy_agents_are_counted_by_as_many_tasks_as_the_scan_has(table):
+    store = sketches.materialise_with_totals
+    with mock.patch.object(sketches, "materialise_with_totals", wraps=store) as stored:
+        sketches.heavy_user_agents(table("user_sessions"))
+    plan = executed_plan(stored.call_args.args[0])
+    assert "Coalesce " not in plan and "SinglePartition" not in plan
+
+
+def test_the_times_of_touched_windows_reach_the_scan(spark, warehouse):
+    starts = [(at("2024-01-01"),), (at("2024-03-10 02:30"),)]
+    touched = frame(spark, starts, "window_start timestamp_ntz")
+    table = warehouse.table("windows", touched.schema)
+    table.append(touched.union(frame(spark, [(at("2024-02-01"),)], touched.schema.toDDL())))
+    found = table.read().where(in_touched_ranges(touched))
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(window_start", executed_plan(found))
+    assert found.count() == 2

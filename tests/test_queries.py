@@ -1,7 +1,11 @@
 """Every query against its SQL statement, on the sample, on awkward rows and on no rows."""
 
+import itertools
+import json
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
+from operator import itemgetter
 
 import pytest
 
@@ -76,6 +80,19 @@ def test_database_holds_the_latest_changes_under_unique_ids(result, extracts, na
     assert len({(table, row_id) for table, _, row_id, *_ in rows}) == len(rows)
 
 
+@pytest.mark.parametrize("extract", FILLED_EXTRACTS)
+@pytest.mark.parametrize("name", ["replicate_documents_to_database"])
+def test_database_holds_the_same_documents_as_a_stored_replica(result, extracts, name, extract):
+    _, expected = run_sql(extracts[extract], sql_for(PACKAGES[name], "replicate_documents"))
+    places = defaultdict(lambda: itertools.count(1))
+    found = [
+        (key, table[-7:], next(places[table]), day, object_id, user, len(names))
+        for table, key, _, day, _, object_id, user, names in sorted(result[1], key=itemgetter(2))
+    ]
+    assert_same_rows(found, [row[:6] + row[7:] for row in expected])
+    assert all(row[-1] == sorted(json.loads(row[4])) for row in result[1])
+
+
 @pytest.mark.parametrize("extract", FILLED_EXTRACTS)
 @pytest.mark.parametrize("name", ["replicate_stream"])
 def test_streamed_replica_keeps_old_ids_and_gives_higher_ones(result, extracts, name, extract):

@@ -4,13 +4,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from sojourn import runtime
 from sojourn.errors import ConcurrentWriteError, ConfigurationError
 from sojourn.quality.source_checks import rule_checks
 from sojourn.sources import documents
+from sojourn.sources import stored as stored_module
 from sojourn.sources.extracts import read_table
 from sojourn.sources.stored import StoredTable
 from sojourn.sources.synthetic import AGENTS, generate_sessions
@@ -63,7 +64,22 @@ def test_replacing_partitions_leaves_the_others_and_earlier_readers_alone(spark,
     assert table.folders("c") == old_folders["c"]
     assert table.changed_since(1) == ["a", "b", "d"]
     assert sorted(tuples(earlier)) == first
-    assert sorted(table.superseded_folders()) == [old_folders[label][0].path for label in "ab"]
+    superseded = {str(Path(file).parent) for file in table.superseded_files()}
+    assert superseded == {old_folders[label][0].path for label in "ab"}
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.location.path)
+
+
+def test_only_superseded_files_of_this_process_are_discarded(spark, open_table, monkeypatch):
+    table = open_table()
+    table.overwrite(frame(spark, [(1, "a")], COLUMNS))
+    (of_earlier_run,) = Path(table.location.path).rglob("*.parquet")
+    monkeypatch.setattr(stored_module, "_OWN_WRITES", set())
+    for number in (2, 3):
+        table.overwrite(frame(spark, [(number, "a")], COLUMNS))
+    table.discard_own_superseded()
+    assert table.superseded_files() == [str(of_earlier_run)]
+    assert tuples(open_table().read()) == [(3, "a")]
 
 
 def test_a_write_that_stops_before_its_commit_is_invisible(spark, open_table):

@@ -8,6 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sojourn.errors import ConfigurationError
+from sojourn.plans.maintenance import compact
+from sojourn.plans.replication import apply_changes, replicate_collection
 from sojourn.quality.audit import findings_table
 from sojourn.streaming import activity, intake, replication
 from sojourn.streaming.runner import read_landing
@@ -114,7 +116,7 @@ def test_change_batches_keep_the_marts_current(run_with_a_stop, batches, warehou
     run_with_a_stop(replication.follow_changes_into_marts, batches, "dm_device_usage", BEFORE)
     assert sorted(tuples(warehouse.daily_mart.read())) == [
         (date(2001, 2, 1), 1, 0, None),
-        (date(2024, 1, 1), 0, 0, None),
+        (date(2024, 1, 1), 0, 0, 0.0),
         (date(2024, 1, 2), 2, 1, None),
     ]
     devices = sorted(tuples(warehouse.device_mart.read()))
@@ -132,6 +134,29 @@ def test_the_first_copy_wins_for_good(run_with_a_stop, portions, warehouse, tabl
     assert rejects == [(3, "undated"), (6, "keyless")]
 
 
+def test_an_old_batch_that_is_delivered_again_undoes_nothing(deliver, batches, warehouse):
+    for rows in (batches[0], batches[1], batches[0]):
+        replication.follow_changes_into_marts(deliver(rows), warehouse).awaitTermination()
+    assert tuples(warehouse.replica.read(), "parsed.user_id") == [("2",), ("2",)]
+    days, devices = warehouse.daily_mart.read(), warehouse.device_mart.read()
+    assert tuples(days.where("total_sessions > 0")) == [(date(2024, 1, 2), 2, 1, None)]
+    assert tuples(devices.where("sessions_count > 0")) == [("Desktop", "Other", 2)]
+
+
+def test_every_source_keeps_each_of_its_rejects_once(spark, deliver, warehouse, tmp_path):
+    sessions = collection(spark, session(1, "a"), session(2, None))
+    changes = feed(spark, session(2, None, batch_no=1), session(3, "b", start=None, batch_no=1))
+    changes.write.parquet(str(tmp_path / "feed"))
+    arrivals = read_landing(spark, str(tmp_path / "feed"), changes.schema.toDDL())
+
+    replication.follow_collection(deliver(sessions), warehouse).awaitTermination()
+    replication.follow_changes(arrivals, warehouse).awaitTermination()
+    replicate_collection(sessions, warehouse)
+    apply_changes(changes, warehouse)
+    rejects = sorted(tuples(warehouse.rejects.read(), "source", "seq"))
+    assert rejects == [("changes", 2), ("changes", 3), ("collection", 2)]
+
+
 def test_the_collection_stream_refuses_a_replica_that_it_did_not_write(spark, deliver, warehouse):
     warehouse.replica.overwrite(replica(spark, stored_row(1, "a", "2024-01-10")))
     with pytest.raises(ConfigurationError):
@@ -157,6 +182,20 @@ def test_a_late_session_changes_totals_but_is_not_the_latest(
     ]
 
 
+def test_a_micro_batch_writes_only_its_users_and_compaction_folds_them(spark, deliver, warehouse):
+    history = collection(spark, *(session(n, f"s{n}", user_id=n) for n in range(50)))
+    for rows in (history, collection(spark, session(99, "again", user_id=7))):
+        activity.follow_user_activity(deliver(rows), warehouse).awaitTermination()
+    table = activity.user_totals_table(warehouse)
+    assert spark.read.parquet(table.folders("")[-1].path).count() == 1
+
+    expected = [(user, 2 if user == 7 else 1) for user in range(50)]
+    assert sorted(tuples(table.read(), "user_id", "total_sessions")) == expected
+    compact(table)
+    assert sorted(tuples(table.read(), "user_id", "total_sessions")) == expected
+    assert not table.commit.corrections and len(table.files("")) == 1
+
+
 def test_intake_stores_each_line_unchanged_and_once(spark, run_with_a_stop, warehouse):
     # The lines, the corrupted ones included, are made up for the test.
     outcomes = {
