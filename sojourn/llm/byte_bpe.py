@@ -8,39 +8,55 @@ shuffles nothing, where joining every word to a corpus-wide list would shuffle m
 
 import base64
 import json
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.llm.arrays import bytes_of, lists_of
+from sojourn.llm.arrays import lists_of, valid_unicode
 from sojourn.llm.phrases import SPLIT_PATTERN, per_phrase
-from sojourn.llm.runtime import map_text_slices, unicode_text
+from sojourn.llm.runtime import map_text_slices, whole_text
 
-_BLOCK_BYTES = 16 << 20
-_BLOCK = "words array<array<smallint>>, docs array<struct<doc_id: long, words: array<int>>>"
+_BLOCK_BYTES = 32 << 20
+_BLOCK = "words array<binary>, docs array<struct<doc_id: long, words: array<int>>>"
 
-# Merging one pair at a time is quadratic in a word's length, so longer words merge in sweeps.
-_LONG_WORD_BYTES = 256
+# A word's cuts, before each byte and after the last, are the bits from 1 up of a 64-bit integer.
+# A merge packs ``rank << 12 | first cut << 6 | last cut``, so that merges sort in their order.
+_SHORT_WORD_BYTES = 61
+_CUT_BITS = 6
 
-_BUCKET_STRIDE = 4093
+# Spark searches a map entry by entry, so a large one is a list of small maps, chosen by a hash.
+_BUCKETS = 1 << 15
 
-PairRank = Callable[[Column, Column], Column]
+# A part of a word is looked up only if some token has its size and begins with the same bytes.
+_PREFIX_BYTES = 4
+
+# Most phrases are plainly a single word, and need not go through the split pattern.
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ž]+$"
+
+Lookup = Callable[[Column], Column]
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+    return F.aggregate(F.array(), value, lambda kept, _: kept, body)
+
+
+def _literal(value: list, data_type: str) -> Column:
+    """A large constant in one call; ``lit`` would make a call to the JVM for each item."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
 @dataclass(frozen=True)
 class ByteBpe:
-    """A vocabulary learnt by merging, in which each token's rank is also its id."""
+    """A vocabulary in which each token comes of merges of ascending rank; the last is its id."""
 
     ranks: dict[bytes, int]
 
@@ -58,7 +74,7 @@ class ByteBpe:
         A null or empty text has no ids. Repeated rows and null ids each give their row, other
         columns are ignored, and no documents give no rows.
         """
-        texts = docs.select(F.col("doc_id").cast("long"), unicode_text().alias("text"))
+        texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         blocks = map_text_slices(texts, _number_words, _BLOCK, block_bytes)
 
         def assemble(word_ids: Column) -> Column:
@@ -68,121 +84,139 @@ class ByteBpe:
 
             return F.transform("docs", document)
 
-        encoded = _let(self._rank_map(), lambda ranks: self._encode_words(F.col("words"), ranks))
+        merges, sizes = self._tables
+        encoded = _with_map(
+            merges,
+            "int",
+            lambda merge_of: _with_map(
+                sizes, "array<int>", lambda sizes_of: _encode_words(merge_of, sizes_of)
+            ),
+        )
         return blocks.select(F.inline(_let(encoded, assemble)))
 
     def decode(self, ids: Column) -> Column:
         """The bytes of ``ids``, whether or not they are whole characters. An unknown id fails."""
         by_id = {rank: base64.b64encode(token).decode() for token, rank in self.ranks.items()}
-        listed = json.dumps([by_id.get(rank) for rank in range(self._edge)])
+        pieces = _literal([by_id.get(rank) for rank in range(max(by_id) + 1)], "array<binary>")
         # Spark can only join strings, but its casts from and to binary leave all bytes as they are.
-        pieces = F.from_json(F.lit(listed), "array<binary>")
-        joined = F.array_join(F.transform(ids, lambda token: pieces[token].cast("string")), "")
-        return joined.cast("binary")
+        texts = pieces.cast("array<string>")
+        return F.array_join(F.transform(ids, lambda token: texts[token]), "").cast("binary")
 
     @cached_property
-    def _edge(self) -> int:
-        """An unused id. It stands at both ends of a word, so that every pair has neighbours."""
-        return max(self.ranks.values()) + 1
-
-    @cached_property
-    def _rank_json(self) -> str:
-        """The rank of each pair of ids that spells a token, as a list of small maps.
-
-        Spark searches a map entry by entry, so one large map would be slow. Both ids choose the
-        map; as there are as many maps as ids, the right id alone is then a unique key.
-        """
-        buckets = [{} for _ in range(self._edge + 1)]
+    def _tables(self) -> tuple[str, str]:
+        """Each token's merge at cut 0; and for each prefix, the sizes that are worth looking up."""
+        merges, sizes = {}, {}
         for token, rank in self.ranks.items():
-            for cut in range(1, len(token)):
-                if token[:cut] in self.ranks and token[cut:] in self.ranks:
-                    left, right = self.ranks[token[:cut]], self.ranks[token[cut:]]
-                    buckets[self._bucket(left, right)][right] = rank
-        return json.dumps(buckets, separators=(",", ":"))
-
-    def _bucket(self, left: int | Column, right: int | Column) -> int | Column:
-        return (left + right * _BUCKET_STRIDE) % (self._edge + 1)
-
-    def _rank_map(self) -> Column:
-        """Parsed once per block, which is far cheaper than sending the parsed maps to each task."""
-        parsed = _let(F.lit(self._rank_json), lambda text: F.from_json(text, "array<map<string,int>>"))
-        return parsed.cast("array<map<int,int>>")
-
-    def _encode_words(self, words: Column, rank_map: Column) -> Column:
-        byte_ids = F.from_json(
-            F.lit(json.dumps([self.ranks[bytes([byte])] for byte in range(256)])), "array<int>"
+            merges[token] = rank << 2 * _CUT_BITS | min(len(token), _SHORT_WORD_BYTES)
+            if len(token) >= _PREFIX_BYTES:
+                sizes.setdefault(token[:_PREFIX_BYTES], {*range(2, _PREFIX_BYTES)}).add(len(token))
+        return _bucketed(merges), _bucketed({key: sorted(own) for key, own in sizes.items()})
+
+
+def _bucketed(table: dict[bytes, int | list[int]]) -> str:
+    buckets = [[] for _ in range(_BUCKETS)]
+    for key, value in table.items():
+        entry = {"k": base64.b64encode(key).decode(), "v": value}
+        buckets[zlib.crc32(key) % _BUCKETS].append(entry)
+    return json.dumps([bucket or None for bucket in buckets], separators=(",", ":"))
+
+
+def _with_map(bucketed: str, value_type: str, body: Callable[[Lookup], Column]) -> Column:
+    """Give ``body`` a literal map. Parsing it per block costs less than sending it parsed."""
+    schema = f"array<array<struct<k: binary, v: {value_type}>>>"
+    buckets = _let(F.lit(bucketed), lambda text: F.from_json(text, schema))
+    return _let(
+        F.transform(buckets, lambda entries: F.map_from_entries(entries)),
+        lambda maps: body(lambda key: maps[F.crc32(key).bitwiseAND(_BUCKETS - 1)][key]),
+    )
+
+
+def _encode_words(merge_of: Lookup, sizes_of: Lookup) -> Column:
+    def encode_word(word: Column) -> Column:
+        folded, swept = _fold_merges(word, merge_of, sizes_of), _sweep(word, merge_of)
+        pieces = F.when(F.length(word) <= _SHORT_WORD_BYTES, folded).otherwise(swept)
+        return F.transform(pieces, lambda piece: F.shiftright(merge_of(piece), 2 * _CUT_BITS))
+
+    return F.transform("words", encode_word)
+
+
+def _fold_merges(word: Column, merge_of: Lookup, sizes_of: Lookup) -> Column:
+    """The pieces of a short word. Every part of it that is a token is a merge that may happen.
+
+    They are folded by rank, and from the left. One happens if the cuts at both its ends still
+    stand, and removes the cut inside.
+    """
+    counts = range(_SHORT_WORD_BYTES + 2)
+    from_one = _literal([list(range(1, count + 1)) for count in counts], "array<array<int>>")
+    small_sizes = F.lit(list(range(2, _PREFIX_BYTES)))
+    one, two, all_cuts = (F.lit(value).cast("long") for value in (1, 2, -1))
+
+    def merges_from(start: Column) -> Column:
+        return F.transform(
+            F.coalesce(sizes_of(F.substring(word, start, _PREFIX_BYTES)), small_sizes),
+            lambda size: merge_of(F.substring(word, start, size)) + start * (1 << _CUT_BITS | 1),
         )
-        edge = F.array(F.lit(self._edge))
-
-        def rank(left: Column, right: Column) -> Column:
-            return rank_map[self._bucket(left, right)][right]
 
-        def merged(ids: Column) -> Column:
-            is_long = F.size(ids) > _LONG_WORD_BYTES
-            return F.when(is_long, _merge_in_sweeps(ids, rank)).otherwise(_merge_pairs(ids, rank))
+    # A shift of 64 bits reads only the lowest six bits of its distance.
+    def shifted(direction: str, bits: Column, distance: Column) -> Column:
+        return F.call_function(f"shift{direction}", bits, distance)
 
-        def encode_word(word: Column) -> Column:
-            return _let(F.concat(edge, F.transform(word, lambda byte: byte_ids[byte]), edge), merged)
+    def apply(cuts: Column, merge: Column) -> Column:
+        first, last = F.shiftright(merge, _CUT_BITS), merge
+        ends = shifted("right", cuts, first).bitwiseAND(shifted("right", cuts, last))
+        outside = F.bitwise_not(shifted("left", one, last) - shifted("left", two, first))
+        return F.when(ends.bitwiseAND(one) == one, cuts.bitwiseAND(outside)).otherwise(cuts)
 
-        return F.transform(words, encode_word)
-
-
-def _pair_ranks(ids: Column, rank: PairRank) -> Column:
-    return F.transform(F.slice(ids, 2, F.size(ids)), lambda right, at: rank(ids[at], right))
+    def between(cuts: Column) -> Column:
+        return F.transform(
+            from_one[F.size(cuts) - 1],
+            lambda end, start: F.substring(word, cuts[start], cuts[end] - cuts[start]),
+        )
 
+    def pieces(cuts: Column) -> Column:
+        places = from_one[F.length(word) + 1]
+        return _let(F.filter(places, lambda place: F.getbit(cuts, place) == 1), between)
 
-def _best_place(ranks: Column) -> Column:
-    """The leftmost pair of the lowest rank, counted from 1; null if no pair can merge."""
-    return F.array_position(ranks, F.array_min(ranks)).cast("int")
+    merges = F.array_compact(F.flatten(F.transform(from_one[F.length(word) - 1], merges_from)))
+    return F.aggregate(F.sort_array(merges), all_cuts, apply, pieces)
 
 
-def _word(ids: Column, ranks: Column) -> Column:
-    return F.struct(ids.alias("ids"), ranks.alias("ranks"))
+def _sweep(word: Column, merge_of: Lookup) -> Column:
+    """The pieces of a word of any length, such as a ruler or a run of one letter.
 
+    The state is the pieces as hexadecimal text, and a step replaces all occurrences of the best
+    pair. A trailing space marks that steps go on; they are nested, so that the rest can be skipped.
+    """
 
-def _fold(ids: Column, rank: PairRank, merge: Callable[[Column, Column], Column]) -> Column:
-    """Apply ``merge(word, place)`` to the best pair until none is left, and drop the edges."""
+    def parts(text: Column) -> Column:
+        return F.split(F.trim(text), "  ")
 
-    def step(word: Column, _: Column) -> Column:
-        finished = _word(word["ids"], F.lit(None))
+    def ranked(left: Column, right: Column) -> Column:
         return _let(
-            _best_place(word["ranks"]),
-            lambda at: F.when(at.isNull(), finished).otherwise(merge(word, at)),
+            merge_of(F.unhex(F.concat(left, right))),
+            lambda merge: F.when(
+                merge.isNotNull(), F.struct(merge.alias("merge"), left.alias("a"), right.alias("b"))
+            ),
         )
 
-    steps = F.slice(ids, 4, F.size(ids))
-    start = _word(ids, _pair_ranks(ids, rank))
-    return F.aggregate(steps, start, step, lambda word: F.slice(word.ids, 2, F.size(word.ids) - 2))
-
-
-def _merge_pairs(ids: Column, rank: PairRank) -> Column:
-    """Merge one pair per step, and look up only the two pairs that this creates."""
+    def best_pair(parts: Column) -> Column:
+        return F.array_min(F.zip_with(parts, F.slice(parts, 2, F.size(parts)), ranked))
 
-    def merge(word: Column, at: Column) -> Column:
-        ids, ranks = word["ids"], word["ranks"]
-        token = ranks[at - 1]
+    def step(text: Column) -> Column:
+        def merged(best: Column) -> Column:
+            old, new = (F.format_string(form, best.a, best.b) for form in (" %s  %s ", " %s%s "))
+            return F.when(best.isNull(), F.rtrim(text)).otherwise(F.replace(text, old, new))
 
-        def spliced(items: Column, kept: Column, *new: Column) -> Column:
-            rest = F.slice(items, at + 2, _LONG_WORD_BYTES)
-            return F.concat(F.slice(items, 1, kept), F.array(*new), rest)
+        return _let(_let(parts(text), best_pair), merged)
 
-        around = rank(ids[at - 2], token), rank(token, ids[at + 1])
-        return _word(spliced(ids, at - 1, token), spliced(ranks, at - 2, *around))
-
-    return _fold(ids, rank, merge)
-
-
-def _merge_in_sweeps(ids: Column, rank: PairRank) -> Column:
-    """Merge all occurrences of the best pair per step, from the left, by replacing them in text."""
-
-    def merge(word: Column, at: Column) -> Column:
-        ids = word["ids"]
-        pair = F.format_string(" %d  %d ", ids[at - 1], ids[at])
-        token = F.format_string(" %d ", word["ranks"][at - 1])
-        swept = F.split(F.replace(F.array_join(ids.cast("array<string>"), "  "), pair, token), "  ")
-        return _let(swept.cast("array<int>"), lambda ids: _word(ids, _pair_ranks(ids, rank)))
+    def repeated(action: Callable[[Column], Column], start: Column) -> Column:
+        times = F.sequence(F.lit(0), F.sqrt(F.length(word)).cast("int"))
+        return F.aggregate(
+            times, start, lambda text, _: F.when(text.endswith(" "), action(text)).otherwise(text)
+        )
 
-    return _fold(ids, rank, merge)
+    final = repeated(lambda text: repeated(step, text), F.regexp_replace(F.hex(word), "..", " $0 "))
+    return F.transform(parts(final), lambda part: F.unhex(part))
 
 
 def _number_words(block: pa.RecordBatch) -> pa.RecordBatch:
@@ -192,15 +226,18 @@ def _number_words(block: pa.RecordBatch) -> pa.RecordBatch:
 
     def word_numbers(phrases: pa.Array) -> pa.ListArray:
         nonlocal distinct
-        words = pa.array(list(map(split, phrases.to_pylist())), pa.list_(pa.large_string()))
+        is_word = pc.match_substring_regex(phrases, _ONE_WORD).to_numpy(zero_copy_only=False)
+        whole = lists_of(phrases.filter(is_word), np.arange(is_word.sum() + 1))
+        parted = pa.array(list(map(split, phrases.filter(~is_word).to_pylist())), whole.type)
+        places = np.where(is_word, np.cumsum(is_word), len(whole) + np.cumsum(~is_word)) - 1
+        words = pa.concat_arrays([whole, parted]).take(places)
         numbered = words.values.dictionary_encode()
         distinct = numbered.dictionary
         return lists_of(numbered.indices, words.offsets)
 
-    numbers = per_phrase(block["text"], word_numbers)
-    data, bounds = bytes_of(distinct)
+    numbers = per_phrase(valid_unicode(block["text"]), word_numbers)
     columns = {
-        "words": lists_of(data.astype(np.int16), bounds),
+        "words": distinct.cast(pa.binary()),
         "docs": pa.StructArray.from_arrays([block["doc_id"], numbers], ["doc_id", "words"]),
     }
     return pa.record_batch({name: lists_of(rows, [0, len(rows)]) for name, rows in columns.items()})

@@ -26,11 +26,6 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def unicode_text() -> Column:
-    """The text with U+FFFD for any bytes that are not UTF-8, which Spark's strings may hold."""
-    return F.make_valid_utf8(whole_text())
-
-
 def quoted(name: str) -> Column:
     """The column of exactly this name, even if it contains dots."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -93,7 +88,7 @@ def map_text_slices(
     schema: str,
     max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Replace each slice of ``rows``, which have a ``text`` without nulls, by any number of rows."""
+    """Replace each slice of ``rows``, whose ``text`` is never null, by any number of rows."""
     ship_library(rows.sparkSession)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sojourn.llm import queries
 from sojourn.llm.byte_bpe import ByteBpe
 from sojourn.llm.phrases import SPLIT_PATTERN
+from sojourn.llm.transducer import MergeRules
 from tests.llm.support import (
     AWKWARD_TEXTS,
     corpus,
@@ -32,7 +33,7 @@ def load(name):
 def test_ids_equal_the_library_s_and_decode_to_the_text(spark, name):
     bpe, encode = load(name)
     long_words = [
-        *("a" * length for length in (253, 254, 255, 256, 257, 100_001)),
+        *("a" * length for length in (59, 60, 61, 62, 63, 64, 100_001)),
         " " * 999 + "!?" * 300 + "日本" * 200,
         "".join(random.Random(0).choices("theisn", k=1500)),
     ]
@@ -45,6 +46,18 @@ def test_ids_equal_the_library_s_and_decode_to_the_text(spark, name):
     assert_same_rows(found, expected)
 
 
+def test_every_token_comes_of_merges_of_ascending_rank_as_the_fold_assumes():
+    ranks = load("byte_bpe_50k.tiktoken")[0].ranks
+    MergeRules.from_ranks({token.decode("latin-1"): rank for token, rank in ranks.items()})
+
+
+def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark):
+    bpe, encode = load("byte_bpe_50k.tiktoken")
+    # A deliberately corrupted text.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    assert tuples(bpe.encode(docs)) == [(1, encode("a\N{REPLACEMENT CHARACTER}b"))]
+
+
 def test_ids_that_end_inside_a_character_decode_to_its_bytes(spark):
     bpe, encode = load("byte_bpe_50k.tiktoken")
     (decoded,) = spark.range(1).select(bpe.decode(F.lit(encode("😀")[:1]))).first()
@@ -60,9 +73,9 @@ def test_a_corpus_without_words_has_no_ids_and_nothing_is_shuffled(spark, rows):
 
 def test_the_query_matches_the_library_on_the_sample(spark, sample_extract):
     _, encode = load("byte_bpe_50k.tiktoken")
-    expected = [
-        (doc_id, len(ids), sha256(little_endian(ids)).hexdigest(), sha256(text.encode()).hexdigest())
-        for doc_id, text in sample_texts(sample_extract).items()
-        for ids in [encode(text)]
-    ]
+    expected = []
+    for doc_id, text in sample_texts(sample_extract).items():
+        ids = encode(text)
+        digests = (sha256(content).hexdigest() for content in (little_endian(ids), text.encode()))
+        expected.append((doc_id, len(ids), *digests))
     assert_same_rows(tuples(queries.byte_bpe(spark, sample_extract)), expected)
