@@ -130,8 +130,8 @@ def top_inner_products(
 
     Both inputs come from ``integer_vectors``. Ties go to the smaller ``vec_id``, and rows with the
     query's own id are no candidates. A shorter vector is filled up with zeros. Repeated candidates
-    each take a rank; a repeated query id is asked once, with its greatest vector. Without queries or
-    candidates there are no rows.
+    each take a rank; a repeated query id is asked once, with its greatest vector. Without queries
+    or candidates there are no rows.
     """
     ship_library(vectors.sparkSession)
     # Dealt by position, so that equal ids or vectors spread too; stored, so that retries agree.

@@ -25,7 +25,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 
 def _source_key() -> Column:
-    """Never null, so that it can be joined on, and in code point order with the null source last."""
+    """Never null, so that it can be joined on. It sorts by code point, the null source last."""
     return F.struct(F.isnull("source").alias("unnamed"), F.col("source").alias("name"))
 
 
@@ -141,8 +141,8 @@ def budget_thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
     ``sizes`` has ``(source, draw, size)``; ``budgets`` has ``(source, source_size, tier, budget)``
     with any number of tiers per source. The result is ``(source, tier, threshold)``.
 
-    Each level sums the words per source and hash bucket, and finds the bucket in which a budget runs
-    out. The next level looks only inside that bucket, until it holds a single draw.
+    Each level sums the words per source and hash bucket, and finds the bucket in which a budget
+    runs out. The next level looks only inside that bucket, until it holds a single draw.
     """
     is_partial = (F.col("budget") > 0) & (F.col("budget") < F.col("source_size"))
     all_or_none = F.when(F.col("budget") > 0, 1 << _DRAW_BITS).otherwise(0)

@@ -4,8 +4,8 @@ Two texts are *linked* if the probability Jaccard similarity of their weighted w
 a threshold, and a class is a connected set of links. Identical texts count as one *node*. Nodes
 that agree in a band of their signatures share a *bucket*, and are compared in two passes:
 
-1. Each node is verified against one leader of its buckets. That is linear, and already joins most of
-   a large group of near copies.
+1. Each node is verified against one leader of its buckets. That is linear, and already joins most
+   of a large group of near copies.
 2. In buckets that still hold several classes, all pairs from different classes are screened by
    their signatures, in tiles of bounded size, and the plausible ones are verified. So no bucket is
    capped, yet no pairs are shuffled: a node travels with the list of its partners.
@@ -52,7 +52,7 @@ _REQUESTS = "tile long, node long, root long, load long, partners array<long>"
 
 @dataclass(frozen=True)
 class Similarity:
-    """What counts as similar. By default, a pair just at the threshold is missed once in 200,000."""
+    """What counts as similar. By default, one in 200,000 pairs at the threshold is missed."""
 
     threshold: float = 0.8
     shingle_words: int = 5
@@ -103,7 +103,7 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one unchanged row of each class of ``near_duplicate_classes``, with its smallest id."""
+    """One unchanged row, with the smallest id, of each class of ``near_duplicate_classes``."""
     shared = store(_classify(docs, similarity, _BLOCK_NODES, "root").where(F.col("class_size") > 1))
     keepers = shared.where("kept").groupBy("root").agg(F.min("digest").alias("kept_digest"))
     stays = (F.col("digest") == F.col("kept_digest")).alias("stays")
@@ -130,7 +130,11 @@ def _classify(docs: DataFrame, similarity: Similarity, block_nodes: int, *extra:
     )
     nodes = store(
         rows.groupBy("digest", "load")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
+            F.first("bands").alias("bands"),
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = store(_bucket_members(nodes))
@@ -157,7 +161,7 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``(band, leader, node, load)`` in shared buckets; a band and its lowest node name a bucket."""
+    """``(band, leader, node, load)`` in shared buckets, each named by band and lowest node."""
     banded = nodes.select("node", "load", F.posexplode("bands").alias("band", "value"))
     shared = (
         banded.groupBy("band", "value")
@@ -220,7 +224,7 @@ def _screen_buckets(members: DataFrame, nodes: DataFrame, similarity: Similarity
     in_main, draw = F.col("root") == F.col("main_root"), F.xxhash64("node")
     block = F.when(in_main, -1 - F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, "blocks"))
     met = F.sequence(F.when(in_main, 0).otherwise(-F.col("main_blocks")), F.col("blocks") - 1)
-    placed = lookup(members, mixed, bucket).select("*", block.alias("block"), F.explode(met).alias("met"))
+    placed = lookup(members, mixed, bucket).withColumns({"block": block, "met": F.explode(met)})
     tiled = placed.select(
         F.xxhash64(*bucket, F.least("block", "met"), F.greatest("block", "met")).alias("tile"),
         F.signum(F.col("block") - F.col("met")).cast("int").alias("side"),
@@ -262,7 +266,7 @@ def _screen(pack: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 def _verify(requests: DataFrame, texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
-    """Enough ``(source, target)`` links between roots to connect all requested pairs that are similar."""
+    """Enough ``(source, target)`` links between roots to connect all similar requested pairs."""
     wishes = F.flatten(F.collect_list(F.when(F.size("partners") > 0, F.col("partners"))))
     merged = _pack(requests).groupBy("pack", "node", "root").agg(wishes.alias("partners"))
     packs = lookup(merged, texts, "node").groupBy("pack")

@@ -61,8 +61,8 @@ def signatures(shingles: Shingles, registers: int) -> np.ndarray:
 
     Every shingle is a Poisson process whose rate is its weight. Each arrival goes to a random
     register, which keeps the shingle that arrives first. Two texts then agree in a register with a
-    probability equal to their similarity. A shingle stops as soon as its clock has passed the latest
-    time in its text's registers, which in a long text is mostly after one arrival.
+    probability equal to their similarity. A shingle stops as soon as its clock has passed the
+    latest time in its text's registers, which in a long text is mostly after one arrival.
     """
     earliest = np.full(len(shingles.counts) * registers, np.inf)
     winners = np.zeros(len(earliest), np.uint64)
@@ -108,7 +108,7 @@ class Comparer:
         return in_text, self.weights[theirs]
 
     def upper_bounds(self, text: int, others: np.ndarray) -> np.ndarray:
-        """At least the similarity to each of ``others``; the same where shared weights are equal."""
+        """At least the similarity to each of ``others``, and exact if shared weights agree."""
         x, y = self._aligned(text, others)
         starts = offsets_of(self.counts[others])[:-1]
         unshared = np.repeat(np.add.reduceat(y * (x == 0), starts), self.counts[others])

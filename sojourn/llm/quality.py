@@ -62,7 +62,7 @@ def _ramps(statistics: np.ndarray, knots: np.ndarray) -> np.ndarray:
 
 
 def fit_preferences(statistics: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> Ranker:
-    """Fit on pairs of row numbers, by Newton's method. Without pairs, all texts are equally good."""
+    """Fit on pairs of row numbers, by Newton's method. Without pairs, all texts are equal."""
     known = statistics if len(statistics) else np.zeros((1, statistics.shape[1]))
     knots = np.quantile(known, _KNOT_LEVELS, axis=0).T
     features = _ramps(statistics, knots)
@@ -152,9 +152,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn to prefer documents whose ``labels`` row ``(doc_id, quality)`` says 1 to those with 0.
 
-    The fit uses at most ``max_rows`` labelled documents, chosen by a hash of their ids. Null labels,
-    null ids and ids with contradicting labels are ignored, and repeated rows count once. With
-    labels of one kind every document is judged that way, and without any all are accepted.
+    The fit uses at most ``max_rows`` labelled documents, chosen by a hash of their ids. Null
+    labels, null ids and ids with contradicting labels are ignored, and repeated rows count once.
+    With labels of one kind every document is judged that way, and without any all are accepted.
     """
     chosen = (
         labels.where(F.isnotnull("doc_id") & F.col("quality").isin(0, 1))

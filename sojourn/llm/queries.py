@@ -121,7 +121,7 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's class of near duplicates, by shingles of five words and a similarity of 0.8."""
+    """Each document's class of near duplicates, by five-word shingles and a similarity of 0.8."""
     return near_duplicate_classes(read_table(spark, folder, "documents"))
 
 

@@ -38,7 +38,7 @@ class Symbols(NamedTuple):
         )
 
     def joined(self, glued: np.ndarray) -> tuple["Symbols", np.ndarray, np.ndarray]:
-        """Join each symbol to the next where ``glued``. Also give each result's first part and size."""
+        """Join symbols to the next where ``glued``, and give each result's first part and size."""
         cuts = np.flatnonzero(np.concatenate(([True], ~glued, [True])))
         firsts = cuts[:-1]
         joined = self.names[firsts], self.bounds[cuts], self.low[firsts], self.high[cuts[1:] - 1]
@@ -86,8 +86,8 @@ def window_anchors(words: np.ndarray, window: int, min_words: int) -> tuple[np.n
     """Choose for every window of word hashes a symbol that is decided by the window's words alone.
 
     Returns the symbols' names, and for each window's start the number of its symbol, or -1 if none
-    has ``min_words``. Equal windows get equal names. The symbol with the shortest context is chosen,
-    as it serves the most neighbouring windows too.
+    has ``min_words``. Equal windows get equal names. The symbol with the shortest context is
+    chosen, as it serves the most neighbouring windows too.
     """
     count = len(words) - window + 1
     if count <= 0:

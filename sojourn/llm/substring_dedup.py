@@ -51,9 +51,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     Gives ``(doc_id, n_words, n_removed, text, removed)`` for every row: the kept words joined by
     single spaces, and the removed ranges of word numbers. Windows are judged on the input.
 
-    A null text has no words, and a text shorter than a window loses none. Repeats within a document,
-    or among rows with the same id, stay. A row with a null id neither loses words nor takes any.
-    Other columns are ignored, and no documents give no rows.
+    A null text has no words, and a text shorter than a window loses none. Repeats within a
+    document, or among rows with the same id, stay. A row with a null id neither loses words nor
+    takes any. Other columns are ignored, and no documents give no rows.
     """
     texts = docs.select(
         F.col("doc_id").cast("long"),
@@ -186,13 +186,13 @@ def _cut(rows: pa.RecordBatch) -> pa.RecordBatch:
     data[words.ends[followed]], stays[words.ends[followed]] = 0x20, True
     sizes = np.where(is_removed, 0, words.ends - words.starts)
     sizes[followed] += 1
-    offsets = offsets_of(sizes)[words.offsets].astype(np.int32)
+    offsets = pa.py_buffer(offsets_of(sizes)[words.offsets].astype(np.int32))
     return pa.record_batch(
         {
             "doc_id": rows["doc_id"],
             "n_words": words.counts,
             "n_removed": np.bincount(owners[is_removed], minlength=len(rows)),
-            "text": pa.StringArray.from_buffers(len(rows), *map(pa.py_buffer, (offsets, data[stays]))),
+            "text": pa.StringArray.from_buffers(len(rows), offsets, pa.py_buffer(data[stays])),
             "removed": lists_of(removed, np.searchsorted(starts, words.offsets)),
         }
     )

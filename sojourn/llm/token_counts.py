@@ -1,8 +1,8 @@
 """Count tokens without producing them, by running a compiled transducer over chunks in parallel.
 
 Texts are cut into short chunks, wherever the cuts may fall, and all chunks of a batch advance in
-step. A chunk is summarised by a *state map*: for each state in which it may be entered, the state in
-which it is left and the tokens emitted. Such maps compose associatively, so a prefix scan joins
+step. A chunk is summarised by a *state map*: for each state in which it may be entered, the state
+in which it is left and the tokens emitted. Such maps compose associatively, so a prefix scan joins
 them in a logarithmic number of steps. One long text is thus read as fast as many short ones.
 """
 
@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sojourn.llm.arrays import bytes_of, offsets_of, owners_of, ranges, valid_unicode
 from sojourn.llm.runtime import text_function, whole_text

@@ -35,8 +35,8 @@ class MergeRules:
 
     ``right_part`` is the right half of a piece's last merge, or -1 for a single character.
     ``merges`` has the columns ``(left, right, rank)``. ``left_edges`` has ``(part, piece, until)``:
-    while ``piece`` is being built, ``part`` is its leftmost symbol until the merge of rank ``until``.
-    Both are sorted by their first column.
+    while ``piece`` is being built, ``part`` is its leftmost symbol until the merge of rank
+    ``until``. Both are sorted by their first column.
     """
 
     pieces: list[str]
@@ -141,7 +141,7 @@ class State(NamedTuple):
 
 
 class Transducer:
-    """Numbered states, and a table whose entries pack a target state and a count; 0 is uncompiled."""
+    """Numbered states, and a table that packs each target state and count; 0 is uncompiled."""
 
     NEUTRAL = 0
 

@@ -46,7 +46,7 @@ def _with_parts(urls: DataFrame) -> DataFrame:
 
 
 def _ruling(rules: Sequence[Rule]) -> Column:
-    """The ``(name, verdict)`` of the longest rule that fits; then the longer host wins, then block."""
+    """The ``(name, verdict)`` of the longest fitting rule; ties go to longer hosts, then block."""
     ranked = sorted(rules, key=lambda rule: (len(rule.name), len(rule.host), rule.verdict == BLOCK))
     outcomes = [
         F.when(rule.fits(), F.struct(F.lit(rule.name), F.lit(rule.verdict)))
@@ -66,7 +66,7 @@ def _suffixes() -> dict[str, Column]:
 
 
 def _entropy(text: Column) -> Column:
-    """Bits per character. Each character of the sorted text adds its part of ``count * log count``."""
+    """Bits per character. Each of the sorted characters adds its part of ``count * log count``."""
 
     def count_log_count(count: Column) -> Column:
         return count * F.log2(F.greatest(count, F.lit(1)))
@@ -150,7 +150,7 @@ class UrlModel:
 
 
 def labels_from_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``(url, blocked)`` for the pages that a rule decides, from which trees can extend the rules."""
+    """``(url, blocked)`` for the pages that a rule decides, so that trees can extend the rules."""
     blocked = (_ruling(rules)["verdict"] == BLOCK).alias("blocked")
     return _with_parts(pages.select("url")).select("url", blocked).where(F.isnotnull("blocked"))
 
@@ -186,9 +186,10 @@ def judge_urls(
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and the trees' ``risk`` to rows with a ``url``.
 
-    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case, and the
-    path runs on to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. The longest
-    rule that fits decides; if none does, ``rule`` is null and a risk above ``max_risk`` blocks.
+    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case, and
+    the path runs on to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. The
+    longest rule that fits decides; if none does, ``rule`` is null and a risk above ``max_risk``
+    blocks.
 
     Every row, repeated or not, gives one row. Columns with one of the added names are replaced.
     """

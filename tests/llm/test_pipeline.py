@@ -46,7 +46,7 @@ def outputs(spark, tmp_path_factory):
         ("exact_dedup", "near_dedup", [201]),
     ],
 )
-def test_a_filtering_stage_drops_its_cases_and_changes_no_other_row(outputs, before, stage, dropped):
+def test_a_filtering_stage_drops_its_cases_and_changes_no_row(outputs, before, stage, dropped):
     assert outputs[stage][0].asDict().keys() == outputs["input"][0].asDict().keys()
     assert Counter(outputs[stage]) <= Counter(outputs[before])
     gone = Counter(outputs[before]) - Counter(outputs[stage])
