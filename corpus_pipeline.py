@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter by quality, deduplicate, mix the sources and encode.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that its predecessor kept. All but the
-last return the columns of ``docs``, whatever they are. A null text counts as empty, and no documents
-give no rows.
+last return the columns of ``docs``, whatever they are. A null text counts as empty, and no
+documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
