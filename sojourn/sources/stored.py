@@ -16,7 +16,7 @@ files stay as they are until the table is compacted.
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sojourn.errors import ConcurrentWriteError, ConfigurationError
-from sojourn.operators.joins import broadcast_keys, lookup
+from sojourn.operators.joins import broadcast_keys, lookup, narrowed_to
 from sojourn.runtime import empty_frame, side_by_side
 from sojourn.sources.files import Location
 
@@ -35,6 +35,8 @@ _EMPTY_LABEL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # The writes that this process has made. It removes no files but theirs.
 _OWN_WRITES: set[str] = set()
 
+_Scan = Callable[[Sequence[str]], DataFrame]
+
 
 def unescape_label(escaped: str) -> str:
     """Undo the escaping that Spark applies to a value to make it part of a folder's name."""
@@ -143,32 +145,44 @@ class StoredTable:
 
     def read(self, labels: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. A missing table has no rows."""
-        return self._current_rows(self._names(self.labels() if labels is None else labels))
+        names = self._names(labels)
+        return self._current_rows(names, names, self._scan)
+
+    def read_keys(
+        self, batch: DataFrame, count: int, labels: Iterable[str] | None = None
+    ) -> DataFrame:
+        """At least the rows with the keys of a batch of ``count`` rows.
+
+        For a small batch, other rows and other keys' corrections are dropped before any shuffle.
+        """
+        return self._rows_of_keys(self._names(labels), batch, count)
 
     def read_files(self, label: str, files: Sequence[str]) -> DataFrame:
         """The rows in some of a partition's files that no correction hides."""
-        return self._current_rows(self._names([label]), only=files)
+        return self._current_rows(files, self._names([label]), self._scan)
 
     def changes_since(self, version: int, labels: Sequence[str]) -> DataFrame:
         """For the keys written to some partitions of ``extended_since``, their rows then and now.
 
-        ``sign`` is -1 for a row as of ``version`` and 1 for a current one.
+        ``sign`` is -1 for a row as of ``version`` and 1 for a current one. Unchanged rows may come
+        too, with both signs.
         """
         earlier, later = self._split(version, labels)
-        keys = self._scan(later).select(*self.key)
-        keys = broadcast_keys(keys, keys.count())
+        written = self._scan(later)
+        count = written.count()
         then, now = (
-            self._current_rows(names).withColumn("sign", F.lit(sign))
+            self._rows_of_keys(names, written, count).withColumn("sign", F.lit(sign))
             for names, sign in ((earlier, -1), (earlier + later, 1))
         )
-        return then.union(now).join(keys, self.key, "left_semi")
+        return then.union(now)
 
     def files_to_fold(self, label: str) -> set[str]:
         """The files of a partition that hold corrections, or rows that these hide."""
         names = self._names([label])
         if self.commit.corrections.keys().isdisjoint(names):
             return set()
-        corrected = self._scan(names).join(self._latest_corrections(names), self.key, "left_semi")
+        keys = self._latest_corrections(names, self._scan)
+        corrected = self._scan(names).join(keys, self.key, "left_semi")
         found = {tuple(row) for row in corrected.select("write", "_file").distinct().collect()}
         parts = {file: file.removeprefix("write=").split("/") for file in self.files(label)}
         return {file for file, (write, *_, name) in parts.items() if (write, name) in found}
@@ -236,13 +250,14 @@ class StoredTable:
                 (self._data / file).remove_file()
 
     def _superseded(self) -> list[str]:
-        in_use = set(self._names(self.labels()))
+        in_use = set(self._names())
         found = {name for write in self._data.names() for name in self._folders_of(write).values()}
         return sorted({file for name in found - in_use for file, _ in self._files(name)} - in_use)
 
-    def _names(self, labels: Iterable[str]) -> list[str]:
+    def _names(self, labels: Iterable[str] | None = None) -> list[str]:
         folders = self.commit.folders
-        return [name for label in sorted(set(labels)) for name in folders.get(label, [])]
+        chosen = folders if labels is None else set(labels)
+        return [name for label in sorted(chosen) for name in folders.get(label, [])]
 
     def _split(self, version: int, labels: Iterable[str]) -> tuple[list[str], list[str]]:
         """The names that were written up to ``version``, and those written after it."""
@@ -263,17 +278,23 @@ class StoredTable:
             rows = rows.withColumn(self.partition_by, F.coalesce(self.partition_by, F.lit("")))
         return rows
 
-    def _latest_corrections(self, names: Sequence[str]) -> DataFrame:
+    def _rows_of_keys(self, names: Sequence[str], batch: DataFrame, count: int) -> DataFrame:
+        return self._current_rows(
+            names, names, lambda some: narrowed_to(self._scan(some), batch, self.key, count)
+        )
+
+    def _latest_corrections(self, names: Sequence[str], scan: _Scan) -> DataFrame:
         counts = {name: count for name, count in self.commit.corrections.items() if name in names}
-        latest = self._scan(list(counts)).groupBy(*self.key).agg(F.max("write").alias("_latest"))
+        latest = scan(list(counts)).groupBy(*self.key).agg(F.max("write").alias("_latest"))
         return broadcast_keys(latest, sum(counts.values()))
 
-    def _current_rows(self, names: Sequence[str], only: Sequence[str] | None = None) -> DataFrame:
+    def _current_rows(self, names: Sequence[str], among: Sequence[str], scan: _Scan) -> DataFrame:
+        """The rows under ``names`` that none of the corrections ``among`` some names hides."""
         if not names:
             return empty_frame(self.spark, self.schema)
-        rows = self._scan(only or names)
-        if not self.commit.corrections.keys().isdisjoint(names):
-            rows = lookup(rows, self._latest_corrections(names), self.key, "left")
+        rows = scan(names)
+        if not self.commit.corrections.keys().isdisjoint(among):
+            rows = lookup(rows, self._latest_corrections(among, scan), self.key, "left")
             rows = rows.where(F.isnull("_latest") | (F.col("write") >= F.col("_latest")))
         return rows.select(*self.schema.names)
 

@@ -10,7 +10,6 @@ from sojourn.functions.agents import device_type
 from sojourn.functions.months import month_label
 from sojourn.functions.times import floor_minutes
 from sojourn.operators.dedup import session_seconds
-from sojourn.operators.joins import broadcast_keys
 from sojourn.operators.merge import merge_by_key
 from sojourn.runtime import cached
 from sojourn.sources.stored import StoredTable
@@ -147,11 +146,11 @@ def follow_user_activity(
             *(F.col(name).alias(f"last_{name}") for name in ("seq", "session_id", "device")),
         )
         with cached(_add_up(as_totals)) as fresh:
-            count = fresh.count()
-            users = broadcast_keys(fresh.select("user_id"), count)
-            totals = _add_up(table.read().join(users, "user_id", "left_semi").unionByName(fresh))
-            if count:
-                table.correct(totals, {"": count}, progress=number)
+            if not table.exists():
+                table.append(fresh, progress=number)
+            elif count := fresh.count():
+                stored = table.read_keys(fresh, count).join(fresh, "user_id", "left_semi")
+                table.correct(_add_up(stored.unionByName(fresh)), {"": count}, progress=number)
 
     narrow = collection.select(
         "seq", "session_id", "user_id", "start_time", session_seconds(), "device"
@@ -166,7 +165,7 @@ def _add_up(totals: DataFrame) -> DataFrame:
         .agg(
             F.sum("total_sessions").alias("total_sessions"),
             F.min("first_start").alias("first_start"),
-            F.sum("seconds").alias("seconds"),
+            F.sum("seconds").cast("decimal(38,6)").alias("seconds"),
             latest.alias("latest"),
         )
         .select("*", "latest.*")

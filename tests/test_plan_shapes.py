@@ -19,7 +19,7 @@ from sojourn.plans.replication import measure
 from sojourn.quality import audit, export_checks
 from sojourn.sources.extracts import read_table
 from sojourn.streaming.activity import in_touched_ranges
-from tests.support import at, executed_plan, frame, settings
+from tests.support import at, executed_plan, frame, settings, work_done
 
 # Thresholds at which a few thousand rows behave like terabytes.
 AS_IF_LARGE = {
@@ -117,10 +117,18 @@ def test_hiding_corrected_rows_splits_a_key_that_is_stored_very_often(spark, ske
         assert "skew=true" in executed_plan(table.read())
 
 
+def test_reading_a_few_keys_shuffles_no_other_key_s_corrections(spark, warehouse):
+    table = warehouse.table("totals", "id long", key=["id"])
+    for _ in range(2):
+        table.correct(spark.range(1000), {"": 1000})
+    rows = table.read_keys(spark.range(3), 3)
+    assert work_done(spark, rows.collect)[0] <= 6 and rows.count() == 3
+
+
 def test_an_upsert_compares_without_reading_stored_payloads(table, warehouse):
     warehouse.replica.overwrite(table("session_replica"))
     _, batch = measure(stage_sessions(table("user_sessions")))
-    plan = executed_plan(pending_changes(batch, warehouse.replica.read()))
+    plan = executed_plan(pending_changes(batch, warehouse.replica))
     of_replica = [columns for columns in columns_read(plan) if "partition_month" in columns]
     assert of_replica and not any({"data", "parsed"} & columns for columns in of_replica)
 
