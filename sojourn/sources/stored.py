@@ -182,8 +182,9 @@ class StoredTable:
         if self.commit.corrections.keys().isdisjoint(names):
             return set()
         keys = self._latest_corrections(names, self._scan)
-        corrected = self._scan(names).join(keys, self.key, "left_semi")
-        found = {tuple(row) for row in corrected.select("write", "_file").distinct().collect()}
+        rows = self._scan(names).select(*self.key, "write", "_metadata.file_name")
+        corrected = rows.join(keys, self.key, "left_semi").select("write", "file_name")
+        found = {tuple(row) for row in corrected.distinct().collect()}
         parts = {file: file.removeprefix("write=").split("/") for file in self.files(label)}
         return {file for file, (write, *_, name) in parts.items() if (write, name) in found}
 
@@ -270,10 +271,9 @@ class StoredTable:
         return [(f"{folder}/{file}", size) for file, size in sizes if file.endswith(".parquet")]
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
-        """All rows under ``names``, hidden ones too, each with its ``write`` and ``_file``."""
+        """All rows under ``names``, hidden ones too, each with its ``write``."""
         reader = self.spark.read.schema(self.schema).option("basePath", self._data.path)
         rows = reader.parquet(*((self._data / name).path for name in names))
-        rows = rows.withColumn("_file", F.col("_metadata.file_name"))
         if self.partition_by:
             rows = rows.withColumn(self.partition_by, F.coalesce(self.partition_by, F.lit("")))
         return rows
