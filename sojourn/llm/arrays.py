@@ -1,6 +1,6 @@
 """NumPy and Arrow steps that tasks apply to a batch of texts."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 # Texts are handled in slices of this size, so that the temporary arrays stay small.
-SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 20
 _SLICE_ROWS = 1 << 14
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -82,10 +82,25 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+def slices(texts: pa.Array, max_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     return portions(pc.binary_length(texts).to_numpy(), max_bytes)
 
 
+def blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Gather rows that have a ``text`` into tables of about ``size`` bytes."""
+    # Arrow's own allocator would hold on to the memory of earlier blocks.
+    pa.set_memory_pool(pa.system_memory_pool())
+    gathered, total = [], 0
+    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        gathered.append(rows)
+        if (total := total + rows.nbytes) >= size:
+            yield pa.Table.from_batches(gathered)
+            gathered, total = [], 0
+    if gathered:
+        yield pa.Table.from_batches(gathered)
+    pa.default_memory_pool().release_unused()
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 

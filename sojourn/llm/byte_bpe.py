@@ -20,11 +20,11 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.llm.arrays import lists_of, valid_unicode
+from sojourn.llm.arrays import blocks, lists_of, slices
 from sojourn.llm.phrases import SPLIT_PATTERN, per_phrase
-from sojourn.llm.runtime import map_text_slices, whole_text
+from sojourn.llm.runtime import prepare_python_tasks, whole_text
 
-_BLOCK_BYTES = 32 << 20
+_BLOCK_BYTES = 16 << 20
 _BLOCK = "words array<binary>, docs array<struct<doc_id: long, words: array<int>>>"
 
 # A word's cuts, before each byte and after the last, are the bits from 1 up of a 64-bit integer.
@@ -74,8 +74,11 @@ class ByteBpe:
         A null or empty text has no ids. Repeated rows and null ids each give their row, other
         columns are ignored, and no documents give no rows.
         """
+        prepare_python_tasks(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        blocks = map_text_slices(texts, _number_words, _BLOCK, block_bytes)
+        numbered = texts.mapInArrow(
+            lambda batches: map(_number_words, blocks(batches, block_bytes)), _BLOCK
+        )
 
         def assemble(word_ids: Column) -> Column:
             def document(doc: Column) -> Column:
@@ -92,7 +95,7 @@ class ByteBpe:
                 sizes, "array<int>", lambda sizes_of: _encode_words(merge_of, sizes_of)
             ),
         )
-        return blocks.select(F.inline(_let(encoded, assemble)))
+        return numbered.select(F.inline(_let(encoded, assemble)))
 
     def decode(self, ids: Column) -> Column:
         """The bytes of ``ids``, whether or not they are whole characters. An unknown id fails."""
@@ -219,25 +222,28 @@ def _sweep(word: Column, merge_of: Lookup) -> Column:
     return F.transform(parts(final), lambda part: F.unhex(part))
 
 
-def _number_words(block: pa.RecordBatch) -> pa.RecordBatch:
+def _split(phrases: pa.Array) -> pa.ListArray:
+    is_word = pc.match_substring_regex(phrases, _ONE_WORD).to_numpy(zero_copy_only=False)
+    whole = lists_of(phrases.filter(is_word), np.arange(is_word.sum() + 1))
+    parted = map(regex.compile(SPLIT_PATTERN).findall, phrases.filter(~is_word).to_pylist())
+    places = np.where(is_word, np.cumsum(is_word), len(whole) + np.cumsum(~is_word)) - 1
+    return pa.concat_arrays([whole, pa.array(parted, whole.type)]).take(places)
+
+
+def _number_words(block: pa.Table) -> pa.RecordBatch:
     """One row with the bytes of the block's distinct words, and each document as their numbers."""
-    split = regex.compile(SPLIT_PATTERN).findall
     distinct = None
 
     def word_numbers(phrases: pa.Array) -> pa.ListArray:
         nonlocal distinct
-        is_word = pc.match_substring_regex(phrases, _ONE_WORD).to_numpy(zero_copy_only=False)
-        whole = lists_of(phrases.filter(is_word), np.arange(is_word.sum() + 1))
-        parted = pa.array(list(map(split, phrases.filter(~is_word).to_pylist())), whole.type)
-        places = np.where(is_word, np.cumsum(is_word), len(whole) + np.cumsum(~is_word)) - 1
-        words = pa.concat_arrays([whole, parted]).take(places)
+        words = pa.concat_arrays([_split(phrases[part]) for part in (slice(0), *slices(phrases))])
         numbered = words.values.dictionary_encode()
         distinct = numbered.dictionary
         return lists_of(numbered.indices, words.offsets)
 
-    numbers = per_phrase(valid_unicode(block["text"]), word_numbers)
+    numbers, ids = per_phrase(block["text"], word_numbers), block["doc_id"].combine_chunks()
     columns = {
         "words": distinct.cast(pa.binary()),
-        "docs": pa.StructArray.from_arrays([block["doc_id"], numbers], ["doc_id", "words"]),
+        "docs": pa.StructArray.from_arrays([ids, numbers], ["doc_id", "words"]),
     }
     return pa.record_batch({name: lists_of(rows, [0, len(rows)]) for name, rows in columns.items()})

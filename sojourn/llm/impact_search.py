@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sojourn.llm.arrays import run_bounds
-from sojourn.llm.runtime import ship_library, store_and_count
+from sojourn.llm.runtime import prepare_python_tasks, store_and_count
 from sojourn.operators.ordering import top_per_group
 
 _SHARD_ROWS = 8192
@@ -133,7 +133,7 @@ def top_inner_products(
     each take a rank; a repeated query id is asked once, with its greatest vector. Without queries
     or candidates there are no rows.
     """
-    ship_library(vectors.sparkSession)
+    prepare_python_tasks(vectors.sparkSession)
     # Dealt by position, so that equal ids or vectors spread too; stored, so that retries agree.
     vectors, row_count = store_and_count(
         vectors.select("vec_id", "vector", F.monotonically_increasing_id().alias("position"))

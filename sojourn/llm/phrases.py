@@ -10,7 +10,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from sojourn.llm.arrays import bytes_of, is_space, lists_of
+from sojourn.llm.arrays import bytes_of, is_space, lists_of, slices, valid_unicode
 
 # The published pattern by which byte-level vocabularies of the GPT-2 family split text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -21,18 +21,31 @@ for _space in filter(str.isspace, map(chr, range(0x80, 0x3001))):
     _WIDE_SPACE_ENDS[tuple(_space.encode()[-2:])] = True
 
 
-def per_phrase(texts: pa.Array, translate: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    """For each text, the concatenated lists that ``translate`` gives for its phrases."""
-    data, bounds = bytes_of(texts)
+def _cut(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The phrases of all texts, and where each text's begin."""
+    data, bounds = bytes_of(valid_unicode(texts))
     space = is_space(data)
     cuts = np.zeros(len(data) + 1, bool)
     np.greater(space[1:], space[:-1], out=cuts[1:-1])
     wide = np.flatnonzero(cuts[1:] & (data >= 0x80))
     cuts[wide + 1] = ~_WIDE_SPACE_ENDS[data[wide - 1], data[wide]]
     cuts[bounds] = True
-
-    offsets = np.flatnonzero(cuts)
-    buffers = pa.py_buffer(offsets), pa.py_buffer(data)
-    phrases = pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers).dictionary_encode()
-    lists = translate(phrases.dictionary).take(phrases.indices)
-    return lists_of(lists.values, lists.offsets.to_numpy()[np.searchsorted(offsets, bounds)])
+    offsets = np.flatnonzero(cuts).astype(np.int32)
+    phrases = pa.StringArray.from_buffers(len(offsets) - 1, *map(pa.py_buffer, (offsets, data)))
+    return phrases.dictionary_encode(), np.searchsorted(offsets, bounds)
+
+
+def per_phrase(
+    texts: pa.ChunkedArray, translate: Callable[[pa.Array], pa.ListArray]
+) -> pa.ListArray:
+    """For each text, the joined lists of integers that ``translate`` gives for its phrases."""
+    parts = [_cut(chunk[part]) for chunk in texts.chunks for part in slices(chunk)]
+    numbered = pa.chunked_array([phrases.dictionary for phrases, _ in parts], pa.string())
+    numbered = numbered.combine_chunks().dictionary_encode()
+    translated, first = translate(numbered.dictionary), 0
+    results = [translated[:0]]
+    for phrases, bounds in parts:
+        lists = translated.take(numbered.indices[first:].take(phrases.indices))
+        results.append(lists_of(lists.values, lists.offsets.to_numpy()[bounds]))
+        first += len(phrases.dictionary)
+    return pa.concat_arrays(results)

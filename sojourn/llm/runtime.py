@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import sojourn
-from sojourn.llm.arrays import SLICE_BYTES, slices
+from sojourn.llm.arrays import slices
 from sojourn.runtime import default_settings, materialise_with_totals, scratch_folder
 from sojourn.sources.files import Location
 
 # Once a step is stored, nothing reads its shuffle files again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Python's memory lies outside an executor's heap, and Spark's usual batches of text are large.
+_SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
 _MAX_BROADCAST_ROWS = 500_000
 
 
@@ -51,9 +54,11 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= _MAX_BROADCAST_ROWS else rows
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let Python tasks import this library, even on executors where it is not installed."""
+def prepare_python_tasks(spark: SparkSession) -> None:
+    """Let tasks import this library wherever they run, and by default keep their batches small."""
     _ship_once(spark.sparkContext)
+    if spark.conf.get(_SMALL_BATCHES[0], None) is None:
+        spark.conf.set(*_SMALL_BATCHES)
 
 
 @cache
@@ -74,7 +79,7 @@ def text_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], return_type: str
 ) -> Callable[[Column], Column]:
     """A column function that applies ``compute`` to slices of texts without nulls."""
-    ship_library(spark)
+    prepare_python_tasks(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
@@ -83,17 +88,14 @@ def text_function(
 
 
 def map_text_slices(
-    rows: DataFrame,
-    compute: Callable[[pa.RecordBatch], pa.RecordBatch],
-    schema: str,
-    max_bytes: int = SLICE_BYTES,
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Replace each slice of ``rows``, whose ``text`` is never null, by any number of rows."""
-    ship_library(rows.sparkSession)
+    prepare_python_tasks(rows.sparkSession)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"], max_bytes):
+            for part in slices(batch["text"]):
                 yield compute(batch[part])
 
     return rows.mapInArrow(apply, schema)

@@ -35,7 +35,7 @@ from tokenizers import Tokenizer
 from sojourn.errors import SojournError
 from sojourn.llm.arrays import lists_of, offsets_of, portions, run_bounds, slices, valid_unicode
 from sojourn.llm.phrases import per_phrase
-from sojourn.llm.runtime import broadcast_if_few, ship_library, store, store_and_count, whole_text
+from sojourn.llm.runtime import broadcast_if_few, prepare_python_tasks, store, store_and_count, whole_text
 from sojourn.operators.ordering import running_total
 from sojourn.sources.files import Location
 
@@ -69,11 +69,11 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_phrase = _is_plain_byte_level(json.loads(definition))
-        self.phrases, self.ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+        self.phrases, self.ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         texts = valid_unicode(texts)
-        return per_phrase(texts, self._recall) if self.by_phrase else self._tokenize(texts)
+        return per_phrase(pa.chunked_array([texts]), self._recall) if self.by_phrase else self._tokenize(texts)
 
     def _tokenize(self, texts: pa.Array) -> pa.ListArray:
         lists = [pa.array([], _IDS)]
@@ -162,7 +162,7 @@ def write_token_store(
     root = Location(spark, folder)
     if root.names():
         raise FileExistsError(f"{folder} is not empty")
-    ship_library(spark)
+    prepare_python_tasks(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     encoder = _encoder(definition)
@@ -253,7 +253,7 @@ class TokenStore:
 
         Only the frames of those documents are fetched, neighbouring ones in a single read.
         """
-        ship_library(self.spark)
+        prepare_python_tasks(self.spark)
         root = Location(self.spark, self.folder)
         manifest = Manifest(**json.loads((root / "manifest.json").read_text()))
         dictionary, uri = (root / manifest.dictionary_file).read_bytes(), root.uri()
