@@ -96,8 +96,9 @@ def test_a_passage_is_found_at_the_end_of_a_very_long_text(spark):
     assert_same_rows(tuples(result, "doc_id", "n_removed"), [(1, 0), (2, 70), (3, 250_000)])
 
 
-def test_no_documents_give_no_rows(spark):
-    assert remove_repeats(corpus(spark, [])).count() == 0
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, " ")]])
+def test_a_corpus_without_words_loses_nothing(spark, rows):
+    assert_same_rows(tuples(remove_repeats(corpus(spark, rows))), list(brute_force(rows, 50)))
 
 
 def test_the_query_matches_its_sql(spark, sample_extract):
