@@ -20,7 +20,7 @@ from sojourn.llm.quality import QualityModel, fit_quality_model
 from sojourn.llm.substring_dedup import remove_repeats
 from sojourn.llm.token_counts import count_tokens
 from sojourn.llm.token_store import write_token_store
-from sojourn.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, labels_from_rules
+from sojourn.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, weak_labels
 from sojourn.runtime import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -34,6 +34,9 @@ URL_RULES = (
     Rule(BLOCK, "net", "/fr/"),
 )
 
+# Words for the usual categories of blocklists.
+UNSAFE_HOST_WORDS = ("adult", "betting", "casino", "malware", "phishing", "porn", "spam", "xxx")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -57,7 +60,8 @@ def _ids_digest(digest: Callable[[memoryview], int | str], return_type: str) ->
 
 
 def _is_held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    """A fifth of the ids, and no null one."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
 def trained_quality_model(docs: DataFrame, folder: str) -> QualityModel:
@@ -109,9 +113,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:
-    """A verdict for each page. The trees learn from the pages that ``URL_RULES`` decide."""
+    """A verdict for each page. For want of true labels, the trees learn from weak ones."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    model = fit_url_model(labels_from_rules(pages, URL_RULES))
+    model = fit_url_model(weak_labels(pages, URL_RULES, UNSAFE_HOST_WORDS))
     return judge_urls(pages, URL_RULES, model).drop("url")
 
 

@@ -149,10 +149,17 @@ class UrlModel:
         return scored.withColumn("risk", vector_to_array(F.col("probability"))[1])
 
 
-def labels_from_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``(url, blocked)`` for the pages that a rule decides, so that trees can extend the rules."""
-    blocked = (_ruling(rules)["verdict"] == BLOCK).alias("blocked")
-    return _with_parts(pages.select("url")).select("url", blocked).where(F.isnotnull("blocked"))
+def weak_labels(pages: DataFrame, rules: Sequence[Rule], unsafe_words: Sequence[str]) -> DataFrame:
+    """``(url, blocked)`` for a crawl that nobody has labelled.
+
+    A URL has the verdict of its rule, or else is blocked if its host has one of the lower-case
+    ``unsafe_words``. The rest of the crawl stands for what is allowed; without it, trees would take
+    one blocked section of a top-level domain as a reason to block all of it.
+    """
+    host_words = F.split("host", "[^a-z]+")
+    is_unsafe = F.arrays_overlap(host_words, F.lit(list(unsafe_words)).cast("array<string>"))
+    blocked = F.coalesce(_ruling(rules)["verdict"] == BLOCK, is_unsafe)
+    return _with_parts(pages.select("url")).select("url", blocked.alias("blocked"))
 
 
 def fit_url_model(

@@ -80,8 +80,11 @@ def test_without_labels_only_rules_block_and_no_pages_give_no_rows(spark, model)
     assert judge_urls(frame(spark, [], PAGES), queries.URL_RULES, model).count() == 0
 
 
-def test_on_the_sample_the_trees_agree_with_the_rules(spark, sample_extract):
+def test_on_the_sample_the_trees_agree_with_the_rules_and_block_few_others(spark, sample_extract):
     judged = queries.url_filter(spark, sample_extract)
     assert judged.columns == ["page_id", "host", "path", "rule", "verdict", "risk"]
-    ruled = [row for row in judged.collect() if row.rule]
+    rows = judged.collect()
+    others = [row.verdict for row in rows if not row.rule]
+    assert 0 < others.count("block") < 0.2 * len(others)
+    ruled = [row for row in rows if row.rule]
     assert sum((row.risk > 0.5) == (row.verdict == "block") for row in ruled) >= 0.9 * len(ruled)
