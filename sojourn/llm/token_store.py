@@ -33,9 +33,23 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sojourn.errors import SojournError
-from sojourn.llm.arrays import lists_of, offsets_of, portions, run_bounds, slices, valid_unicode
+from sojourn.llm.arrays import (
+    blocks,
+    lists_of,
+    offsets_of,
+    portions,
+    run_bounds,
+    slices,
+    valid_unicode,
+)
 from sojourn.llm.phrases import per_phrase
-from sojourn.llm.runtime import broadcast_if_few, prepare_python_tasks, store, store_and_count, whole_text
+from sojourn.llm.runtime import (
+    broadcast_if_few,
+    prepare_python_tasks,
+    store,
+    store_and_count,
+    whole_text,
+)
 from sojourn.operators.ordering import running_total
 from sojourn.sources.files import Location
 
@@ -45,7 +59,8 @@ _SHORT_TEXT_BYTES = 8192
 _DICTIONARY_BYTES = 64 << 10
 
 _BLOCK_BYTES = 8 << 20
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 32 << 20
+_PHRASES_PER_CALL = 256
 _TOKENS_PER_READ = 1 << 20
 
 _IDS = pa.list_(pa.int32())
@@ -70,21 +85,36 @@ class Encoder:
         self.tokenizer.no_padding()
         self.by_phrase = _is_plain_byte_level(json.loads(definition))
         self.phrases, self.ids = pa.array([], pa.string()), pa.array([], _IDS)
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        texts = valid_unicode(texts)
-        return per_phrase(pa.chunked_array([texts]), self._recall) if self.by_phrase else self._tokenize(texts)
-
-    def _tokenize(self, texts: pa.Array) -> pa.ListArray:
-        lists = [pa.array([], _IDS)]
-        for part in slices(texts):
-            batch = texts[part].to_pylist()
-            encodings = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            lists.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        return pa.concat_arrays(lists)
+        # A byte-level token is spelled with one character for each of its bytes.
+        sizes = {rank: len(token) for token, rank in self.tokenizer.get_vocab().items()}
+        for rank, token in self.tokenizer.get_added_tokens_decoder().items():
+            sizes[rank] = len(token.content.encode())
+        self.token_bytes = np.array([sizes.get(rank, 0) for rank in range(max(sizes) + 1)])
+
+    def encode(self, texts: pa.ChunkedArray) -> pa.ListArray:
+        if self.by_phrase:
+            return per_phrase(texts, self._recall)
+        batches = (valid_unicode(chunk[part]) for chunk in texts.chunks for part in slices(chunk))
+        lists = [pa.array(self._ids(batch.to_pylist()), _IDS) for batch in batches]
+        return pa.chunked_array(lists, _IDS).combine_chunks()
+
+    def _ids(self, inputs: list, **options: bool) -> list[list[int]]:
+        encodings = self.tokenizer.encode_batch_fast(inputs, add_special_tokens=False, **options)
+        return [encoding.ids for encoding in encodings]
+
+    def _tokenize(self, phrases: pa.Array) -> pa.ListArray:
+        """Encode many phrases per call, and part their ids again by counting bytes."""
+        parts = [np.empty(0, np.int32)]
+        for first in range(0, len(phrases), _PHRASES_PER_CALL):
+            some = phrases[first : first + _PHRASES_PER_CALL].to_pylist()
+            parts.append(np.array(self._ids([some], is_pretokenized=True)[0], np.int32))
+        ids, bounds = np.concatenate(parts), offsets_of(pc.binary_length(phrases).to_numpy())
+        return lists_of(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), bounds))
 
     def _recall(self, phrases: pa.Array) -> pa.ListArray:
-        places = pc.index_in(phrases, self.phrases).fill_null(-1).to_numpy().copy()
+        asked = pc.index_in(self.phrases, phrases).fill_null(-1).to_numpy()
+        places = np.full(len(phrases), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = phrases.filter(places < 0)
         places[places < 0] = len(self.phrases) + np.arange(len(new))
         ids = pa.concat_arrays([self.ids, self._tokenize(new)])
@@ -99,6 +129,9 @@ def _is_plain_byte_level(definition: dict) -> bool:
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
+        and definition["model"].get("type") == "BPE"
+        and not definition["model"].get("continuing_subword_prefix")
+        and not definition["model"].get("end_of_word_suffix")
         and not splitter["add_prefix_space"]
         and not any(
             token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
@@ -131,11 +164,11 @@ def _serialised(ids: pa.ListArray, id_type: str, end_id: int) -> list[np.ndarray
     return [closed[a:b] for a, b in pairwise((offsets + np.arange(len(offsets))).tolist())]
 
 
-def _sample_texts(texts: DataFrame) -> pa.Array:
+def _sample_texts(texts: DataFrame) -> pa.ChunkedArray:
     draw = F.xxhash64("doc_id", "text")
     stride = max(1, texts.count() // _SAMPLE_ROWS)
     short = texts.where((draw % stride == 0) & (F.octet_length("text") <= _SHORT_TEXT_BYTES))
-    return short.distinct().orderBy(draw).limit(_SAMPLE_ROWS).toArrow()["text"].combine_chunks()
+    return short.distinct().orderBy(draw).limit(_SAMPLE_ROWS).toArrow()["text"]
 
 
 def _train_dictionary(samples: list[bytes]) -> bytes:
@@ -166,7 +199,7 @@ def write_token_store(
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     encoder = _encoder(definition)
-    id_type = "<u2" if max(end_id, *encoder.tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
+    id_type = "<u2" if max(end_id + 1, len(encoder.token_bytes)) <= 1 << 16 else "<u4"
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     samples = _serialised(encoder.encode(_sample_texts(texts)), id_type, end_id)
     dictionary = _train_dictionary([ids.tobytes() for ids in samples])
@@ -200,8 +233,8 @@ def _write_shard(
     dictionary: bytes,
     uri: str,
 ) -> Iterator[pa.RecordBatch]:
-    blocks = (batch[part] for batch in batches for part in slices(batch["text"], _BLOCK_BYTES))
-    if (first := next(blocks, None)) is None:
+    remaining = blocks(batches, _BLOCK_BYTES)
+    if (first := next(remaining, None)) is None:
         return
     shard = TaskContext.get().partitionId()
     name = f"shards/{shard:07}-{uuid.uuid4().hex}.zst"
@@ -211,13 +244,13 @@ def _write_shard(
     system, root = FileSystem.from_uri(uri)
     tokens_before = 0
     with system.open_output_stream(f"{root}/{name}", compression=None) as file:
-        for block in chain([first], blocks):
+        for block in chain([first], remaining):
             arrays = _serialised(encoder.encode(block["text"]), manifest.id_type, manifest.end_id)
             frames = list(map(compressor.compress, arrays))
             counts, lengths = (np.fromiter(map(len, parts), np.int64) for parts in (arrays, frames))
             yield pa.record_batch(
                 {
-                    "doc_id": block["doc_id"],
+                    "doc_id": block["doc_id"].combine_chunks(),
                     "shard": np.full(len(block), shard, np.int32),
                     "start": tokens_before + offsets_of(counts)[:-1],
                     "n_tokens": counts,

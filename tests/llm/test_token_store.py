@@ -57,7 +57,8 @@ def test_remembered_phrases_give_the_ids_of_the_whole_texts(name):
     for seed in range(3):
         texts = AWKWARD_TEXTS[1:] + random_texts(seed, 500)
         expected = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
-        assert encoder.encode(pa.array(texts)).to_pylist() == [text.ids for text in expected]
+        found = encoder.encode(pa.chunked_array([texts[:5], texts[5:]]))
+        assert found.to_pylist() == [text.ids for text in expected]
 
 
 def test_all_rows_come_back_with_their_place_in_id_order(stored, encode):
