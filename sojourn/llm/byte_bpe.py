@@ -11,7 +11,7 @@ import json
 import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cache, cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.llm.arrays import blocks, lists_of, slices
+from sojourn.llm.arrays import blocks, bytes_of, lists_of, slices
 from sojourn.llm.phrases import SPLIT_PATTERN, per_phrase
 from sojourn.llm.runtime import prepare_python_tasks, whole_text
 
@@ -76,9 +76,8 @@ class ByteBpe:
         """
         prepare_python_tasks(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        numbered = texts.mapInArrow(
-            lambda batches: map(_number_words, blocks(batches, block_bytes)), _BLOCK
-        )
+        number = partial(_number_words, self._joinable)
+        numbered = texts.mapInArrow(lambda rows: map(number, blocks(rows, block_bytes)), _BLOCK)
 
         def assemble(word_ids: Column) -> Column:
             def document(doc: Column) -> Column:
@@ -105,6 +104,14 @@ class ByteBpe:
         texts = pieces.cast("array<string>")
         return F.array_join(F.transform(ids, lambda token: texts[token]), "").cast("binary")
 
+    @cached_property
+    def _joinable(self) -> np.ndarray:
+        """For each two bytes, whether they are neighbours in any token."""
+        pairs = np.zeros((256, 256), bool)
+        for pair in {pair for token in self.ranks for pair in zip(token, token[1:])}:
+            pairs[pair] = True
+        return pairs
+
     @cached_property
     def _tables(self) -> tuple[str, str]:
         """Each token's merge at cut 0; and for each prefix, the sizes that are worth looking up."""
@@ -230,20 +237,33 @@ def _split(phrases: pa.Array) -> pa.ListArray:
     return pa.concat_arrays([whole, pa.array(parted, whole.type)]).take(places)
 
 
-def _number_words(block: pa.Table) -> pa.RecordBatch:
+def _cut_further(words: pa.ListArray, joinable: np.ndarray) -> pa.ListArray:
+    """Cut words where no token can span, which keeps them short in scripts without spaces."""
+    data, bounds = bytes_of(words.values)
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = ~joinable[data[:-1], data[1:]]
+    cuts[bounds] = True
+    offsets = np.flatnonzero(cuts).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    parts = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    return lists_of(parts, np.searchsorted(offsets, bounds[words.offsets.to_numpy()]))
+
+
+def _number_words(joinable: np.ndarray, block: pa.Table) -> pa.RecordBatch:
     """One row with the bytes of the block's distinct words, and each document as their numbers."""
     distinct = None
 
     def word_numbers(phrases: pa.Array) -> pa.ListArray:
         nonlocal distinct
-        words = pa.concat_arrays([_split(phrases[part]) for part in (slice(0), *slices(phrases))])
+        split = pa.concat_arrays([_split(phrases[part]) for part in (slice(0), *slices(phrases))])
+        words = _cut_further(split, joinable)
         numbered = words.values.dictionary_encode()
         distinct = numbered.dictionary
         return lists_of(numbered.indices, words.offsets)
 
     numbers, ids = per_phrase(block["text"], word_numbers), block["doc_id"].combine_chunks()
     columns = {
-        "words": distinct.cast(pa.binary()),
+        "words": distinct,
         "docs": pa.StructArray.from_arrays([ids, numbers], ["doc_id", "words"]),
     }
     return pa.record_batch({name: lists_of(rows, [0, len(rows)]) for name, rows in columns.items()})

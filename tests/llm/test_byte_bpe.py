@@ -1,4 +1,5 @@
 import random
+import string
 from hashlib import sha256
 
 import pytest
@@ -36,6 +37,8 @@ def test_ids_equal_the_library_s_and_decode_to_the_text(spark, name):
         *("a" * length for length in (59, 60, 61, 62, 63, 64, 100_001)),
         " " * 999 + "!?" * 300 + "日本" * 200,
         "".join(random.Random(0).choices("theisn", k=1500)),
+        "".join(random.Random(0).choices(string.ascii_letters, k=50_000)),
+        "".join(map(chr, range(0x4E00, 0x9FA0))),
     ]
     every_token = "\n".join(token.decode(errors="ignore") for token in bpe.ranks)
     texts = [*AWKWARD_TEXTS, *random_texts(0, 500), *long_words, every_token, prose(0, 50_000)]
