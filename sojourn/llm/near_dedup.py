@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sojourn.llm.arrays import lists_of, offsets_of, portions, ranges, run_bounds
@@ -43,10 +43,12 @@ _LEADER_BUCKETS = 3
 # Screening drops a pair whose estimate is this many standard deviations below the threshold.
 _SCREEN_DEVIATIONS = 5
 
+_MIN_ROWS_PER_TASK = 256
 _PAIRS_PER_STEP = 1 << 14
 _SHINGLES_PER_STEP = 1 << 20
 _ROUNDING = 1e-9
 
+_PACK = ["task", "pack"]
 _REQUESTS = "tile long, node long, root long, load long, partners array<long>"
 
 
@@ -195,12 +197,21 @@ def _leader_requests(members: DataFrame) -> DataFrame:
     return both.select("tile", "node", F.col("node").alias("root"), "load", partners)
 
 
-def _pack(rows: DataFrame) -> DataFrame:
-    """Add ``pack``: whole tiles, of about a block's load together, that one call will handle."""
-    rows, totals = store_with_totals(rows, load=F.zeroifnull(F.sum("load")))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packs = max(tasks, totals["load"] // _BLOCK_BYTES)
-    return rows.withColumn("pack", F.pmod(F.xxhash64("tile"), F.lit(packs)))
+def _pack(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Deal whole tiles to a counted number of tasks, and there to packs of about a block's load.
+
+    Tasks get even ranges of tiles; a hash would now and then give one of them several large tiles.
+    """
+    rows, totals = store_with_totals(rows, rows=F.count("*"), load=F.zeroifnull(F.sum("load")))
+    available = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(available, totals["rows"] // _MIN_ROWS_PER_TASK + 1)
+    pack = F.pmod(F.xxhash64("tile"), F.lit(totals["load"] // tasks // _BLOCK_BYTES + 1))
+    ranged = rows.repartitionByRange(tasks, "tile")
+    return store(ranged.withColumns({"task": F.spark_partition_id(), "pack": pack})), tasks
+
+
+def _by_pack(rows: DataFrame, tasks: int) -> GroupedData:
+    return rows.repartitionById(tasks, F.col("task")).groupBy(_PACK)
 
 
 def _screen_buckets(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -233,8 +244,9 @@ def _screen_buckets(members: DataFrame, nodes: DataFrame, similarity: Similarity
         "root",
         "load",
     )
-    signed = lookup(_pack(tiled), nodes.select("node", "bands"), "node")
-    return signed.groupBy("pack").applyInArrow(lambda pack: _screen(pack, similarity), _REQUESTS)
+    packed, tasks = _pack(tiled)
+    signed = lookup(packed, nodes.select("node", "bands"), "node")
+    return _by_pack(signed, tasks).applyInArrow(lambda pack: _screen(pack, similarity), _REQUESTS)
 
 
 def _screen(pack: pa.Table, similarity: Similarity) -> pa.Table:
@@ -268,8 +280,9 @@ def _screen(pack: pa.Table, similarity: Similarity) -> pa.Table:
 def _verify(requests: DataFrame, texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
     """Enough ``(source, target)`` links between roots to connect all similar requested pairs."""
     wishes = F.flatten(F.collect_list(F.when(F.size("partners") > 0, F.col("partners"))))
-    merged = _pack(requests).groupBy("pack", "node", "root").agg(wishes.alias("partners"))
-    packs = lookup(merged, texts, "node").groupBy("pack")
+    packed, tasks = _pack(requests)
+    merged = packed.groupBy(*_PACK, "node", "root").agg(wishes.alias("partners"))
+    packs = _by_pack(lookup(merged, texts, "node"), tasks)
     return store_and_count(
         packs.applyInArrow(lambda pack: _links(pack, similarity), "source long, target long")
     )
