@@ -56,9 +56,10 @@ class Ranker:
 
 def _ramps(statistics: np.ndarray, knots: np.ndarray) -> np.ndarray:
     """How far each statistic has risen within each of its intervals, as a share of its range."""
-    risen = np.clip(statistics[:, :, None], knots[:, :-1], knots[:, 1:]) - knots[:, :-1]
-    extent = np.maximum(knots[:, -1:] - knots[:, :1], 1e-9)
-    return (risen / extent).reshape(len(statistics), knots[:, 1:].size)
+    risen = np.clip(statistics[:, :, None], knots[:, :-1], knots[:, 1:], order="C")
+    risen -= knots[:, :-1]
+    risen /= np.maximum(knots[:, -1:] - knots[:, :1], 1e-9)
+    return risen.reshape(len(statistics), knots[:, 1:].size)
 
 
 def fit_preferences(statistics: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> Ranker:
