@@ -8,20 +8,22 @@ shuffles nothing, where joining every word to a corpus-wide list would shuffle m
 
 import base64
 import json
+import re
 import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sojourn.llm.arrays import blocks, bytes_of, lists_of, slices
-from sojourn.llm.phrases import SPLIT_PATTERN, per_phrase
+from sojourn.llm.arrays import blocks, bytes_of, lists_of, run_bounds, slices
+from sojourn.llm.phrases import per_phrase
 from sojourn.llm.runtime import prepare_python_tasks, whole_text
 
 _BLOCK_BYTES = 16 << 20
@@ -76,7 +78,7 @@ class ByteBpe:
         """
         prepare_python_tasks(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        number = partial(_number_words, self._joinable)
+        number = partial(_number_words, _split_pattern(), self._joinable)
         numbered = texts.mapInArrow(lambda rows: map(number, blocks(rows, block_bytes)), _BLOCK)
 
         def assemble(word_ids: Column) -> Column:
@@ -229,10 +231,36 @@ def _sweep(word: Column, merge_of: Lookup) -> Column:
     return F.transform(parts(final), lambda part: F.unhex(part))
 
 
-def _split(phrases: pa.Array) -> pa.ListArray:
+def _members(character_class: str) -> str:
+    """The ranges of characters that ``tiktoken`` counts in a class, as they stand in brackets."""
+    characters = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+    own_bytes = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding(
+        "sieve", pat_str=f"{character_class}+", mergeable_ranks=own_bytes, special_tokens={}
+    )
+    found = bytes(sieve.encode_ordinary(characters)).decode()
+    bounds = run_bounds(np.frombuffer(found.encode("utf-32-le"), "<u4") - np.arange(len(found)))
+    return "".join(f"{found[first]}-{found[end - 1]}" for first, end in pairwise(bounds))
+
+
+@cache
+def _split_pattern() -> re.Pattern:
+    """``phrases.SPLIT_PATTERN`` with its classes spelled out.
+
+    Each regular expression engine has its own edition of Unicode, and next to a letter that only
+    one edition has, two engines would split a text differently.
+    """
+    letter, digit, space = map(_members, (r"\p{L}", r"\p{N}", r"\s"))
+    return re.compile(
+        f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{digit}]+| ?[^{space}{letter}{digit}]+"
+        f"|[{space}]+(?![^{space}])|[{space}]+"
+    )
+
+
+def _split(phrases: pa.Array, pattern: re.Pattern) -> pa.ListArray:
     is_word = pc.match_substring_regex(phrases, _ONE_WORD).to_numpy(zero_copy_only=False)
     whole = lists_of(phrases.filter(is_word), np.arange(is_word.sum() + 1))
-    parted = map(regex.compile(SPLIT_PATTERN).findall, phrases.filter(~is_word).to_pylist())
+    parted = map(pattern.findall, phrases.filter(~is_word).to_pylist())
     places = np.where(is_word, np.cumsum(is_word), len(whole) + np.cumsum(~is_word)) - 1
     return pa.concat_arrays([whole, pa.array(parted, whole.type)]).take(places)
 
@@ -249,14 +277,14 @@ def _cut_further(words: pa.ListArray, joinable: np.ndarray) -> pa.ListArray:
     return lists_of(parts, np.searchsorted(offsets, bounds[words.offsets.to_numpy()]))
 
 
-def _number_words(joinable: np.ndarray, block: pa.Table) -> pa.RecordBatch:
+def _number_words(pattern: re.Pattern, joinable: np.ndarray, block: pa.Table) -> pa.RecordBatch:
     """One row with the bytes of the block's distinct words, and each document as their numbers."""
     distinct = None
 
     def word_numbers(phrases: pa.Array) -> pa.ListArray:
         nonlocal distinct
-        split = pa.concat_arrays([_split(phrases[part]) for part in (slice(0), *slices(phrases))])
-        words = _cut_further(split, joinable)
+        split = [_split(phrases[part], pattern) for part in (slice(0), *slices(phrases))]
+        words = _cut_further(pa.concat_arrays(split), joinable)
         numbered = words.values.dictionary_encode()
         distinct = numbered.dictionary
         return lists_of(numbered.indices, words.offsets)

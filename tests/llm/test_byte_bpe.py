@@ -49,6 +49,15 @@ def test_ids_equal_the_library_s_and_decode_to_the_text(spark, name):
     assert_same_rows(found, expected)
 
 
+def test_letters_and_digits_of_any_unicode_edition_split_as_in_the_library(spark):
+    bpe, encode = load("byte_bpe_50k.tiktoken")
+    # An ending such as 's is a word of its own only after a letter or a digit.
+    codes = [*range(0x20, 0x900), *range(0x11D00, 0x11E00), *range(0x10000, 0x40000, 37)]
+    rows = [(code, f"{chr(code)}'s") for code in sorted(set(codes))]
+    expected = [(code, encode(text)) for code, text in rows]
+    assert_same_rows(tuples(bpe.encode(corpus(spark, rows))), expected)
+
+
 def test_every_token_comes_of_merges_of_ascending_rank_as_the_fold_assumes():
     ranks = load("byte_bpe_50k.tiktoken")[0].ranks
     MergeRules.from_ranks({token.decode("latin-1"): rank for token, rank in ranks.items()})
