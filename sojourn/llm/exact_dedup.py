@@ -7,15 +7,18 @@ Each task owns a range of slots, and so of keys. It compares the bytes of the te
 and chains those that differ. No decision rests on a hash alone.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sojourn.llm.runtime import quoted, store, store_and_count, store_with_totals, whole_text
 from sojourn.operators.joins import lookup
 from sojourn.runtime import scratch_folder
+from sojourn.sources.files import Location
 
 _KEY_BITS = 62
 
@@ -26,6 +29,9 @@ _BUCKET_BYTES = 128 << 20
 _MIN_BUCKET_BYTES = 256 << 10
 _BYTES_PER_ROW = 64
 
+# Written last: a folder without it is no index.
+_MANIFEST = "manifest.json"
+
 TextHash = Callable[[Column], Column]
 
 
@@ -33,6 +39,10 @@ def _key(text_hash: TextHash) -> Column:
     return F.shiftrightunsigned(text_hash(whole_text()), 64 - _KEY_BITS).alias("key")
 
 
+def _bytes() -> Column:
+    return (F.octet_length(whole_text()).cast("long") + _BYTES_PER_ROW).alias("bytes")
+
+
 def _slot(depth: int) -> Column:
     return F.shiftright("key", _KEY_BITS - depth)
 
@@ -48,6 +58,13 @@ class Directory:
     depth: int
     has_crowded: bool
 
+    @classmethod
+    def even(cls, spark: SparkSession, depth: int) -> "Directory":
+        """A directory in which every slot has a bucket of its own."""
+        slots = spark.range(1 << depth, numPartitions=1).toDF("slot")
+        own = {"local_depth": F.lit(depth), "bucket": F.col("slot"), "crowded": F.lit(False)}
+        return cls(slots.withColumns(own), depth, False)
+
     def route(self, rows: DataFrame) -> DataFrame:
         """Add ``bucket`` and ``crowded`` to rows that have a ``key``."""
         slots = F.broadcast(self.slots.select("slot", "bucket", "crowded"))
@@ -55,15 +72,13 @@ class Directory:
 
 
 @dataclass(frozen=True)
-class TextIndex:
-    """One entry per distinct text of ``docs``, stored in one folder per bucket.
+class StoredIndex:
+    """One entry per distinct text, stored in one folder per bucket.
 
     An entry has ``key``, its place ``link`` in that key's chain, ``text``, ``text_sha256``,
     ``group_size``, and the ``keep_id`` and other columns (``row``) of the row that stays.
     """
 
-    docs: DataFrame
-    keys: DataFrame
     directory: Directory
     entries: DataFrame
     text_hash: TextHash
@@ -74,8 +89,21 @@ class TextIndex:
         routed = self.directory.route(probes)
         return _verdicts(lookup(routed, self.entries, ["bucket", "key", "text"], "left"))
 
+    def survivors(self) -> DataFrame:
+        """Exactly one whole row for each distinct text."""
+        row = F.col("row").withField("text", F.when(F.col("row.text"), F.col("text")))
+        return self.entries.select(row.alias("row")).select("row.*")
+
+
+@dataclass(frozen=True)
+class TextIndex(StoredIndex):
+    """An index, together with the ``docs`` that have just been inserted and their ``keys``."""
+
+    docs: DataFrame
+    keys: DataFrame
+
     def groups(self) -> DataFrame:
-        """``(doc_id, keep_id, group_size, kept, text_sha256)`` for every indexed row.
+        """``(doc_id, keep_id, group_size, kept, text_sha256)`` for every row of ``docs``.
 
         The owners have compared these texts already, so only chained keys need them again.
         """
@@ -88,22 +116,29 @@ class TextIndex:
         collided = lookup(keyed, chained, "key", "left_semi")
         return _verdicts(lookup(plain, entries, "key")).union(self.find(collided))
 
-    def survivors(self) -> DataFrame:
-        """Exactly one whole row for each distinct text."""
-        row = F.col("row").withField("text", F.when(F.col("row.text"), F.col("text")))
-        return self.entries.select(row.alias("row")).select("row.*")
-
 
 def _verdicts(matched: DataFrame) -> DataFrame:
     kept = F.when(F.isnotnull("group_size"), F.equal_null("doc_id", "keep_id"))
     return matched.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
 
+def open_index(spark: SparkSession, folder: str, text_hash: TextHash = F.xxhash64) -> StoredIndex:
+    """The index that ``index_texts`` wrote to ``folder`` with the same ``text_hash``."""
+    manifest = Location(spark, folder) / _MANIFEST
+    if not manifest.exists():
+        raise FileNotFoundError(f"{folder} holds no finished index")
+    saved = json.loads(manifest.read_text())
+    slots = spark.read.parquet(f"{folder}/directory")
+    entries = spark.read.schema(StructType.fromJson(saved["schema"])).parquet(f"{folder}/buckets")
+    return StoredIndex(Directory(slots, saved["depth"], saved["crowded"]), entries, text_hash)
+
+
 def index_texts(
     docs: DataFrame,
     folder: str | None = None,
     bucket_bytes: int = _BUCKET_BYTES,
     text_hash: TextHash = F.xxhash64,
+    earlier: StoredIndex | None = None,
 ) -> TextIndex:
     """Index the texts of ``docs`` in the new ``folder``, by default inside the shared one.
 
@@ -111,32 +146,46 @@ def index_texts(
     text equals the empty one. Repeated rows count in ``group_size``; repeats of the row that stays
     are all reported as kept, and survive once. Other columns, whatever their names, are carried
     unchanged. No documents give an empty index.
+
+    Given an ``earlier`` index of rows with the same columns, the new one holds its entries too and
+    goes on doubling its directory. They are written anew, so its readers are not disturbed.
     """
     spark = docs.sparkSession
     folder = folder or scratch_folder(spark)
-    size = (F.octet_length(whole_text()).cast("long") + _BYTES_PER_ROW).alias("bytes")
-    keys = store(docs.select("doc_id", _key(text_hash), size))
-    loads, totals = store_with_totals(_finest_loads(keys), bytes=F.zeroifnull(F.sum("stored")))
+    keys = store(docs.select("doc_id", _key(text_hash), _bytes()))
+    sizes, arrivals = keys.drop("doc_id"), _arrivals(docs, text_hash)
+    if earlier:
+        known = earlier.entries.select(_key(text_hash), "text", "row", "group_size")
+        sizes, arrivals = sizes.union(known.select("key", _bytes())), arrivals.unionByName(known)
+    loads, totals = store_with_totals(_finest_loads(sizes), bytes=F.zeroifnull(F.sum("stored")))
 
     # A small corpus gets smaller buckets, so that every task has some to own.
     fair_share = totals["bytes"] // int(spark.conf.get("spark.sql.shuffle.partitions"))
     capacity = min(bucket_bytes, max(fair_share, _MIN_BUCKET_BYTES))
     owners = min(max(1, totals["bytes"] // capacity), 1 << _MAX_DEPTH)
-    directory = _grow_directory(loads, capacity, depth=owners.bit_length() - 1)
+    start = earlier.directory if earlier else Directory.even(spark, owners.bit_length() - 1)
+    directory = _grow_directory(start, loads, capacity)
 
+    entries = _insert(directory.route(arrivals), directory, owners)
+    entries.write.partitionBy("bucket").parquet(f"{folder}/buckets")
+    directory.slots.write.parquet(f"{folder}/directory")
+    schema = entries.schema
+    saved = {"depth": directory.depth, "crowded": directory.has_crowded}
+    manifest = Location(spark, folder) / _MANIFEST
+    manifest.publish_text(json.dumps(saved | {"schema": schema.jsonValue()}))
+    stored = spark.read.schema(schema).parquet(f"{folder}/buckets")
+    return TextIndex(directory, stored, text_hash, docs, keys)
+
+
+def _arrivals(docs: DataFrame, text_hash: TextHash) -> DataFrame:
     # The text is stored once; in its place the row only notes that it was not null.
     row = F.struct(*map(quoted, docs.columns)).withField("text", F.isnotnull("text"))
-    arrivals = docs.select(
+    return docs.select(
         _key(text_hash),
         whole_text().alias("text"),
         row.alias("row"),
         F.lit(1).cast("long").alias("group_size"),
     )
-    entries = _insert(directory.route(arrivals), directory, owners)
-    entries.write.partitionBy("bucket").parquet(f"{folder}/buckets")
-    directory.slots.write.parquet(f"{folder}/directory")
-    stored = spark.read.schema(entries.schema).parquet(f"{folder}/buckets")
-    return TextIndex(docs, keys, directory, stored, text_hash)
 
 
 def _finest_loads(keys: DataFrame) -> DataFrame:
@@ -150,13 +199,14 @@ def _finest_loads(keys: DataFrame) -> DataFrame:
     )
 
 
-def _grow_directory(loads: DataFrame, capacity: int, depth: int) -> Directory:
-    """Double a directory of ``depth`` bits until no bucket is overfull.
+def _grow_directory(start: Directory, loads: DataFrame, capacity: int) -> Directory:
+    """Double a directory until no bucket is overfull.
 
-    A bucket's largest text does not count, since no split can make it fit.
+    A bucket's largest text does not count, since no split can make it fit. A bucket that fills
+    several slots splits without a doubling.
     """
-    slots = loads.sparkSession.range(1 << depth, numPartitions=1).toDF("slot")
-    slots = slots.withColumn("local_depth", F.lit(depth))
+    slots, depth = start.slots.select("slot", "local_depth"), start.depth
+    splits = F.col("overfull") & (F.col("local_depth") < _MAX_DEPTH)
     while True:
         width = F.pow(2, depth - F.col("local_depth")).cast("long")
         slots = slots.withColumn("bucket", F.col("slot") - F.col("slot") % width)
@@ -171,16 +221,17 @@ def _grow_directory(loads: DataFrame, capacity: int, depth: int) -> Directory:
         )
         slots, found = store_with_totals(
             slots.join(F.broadcast(buckets), "bucket", "left").fillna(False),
-            overfull=F.bool_or("overfull"),
+            deepest=F.max(F.when(splits, F.col("local_depth"))),
             crowded=F.bool_or("crowded"),
         )
-        if not found["overfull"] or depth == _MAX_DEPTH:
+        if found["deepest"] is None:
             return Directory(slots.drop("overfull"), depth, found["crowded"])
-        depth += 1
-        slots = slots.select(
-            F.explode(F.array(2 * F.col("slot"), 2 * F.col("slot") + 1)).alias("slot"),
-            (F.col("local_depth") + F.col("overfull").cast("int")).alias("local_depth"),
-        )
+        deeper = F.col("local_depth") + splits.cast("int")
+        slots = slots.select("slot", deeper.alias("local_depth"))
+        if found["deepest"] == depth:
+            depth += 1
+            halves = F.array(2 * F.col("slot"), 2 * F.col("slot") + 1)
+            slots = slots.withColumn("slot", F.explode(halves))
 
 
 def _merge_equal_texts(rows: DataFrame, *place: str) -> DataFrame:

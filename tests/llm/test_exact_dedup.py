@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sojourn.llm import queries
-from sojourn.llm.exact_dedup import index_texts
+from sojourn.llm.exact_dedup import index_texts, open_index
 from tests.llm.support import assert_matches_sql, corpus, prose, with_clashing_columns
 from tests.support import assert_same_rows, tuples
 
@@ -73,9 +73,42 @@ def test_only_overfull_buckets_split_and_a_hot_text_is_merged_first(spark):
     assert_same_rows(tuples(index.groups()), list(brute_force(rows)))
 
 
-def test_no_documents_give_no_rows(spark):
-    index = index_texts(corpus(spark, []))
+@pytest.mark.parametrize("text_hash", [F.xxhash64, three_bit_hash])
+def test_a_reopened_index_takes_more_documents_as_if_all_came_at_once(spark, tmp_path, text_hash):
+    old, new, folder = ROWS[::2], ROWS[1::2], str(tmp_path / "index")
+    options = {"bucket_bytes": 3_000_000, "text_hash": text_hash}
+    index_texts(corpus(spark, old), folder, **options)
+    earlier = open_index(spark, folder, text_hash)
+    index = index_texts(corpus(spark, new), earlier=earlier, **options)
+    expected = list(brute_force(ROWS))
+    assert_same_rows(tuples(index.groups()), expected[1::2])
+    assert_same_rows(tuples(index.find(corpus(spark, old))), expected[::2])
+    assert_same_rows(tuples(earlier.find(corpus(spark, old))), list(brute_force(old)))
+
+
+def test_later_documents_split_the_buckets_that_they_overfill(spark):
+    rows = [(number, f"text {number:03}") for number in range(300)]
+    earlier = index_texts(corpus(spark, rows[:100]), bucket_bytes=25 * 72)
+    index = index_texts(corpus(spark, rows[100:]), bucket_bytes=25 * 72, earlier=earlier)
+    before, after = (
+        dict(tuples(each.directory.slots, "slot", "local_depth")) for each in (earlier, index)
+    )
+    doublings = index.directory.depth - earlier.directory.depth
+    assert doublings > 0 and max(after.values()) == index.directory.depth
+    assert all(depth >= before[slot >> doublings] for slot, depth in after.items())
+    assert max(count for _, count in tuples(index.entries.groupBy("bucket").count())) <= 26
+    assert_same_rows(tuples(index.survivors(), "doc_id", "text"), rows)
+
+
+def test_an_unfinished_index_cannot_be_opened(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        open_index(spark, str(tmp_path))
+
+
+def test_no_documents_give_no_rows(spark, tmp_path):
+    index = index_texts(corpus(spark, []), str(tmp_path))
     assert index.groups().count() == index.survivors().count() == 0
+    assert open_index(spark, str(tmp_path)).survivors().count() == 0
 
 
 def test_the_query_matches_its_sql(spark, sample_extract):
