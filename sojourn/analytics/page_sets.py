@@ -47,8 +47,9 @@ def frequent_page_sets(
         support.alias("expected"),
     )
     found = []
-    for _ in range(2, max_size + 1):
-        candidates = _extend(held)
+    for size in range(2, max_size + 1):
+        # Candidates are counted and then extended, so all but the last are built once and stored.
+        candidates = materialise(_extend(held)) if size < max_size else _extend(held)
         found.append(frequent(candidates, "prefix", "url", "expected"))
         held = candidates.join(found[-1], ["prefix", "url"], "left_semi")
 
