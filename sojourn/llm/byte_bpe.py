@@ -2,8 +2,8 @@
 
 Python only splits a block of documents into words and numbers the distinct ones. Spark folds the
 ranked merges over the bytes of each distinct word, and assembles the documents from the results.
-Words are made distinct per block and not per corpus: that folds common words more than once, but
-shuffles nothing, where joining every word to a corpus-wide list would shuffle many times the text.
+Joining every word to a corpus-wide list would shuffle many times the text. Instead the common words
+are folded once and broadcast, and each block folds the rest of its own.
 """
 
 import base64
@@ -26,8 +26,18 @@ from sojourn.llm.arrays import blocks, bytes_of, lists_of, run_bounds, slices
 from sojourn.llm.phrases import per_phrase
 from sojourn.llm.runtime import prepare_python_tasks, whole_text
 
-_BLOCK_BYTES = 16 << 20
-_BLOCK = "words array<binary>, docs array<struct<doc_id: long, words: array<int>>>"
+_BLOCK_BYTES = 8 << 20
+_BLOCK = (
+    "known array<array<int>>, words array<binary>, "
+    "docs array<struct<doc_id: long, words: array<int>>>"
+)
+
+# Common words are sought in about this many documents. With their ids they take 52 MB at most.
+_SAMPLE_ROWS = 20_000
+_MAX_COMMON_WORDS = 400_000
+_COMMON_WORD_BYTES = 24
+_COMMON_WORD_TASKS = 6
+_WORD_IDS = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 
 # A word's cuts, before each byte and after the last, are the bits from 1 up of a 64-bit integer.
 # A merge packs ``rank << 12 | first cut << 6 | last cut``, so that merges sort in their order.
@@ -70,16 +80,39 @@ class ByteBpe:
             entries = map(bytes.split, lines)
             return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
-    def encode(self, docs: DataFrame, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
+    def common_words(self, docs: DataFrame, max_words: int = _MAX_COMMON_WORDS) -> pa.Table:
+        """``(word, ids)`` of at most ``max_words`` short words that are widespread in ``docs``.
+
+        They come from a sample, whose choice changes the speed of ``encode`` but never its ids.
+        """
+        sample = docs.sample(_SAMPLE_ROWS / max(docs.count(), _SAMPLE_ROWS), seed=0)
+        groups = (
+            self._blocks(sample, _WORD_IDS.empty_table(), _BLOCK_BYTES)
+            .select(F.explode("words").alias("word"))
+            .where(F.length("word") <= _COMMON_WORD_BYTES)
+            .groupBy("word")
+            .count()
+            .orderBy(F.desc("count"), F.length("word"))
+            .limit(max_words)
+            .withColumn("task", F.pmod(F.hash("word"), F.lit(_COMMON_WORD_TASKS)))
+            .repartitionById(_COMMON_WORD_TASKS, F.col("task"))
+            .groupBy("task")
+            .agg(F.collect_list("word").alias("words"))
+        )
+        folded = groups.select(F.inline(F.arrays_zip("words", self._word_ids())))
+        return folded.toDF(*_WORD_IDS.names).toArrow().cast(_WORD_IDS).combine_chunks()
+
+    def encode(
+        self, docs: DataFrame, known: pa.Table | None = None, block_bytes: int = _BLOCK_BYTES
+    ) -> DataFrame:
         """``(doc_id, ids)`` for every row, as ``tiktoken`` encodes text without special tokens.
 
+        The ``known`` words, a result of ``common_words``, are not folded again.
+
         A null or empty text has no ids. Repeated rows and null ids each give their row, other
         columns are ignored, and no documents give no rows.
         """
-        prepare_python_tasks(docs.sparkSession)
-        texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        number = partial(_number_words, _split_pattern(), self._joinable)
-        numbered = texts.mapInArrow(lambda rows: map(number, blocks(rows, block_bytes)), _BLOCK)
+        numbered = self._blocks(docs, known or _WORD_IDS.empty_table(), block_bytes)
 
         def assemble(word_ids: Column) -> Column:
             def document(doc: Column) -> Column:
@@ -88,15 +121,7 @@ class ByteBpe:
 
             return F.transform("docs", document)
 
-        merges, sizes = self._tables
-        encoded = _with_map(
-            merges,
-            "int",
-            lambda merge_of: _with_map(
-                sizes, "array<int>", lambda sizes_of: _encode_words(merge_of, sizes_of)
-            ),
-        )
-        return numbered.select(F.inline(_let(encoded, assemble)))
+        return numbered.select(F.inline(_let(F.concat("known", self._word_ids()), assemble)))
 
     def decode(self, ids: Column) -> Column:
         """The bytes of ``ids``, whether or not they are whole characters. An unknown id fails."""
@@ -106,6 +131,26 @@ class ByteBpe:
         texts = pieces.cast("array<string>")
         return F.array_join(F.transform(ids, lambda token: texts[token]), "").cast("binary")
 
+    def _blocks(self, docs: DataFrame, known: pa.Table, block_bytes: int) -> DataFrame:
+        prepare_python_tasks(docs.sparkSession)
+        texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        shared = docs.sparkSession.sparkContext.broadcast(known)
+        number = partial(_number_words, _split_pattern(), self._joinable)
+        return texts.mapInArrow(
+            lambda rows: map(partial(number, shared.value), blocks(rows, block_bytes)), _BLOCK
+        )
+
+    def _word_ids(self) -> Column:
+        """The ids of each word in the array column ``words``."""
+        merges, sizes = self._tables
+        return _with_map(
+            merges,
+            "int",
+            lambda merge_of: _with_map(
+                sizes, "array<int>", lambda sizes_of: _encode_words(merge_of, sizes_of)
+            ),
+        )
+
     @cached_property
     def _joinable(self) -> np.ndarray:
         """For each two bytes, whether they are neighbours in any token."""
@@ -257,12 +302,17 @@ def _split_pattern() -> re.Pattern:
     )
 
 
+def _chosen_first(is_chosen: np.ndarray) -> np.ndarray:
+    """Each item's place once the chosen ones have moved to the front."""
+    others = is_chosen.sum() + np.cumsum(~is_chosen)
+    return np.where(is_chosen, np.cumsum(is_chosen), others).astype(np.int32) - 1
+
+
 def _split(phrases: pa.Array, pattern: re.Pattern) -> pa.ListArray:
     is_word = pc.match_substring_regex(phrases, _ONE_WORD).to_numpy(zero_copy_only=False)
     whole = lists_of(phrases.filter(is_word), np.arange(is_word.sum() + 1))
     parted = map(pattern.findall, phrases.filter(~is_word).to_pylist())
-    places = np.where(is_word, np.cumsum(is_word), len(whole) + np.cumsum(~is_word)) - 1
-    return pa.concat_arrays([whole, pa.array(parted, whole.type)]).take(places)
+    return pa.concat_arrays([whole, pa.array(parted, whole.type)]).take(_chosen_first(is_word))
 
 
 def _cut_further(words: pa.ListArray, joinable: np.ndarray) -> pa.ListArray:
@@ -277,21 +327,25 @@ def _cut_further(words: pa.ListArray, joinable: np.ndarray) -> pa.ListArray:
     return lists_of(parts, np.searchsorted(offsets, bounds[words.offsets.to_numpy()]))
 
 
-def _number_words(pattern: re.Pattern, joinable: np.ndarray, block: pa.Table) -> pa.RecordBatch:
-    """One row with the bytes of the block's distinct words, and each document as their numbers."""
-    distinct = None
+def _number_words(
+    pattern: re.Pattern, joinable: np.ndarray, known: pa.Table, block: pa.Table
+) -> pa.RecordBatch:
+    """One row with the block's distinct words, and each document as their numbers.
+
+    The ``known`` words are numbered first and given as their ids, the others as their bytes.
+    """
+    columns = {}
 
     def word_numbers(phrases: pa.Array) -> pa.ListArray:
-        nonlocal distinct
         split = [_split(phrases[part], pattern) for part in (slice(0), *slices(phrases))]
         words = _cut_further(pa.concat_arrays(split), joinable)
-        numbered = words.values.dictionary_encode()
-        distinct = numbered.dictionary
-        return lists_of(numbered.indices, words.offsets)
+        distinct = words.values.dictionary_encode()
+        places = pc.index_in(distinct.dictionary, known["word"])
+        is_known = places.is_valid().to_numpy(zero_copy_only=False)
+        columns["known"] = known["ids"].take(places.drop_null()).combine_chunks()
+        columns["words"] = distinct.dictionary.filter(~is_known)
+        return lists_of(_chosen_first(is_known)[distinct.indices.to_numpy()], words.offsets)
 
     numbers, ids = per_phrase(block["text"], word_numbers), block["doc_id"].combine_chunks()
-    columns = {
-        "words": distinct,
-        "docs": pa.StructArray.from_arrays([ids, numbers], ["doc_id", "words"]),
-    }
+    columns["docs"] = pa.StructArray.from_arrays([ids, numbers], ["doc_id", "words"])
     return pa.record_batch({name: lists_of(rows, [0, len(rows)]) for name, rows in columns.items()})

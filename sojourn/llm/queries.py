@@ -78,7 +78,7 @@ def standard_mix(docs: DataFrame) -> Mix:
 def encoded_and_decoded(docs: DataFrame) -> DataFrame:
     """Each document's BPE ``ids``, with digests of them and of the bytes that they decode to."""
     bpe = ByteBpe.from_file(tokenizer_file("byte_bpe_50k.tiktoken"))
-    return bpe.encode(docs).select(
+    return bpe.encode(docs, bpe.common_words(docs)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _ids_digest(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),

@@ -49,6 +49,17 @@ def test_ids_equal_the_library_s_and_decode_to_the_text(spark, name):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("max_words", [0, 300, 100_000])
+def test_ids_do_not_depend_on_which_words_are_known(spark, max_words):
+    bpe, encode = load("byte_bpe_50k.tiktoken")
+    rows = list(enumerate([*AWKWARD_TEXTS, *random_texts(1, 300), prose(0, 2000)]))
+    docs = with_clashing_columns(corpus(spark, rows))
+    known = bpe.common_words(docs, max_words)
+    assert min(max_words, 1000) <= len(known) <= max_words
+    expected = [(doc_id, encode(text or "")) for doc_id, text in rows]
+    assert_same_rows(tuples(bpe.encode(docs, known)), expected)
+
+
 def test_letters_and_digits_of_any_unicode_edition_split_as_in_the_library(spark):
     bpe, encode = load("byte_bpe_50k.tiktoken")
     # An ending such as 's is a word of its own only after a letter or a digit.
