@@ -116,12 +116,14 @@ class ByteBpe:
 
         def assemble(word_ids: Column) -> Column:
             def document(doc: Column) -> Column:
-                ids = F.flatten(F.transform(doc["words"], lambda word: word_ids[word]))
+                ids = F.transform(doc["words"], lambda word: word_ids[word])
                 return F.struct(doc["doc_id"].alias("doc_id"), ids.alias("ids"))
 
             return F.transform("docs", document)
 
-        return numbered.select(F.inline(_let(F.concat("known", self._word_ids()), assemble)))
+        by_word = numbered.select(F.inline(_let(F.concat("known", self._word_ids()), assemble)))
+        # Outside the higher-order functions this is compiled, and makes no object for each id.
+        return by_word.withColumn("ids", F.flatten("ids"))
 
     def decode(self, ids: Column) -> Column:
         """The bytes of ``ids``, whether or not they are whole characters. An unknown id fails."""
