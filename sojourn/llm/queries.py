@@ -75,10 +75,14 @@ def standard_mix(docs: DataFrame) -> Mix:
     return plan_mix(docs, SOURCE_WEIGHTS, share=1.0, max_epochs=3)
 
 
-def encoded_and_decoded(docs: DataFrame) -> DataFrame:
+def _standard_bpe() -> ByteBpe:
+    return ByteBpe.from_file(tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def encoded_and_decoded(docs: DataFrame, known: pa.Table | None = None) -> DataFrame:
     """Each document's BPE ``ids``, with digests of them and of the bytes that they decode to."""
-    bpe = ByteBpe.from_file(tokenizer_file("byte_bpe_50k.tiktoken"))
-    return bpe.encode(docs, bpe.common_words(docs)).select(
+    bpe = _standard_bpe()
+    return bpe.encode(docs, known).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _ids_digest(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
@@ -143,7 +147,8 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's BPE ids and of their decoding."""
-    return encoded_and_decoded(read_table(spark, folder, "documents")).drop("ids")
+    docs = read_table(spark, folder, "documents")
+    return encoded_and_decoded(docs, _standard_bpe().common_words(docs)).drop("ids")
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

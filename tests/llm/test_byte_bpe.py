@@ -94,6 +94,11 @@ def test_a_corpus_without_words_has_no_ids_and_nothing_is_shuffled(spark, rows):
     assert "Exchange" not in executed_plan(encoded)
 
 
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
+def test_a_corpus_without_words_has_no_common_words(spark, rows):
+    assert len(load("byte_bpe_50k.tiktoken")[0].common_words(corpus(spark, rows))) == 0
+
+
 def test_the_query_matches_the_library_on_the_sample(spark, sample_extract):
     _, encode = load("byte_bpe_50k.tiktoken")
     expected = []
