@@ -9,6 +9,7 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -40,6 +41,14 @@ def collection(spark, *sessions):
     return frame(spark, sessions, schemas.SESSIONS)
 
 
+def bulky_collection(spark, count, size):
+    """Sessions of two months, each with a made-up page of ``size`` bytes that hardly compress."""
+    pieces = F.sequence(F.lit(1), F.lit(size // 64))
+    page = F.transform(pieces, lambda piece: F.sha2(F.concat_ws("/", "seq", piece), 256))
+    sessions = (session(n, f"s{n}", f"2024-0{n % 2 + 1}-10") for n in range(count))
+    return collection(spark, *sessions).withColumn("pages_visited", F.array(F.array_join(page, "")))
+
+
 def feed(spark, *sessions):
     return frame(spark, sessions, schemas.CHANGES)
 
@@ -110,21 +119,40 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
-def work_done(spark, job):
-    """The rows that ``job`` shuffles and the rows that it writes, by Spark's own counts."""
+def stages_run(spark, job):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured by a test")
     try:
         job()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    return stages_of(spark, group)
+
+
+def stages_of(spark, group):
+    """Spark's records of a job group's stages. Only skipped ones may have been forgotten."""
+    context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = [store.lastStageAttempt(stage) for stage in {n for job in jobs for n in job.stageIds}]
+    stages = {}
+    for job_id in tracker.getJobIdsForGroup(group):
+        ids = [n for n in tracker.getJobInfo(job_id).stageIds if tracker.getStageInfo(n)]
+        stages.update({n: store.lastStageAttempt(n) for n in ids})
+        completed = sum(stages[n].status().toString() == "COMPLETE" for n in ids)
+        assert completed >= store.job(job_id).numCompletedStages()
+    return list(stages.values())
+
+
+def work_done(spark, job):
+    """The rows that ``job`` shuffles and the rows that it writes, by Spark's own counts."""
+    stages = stages_run(spark, job)
     return sum(s.shuffleWriteRecords() for s in stages), sum(s.outputRecords() for s in stages)
 
 
+def bytes_shuffled(spark, job):
+    return sum(stage.shuffleWriteBytes() for stage in stages_run(spark, job))
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 
