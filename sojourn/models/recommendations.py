@@ -4,23 +4,34 @@ Similar users are found by MinHash clustering, as in Das et al., "Google News Pe
 (2007), so neither users nor pages are compared in pairs. Each of a user's clusters votes for every
 page that its members visited. The best sums of votes are found exactly, but without listing all of
 them, by the threshold algorithm of Fagin et al., "Optimal Aggregation Algorithms for Middleware".
+
+Users read only the votes that reach a floor. The larger a cluster, the more visits a page needs for
+that, so its members together read at most their visits divided by the floor's share.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sojourn.analytics.navigation import session_paths
 from sojourn.models.holdout import Scored, in_holdout, split_by_date
-from sojourn.operators.joins import lookup
+from sojourn.operators.joins import lookup, narrowed_to
 from sojourn.operators.ordering import number_rows, top_per_group, with_sort_position
 from sojourn.operators.ranges import explode_range
-from sojourn.runtime import empty_frame, materialise, materialise_with_totals
+from sojourn.runtime import materialise, materialise_with_totals
 
 _CLUSTERINGS = 10
 
-# Votes are read to this depth first, and then ever deeper for users whose list is not yet certain.
-_FIRST_DEPTH = 8
-_DEPTH_GROWTH = 4
+# Votes are read down to this score first, and then ever lower for users whose list is not certain.
+_FIRST_FLOOR = 80_000
+_FLOOR_DIVISOR = 4
+
+# Pages with the same vote travel as one list, which spans at most 2**20 page numbers.
+_LIST_BITS = 20
+
+# Lists are far smaller than their rows, so tasks are sized by a count and not by shuffled bytes.
+_VOTES_PER_TASK = 500_000
 
 # Added to a cluster's size, so that very small clusters count for less.
 _SMOOTHING = 2
@@ -85,6 +96,12 @@ def cluster_votes(seen: DataFrame) -> tuple[DataFrame, DataFrame]:
     A vote is the share of the cluster that visited the page. Shares are whole millionths, so that
     their sums do not depend on the order of adding.
     """
+    members, lists = _vote_lists(seen)
+    return members, _single_votes(lists)
+
+
+def _vote_lists(seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Like ``cluster_votes``, with equal votes packed as ``(cluster, score, pages)``."""
     seen = seen.where(F.isnotnull("page"))
     hashes = (F.min(F.xxhash64("page", F.lit(seed))) for seed in range(_CLUSTERINGS))
     users = materialise(seen.groupBy("user_id").agg(F.array(*hashes).alias("clusters")))
@@ -93,44 +110,117 @@ def cluster_votes(seen: DataFrame) -> tuple[DataFrame, DataFrame]:
     visits = lookup(seen, users, "user_id").select(in_cluster, "page")
     sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
     share = F.ceil(F.col("count") * 10**6 / (F.col("size") + _SMOOTHING))
-    visitors = lookup(visits.groupBy("cluster", "page").count(), sizes, "cluster")
-    return members, visitors.select("cluster", "page", share.alias("score"))
+    lists = (
+        visits.groupBy("cluster", "page")
+        .count()
+        .groupBy("cluster", "count", F.shiftright("page", _LIST_BITS))
+        .agg(F.sort_array(F.collect_list("page")).alias("pages"))
+    )
+    return members, lookup(lists, sizes, "cluster").select("cluster", share.alias("score"), "pages")
+
+
+def _single_votes(lists: DataFrame) -> DataFrame:
+    return lists.select("cluster", F.explode("pages").alias("page"), "score")
 
 
 def best_voted(seen: DataFrame, limit: int) -> DataFrame:
     """``(user_id, page, score)`` of each user's ``limit`` unseen pages with the most votes.
 
-    A page that none of the user's clusters has among its first votes can at most get the sum of
-    their next ones. Once the user's list beats that sum, it is final.
+    From a cluster whose vote for it is unread, a page can at most get that cluster's best unread
+    one. Once a user's list beats the sum of those, only a few pages are still in contention, and
+    only their unread votes are looked up.
     """
-    members, votes = cluster_votes(seen)
-    ordered = with_sort_position(votes, ["cluster", F.desc("score"), "page"], "position")
-    votes = materialise(number_rows(ordered, ["cluster"], "position", "place", ordered.count()))
-    final = empty_frame(seen.sparkSession, "user_id long, page long, score long")
-    depth = _FIRST_DEPTH
+    seen = seen.where(F.isnotnull("page"))
+    members, lists = _vote_lists(seen)
+    lists = wanted = materialise(lists)
+    floor, settled = _FIRST_FLOOR, []
     while True:
-        read = lookup(members, votes.where(F.col("place") <= depth + 1), "cluster")
-        unread = F.sum(F.when(F.col("place") > depth, F.col("score"))).alias("unread")
-        options = lookup(read.select("user_id", "page").distinct(), seen, seen.columns, "left_anti")
-        totals = (
-            lookup(lookup(options, members, "user_id"), votes, ["cluster", "page"])
-            .groupBy("user_id", "page")
-            .agg(F.sum("score").alias("score"))
+        found, counted = materialise_with_totals(
+            _contenders(_read_votes(members, wanted, seen, floor), limit),
+            open=F.count_if(~F.col("certain")),
         )
-        best_first = [F.desc("score"), "page"]
-        lists = materialise(top_per_group(totals, ["user_id"], best_first, limit, "rank"))
-        uncertain, counted = materialise_with_totals(
-            read.groupBy("user_id")
-            .agg(unread)
-            .join(lists.where(F.col("rank") == limit), "user_id", "left")
-            .where(F.col("unread") >= F.zeroifnull("score"))
-            .select("user_id"),
-            users=F.count("*"),
+        settled.append(found.where("certain").withColumn("floor", F.lit(floor)))
+        if not counted["open"]:
+            break
+        uncertain = found.where(~F.col("certain")).select("user_id").distinct()
+        members, left = materialise_with_totals(
+            members.join(uncertain, "user_id", "left_semi"), members=F.count("*")
         )
-        final = final.unionByName(lists.drop("rank").join(uncertain, "user_id", "left_anti"))
-        if not counted["users"]:
-            return final
-        members, depth = members.join(uncertain, "user_id", "left_semi"), depth * _DEPTH_GROWTH
+        seen = narrowed_to(seen, uncertain, ["user_id"], counted["open"])
+        wanted = narrowed_to(lists, members, ["cluster"], left["members"])
+        floor //= _FLOOR_DIVISOR
+
+    found = reduce(DataFrame.union, settled)
+    contenders = found.where(F.isnotnull("page"))
+    partly_read = found.where(F.isnull("page")).select("user_id", "cluster", "floor")
+    asked = lookup(contenders.where("unread > 0").select("user_id", "page"), partly_read, "user_id")
+    low_votes = _single_votes(lists.where(F.col("score") < _FIRST_FLOOR))
+    missed = lookup(asked, low_votes, ["cluster", "page"]).where(F.col("score") < F.col("floor"))
+    totals = (
+        contenders.unionByName(missed, allowMissingColumns=True)
+        .groupBy("user_id", "page")
+        .agg(F.sum("score").alias("score"))
+    )
+    return top_per_group(totals, ["user_id"], [F.desc("score"), "page"], limit, "rank").drop("rank")
+
+
+def _read_votes(members: DataFrame, lists: DataFrame, seen: DataFrame, floor: int) -> DataFrame:
+    """Per user and unseen page, the ``score`` from votes of at least ``floor``.
+
+    ``unread`` adds up the best unread votes of the clusters that gave them. Each of the user's
+    clusters also has a row without a page, with its own ``unread``.
+    """
+    is_read = F.col("score") >= floor
+    heads = lists.groupBy("cluster").agg(
+        F.collect_list(F.when(is_read, F.struct("score", "pages"))).alias("read"),
+        F.zeroifnull(F.max(F.when(~is_read, F.col("score")))).alias("unread"),
+        F.sum(F.when(is_read, F.size("pages"))).alias("votes"),
+    )
+    readers = members.groupBy("cluster").count()
+    votes = heads.join(readers, "cluster").agg(F.sum(F.col("votes") * F.col("count"))).first()[0]
+    cores = seen.sparkSession.sparkContext.defaultParallelism
+    with_own_row = F.array_append("read", F.lit(None))
+    return (
+        lookup(members, heads.drop("votes"), "cluster")
+        .unionByName(seen.withColumnRenamed("page", "seen"), allowMissingColumns=True)
+        .repartition(max(cores, (votes or 0) // _VOTES_PER_TASK), "user_id")
+        .select("user_id", "cluster", "unread", "seen", F.inline_outer(with_own_row))
+        .withColumn("page", F.explode_outer("pages"))
+        .groupBy(
+            "user_id",
+            F.coalesce("page", "seen").alias("page"),
+            F.when(F.isnull("page"), F.col("cluster")).alias("cluster"),
+        )
+        .agg(*(F.sum(name).alias(name) for name in ("score", "unread", "seen")))
+        .where(F.isnull("seen"))
+    )
+
+
+def _contenders(read: DataFrame, limit: int) -> DataFrame:
+    """Of ``_read_votes``, the partly read clusters, and the pages that may be among the best.
+
+    Pages come only for ``certain`` users, whose list no wholly unread page can enter. A page's
+    ``unread`` becomes the most that its score can still gain.
+    """
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "page")
+    whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_cluster, unread = F.isnull("page"), F.col("unread")
+    all_unread, bar = F.col("all_unread"), F.col("bar")
+    ranked = read.withColumns(
+        {
+            "rank": F.row_number().over(best_first),
+            "bar": F.zeroifnull(F.nth_value("score", limit).over(whole)),
+            "all_unread": F.sum(F.when(is_cluster, unread)).over(whole),
+        }
+    ).withColumns(
+        {
+            "certain": (all_unread == 0) | (all_unread < bar),
+            "unread": F.when(is_cluster, unread).otherwise(all_unread - unread),
+        }
+    )
+    may_win = (F.col("rank") <= limit) | (unread > 0) & (F.col("score") + unread >= bar)
+    kept = ranked.where(F.when(is_cluster, unread > 0).otherwise(F.col("certain") & may_win))
+    return kept.select("user_id", "page", "cluster", "score", "unread", "certain")
 
 
 def _popular_unseen(seen: DataFrame, limit: int) -> DataFrame:
