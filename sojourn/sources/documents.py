@@ -17,6 +17,8 @@ _READ_JSON = {"mode": "FAILFAST"}
 # Formats that hold documents rather than table rows. In them, object_id is called _id.
 _DOCUMENT_FORMATS = ("json", "mongodb")
 
+_LINES_PER_FILE = 100_000
+
 
 def read_collection(
     spark: SparkSession,
@@ -63,8 +65,12 @@ def in_insertion_order(documents: DataFrame) -> DataFrame:
 
 
 def write_numbered_lines(lines: DataFrame, path: str) -> None:
-    """Export raw lines with their position, as JSON lines ``{"seq": 1, "doc": "<line>"}``."""
-    lines.select("seq", "doc").write.json(path)
+    """Export raw lines with their position, as JSON lines ``{"seq": 1, "doc": "<line>"}``.
+
+    The files are compressed. Such a file is read by a single task, so each is kept short.
+    """
+    writer = lines.select("seq", "doc").write.option("maxRecordsPerFile", _LINES_PER_FILE)
+    writer.json(path, compression="gzip")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
