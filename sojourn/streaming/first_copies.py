@@ -39,6 +39,12 @@ def arrived_rows(batch: DataFrame) -> DataFrame:
     return batch.where(F.isnull(_SEEN)).drop(_SEEN)
 
 
+def with_rows(batch: DataFrame, rows: DataFrame) -> DataFrame:
+    """The micro-batch with other ``rows``, of the same keys, in place of those that arrived."""
+    counts = batch.where(F.isnotnull(_SEEN)).select("session_id", _SEEN)
+    return rows.unionByName(counts, allowMissingColumns=True)
+
+
 def first_copies(batch: DataFrame) -> DataFrame:
     """The first row of each key that no earlier micro-batch had, with its ``copies`` in this one.
 

@@ -12,7 +12,12 @@ from sojourn.plans.replication import add_rejects, apply_changes, measure
 from sojourn.quality.audit import audit_replica
 from sojourn.runtime import cached, side_by_side
 from sojourn.sources.warehouse import Warehouse
-from sojourn.streaming.first_copies import arrived_rows, first_copies, start_counting_keys
+from sojourn.streaming.first_copies import (
+    arrived_rows,
+    first_copies,
+    start_counting_keys,
+    with_rows,
+)
 from sojourn.streaming.runner import start
 
 # Both jobs on the change feed write the replica, so they share one record of progress.
@@ -60,13 +65,17 @@ def follow_collection(
         raise ConfigurationError("the replica holds sessions whose keys this stream has not seen")
 
     def process(batch: DataFrame, number: int) -> None:
-        keyless = arrived_rows(batch).where(F.isnull("session_id")).withColumn("copies", F.lit(1))
-        with cached(staging.to_envelope(first_copies(batch).unionByName(keyless))) as staged:
-            counts, sessions = measure(staged)
+        envelopes = staging.to_envelope(arrived_rows(batch))
+        stubs = staging.stubs(envelopes)
+        keyless = stubs.where(F.isnull("session_id")).withColumn("copies", F.lit(1))
+        chosen = first_copies(with_rows(batch, stubs)).unionByName(keyless)
+        with cached(staging.as_staged(chosen)) as staged:
+            counts, sessions = measure(staged, envelopes)
+            left_out = staging.rejected(staged, staging.WHOLE_COLLECTION, envelopes)
             side_by_side(
                 warehouse.spark,
                 lambda: insert_sessions(warehouse.replica, sessions, progress=number),
-                lambda: add_rejects(staged, counts, warehouse, staging.WHOLE_COLLECTION),
+                lambda: add_rejects(left_out, counts, warehouse, staging.WHOLE_COLLECTION),
             )
         audit_replica(warehouse)
 

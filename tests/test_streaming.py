@@ -16,11 +16,13 @@ from sojourn.streaming.runner import read_landing
 from tests.support import (
     assert_same_rows,
     at,
+    bulky_collection,
     collection,
     feed,
     lines,
     replica,
     session,
+    stages_of,
     stop_at_commit,
     stored_row,
     tuples,
@@ -229,3 +231,11 @@ def test_a_stream_with_an_interval_keeps_running(deliver, portions, warehouse):
         wait_for_sessions(2)
     finally:
         query.stop()
+
+
+def test_a_followed_collection_s_payloads_are_shuffled_once(spark, warehouse, deliver):
+    query = replication.follow_collection(deliver(bulky_collection(spark, 200, 16_000)), warehouse)
+    query.awaitTermination()
+    shuffled = sum(stage.shuffleWriteBytes() for stage in stages_of(spark, query.runId))
+    assert warehouse.replica.read().where("length(data) > 16000").count() == 200
+    assert 0.5 * 200 * 16_000 < shuffled < 1.5 * 200 * 16_000
