@@ -29,7 +29,7 @@ from sojourn.llm.runtime import prepare_python_tasks, whole_text
 _BLOCK_BYTES = 8 << 20
 _BLOCK = (
     "known array<array<int>>, words array<binary>, "
-    "docs array<struct<doc_id: long, words: array<int>>>"
+    "docs array<struct<doc_id: long, words: array<int>>>, merges string, sizes string"
 )
 
 # Common words are sought in about this many documents. With their ids they take 52 MB at most.
@@ -99,7 +99,8 @@ class ByteBpe:
             .groupBy("task")
             .agg(F.collect_list("word").alias("words"))
         )
-        folded = groups.select(F.inline(F.arrays_zip("words", self._word_ids())))
+        word_ids = _word_ids(*map(F.lit, self._tables))
+        folded = groups.select(F.inline(F.arrays_zip("words", word_ids)))
         return folded.toDF(*_WORD_IDS.names).toArrow().cast(_WORD_IDS).combine_chunks()
 
     def encode(
@@ -121,36 +122,32 @@ class ByteBpe:
 
             return F.transform("docs", document)
 
-        by_word = numbered.select(F.inline(_let(F.concat("known", self._word_ids()), assemble)))
+        folded = _word_ids(F.col("merges"), F.col("sizes"))
+        by_word = numbered.select(F.inline(_let(F.concat("known", folded), assemble)))
         # Outside the higher-order functions this is compiled, and makes no object for each id.
         return by_word.withColumn("ids", F.flatten("ids"))
 
     def decode(self, ids: Column) -> Column:
         """The bytes of ``ids``, whether or not they are whole characters. An unknown id fails."""
-        by_id = {rank: base64.b64encode(token).decode() for token, rank in self.ranks.items()}
-        pieces = _literal([by_id.get(rank) for rank in range(max(by_id) + 1)], "array<binary>")
+        by_id = [None] * (max(self.ranks.values()) + 1)
+        for token, rank in self.ranks.items():
+            by_id[rank] = base64.b64encode(token).decode()
+        pieces = _literal(by_id, "array<binary>")
         # Spark can only join strings, but its casts from and to binary leave all bytes as they are.
         texts = pieces.cast("array<string>")
         return F.array_join(F.transform(ids, lambda token: texts[token]), "").cast("binary")
 
     def _blocks(self, docs: DataFrame, known: pa.Table, block_bytes: int) -> DataFrame:
+        """Each block's words and documents, and the vocabulary's tables.
+
+        As literals, the tables would be copied into every description of the plan that Spark keeps.
+        """
         prepare_python_tasks(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        shared = docs.sparkSession.sparkContext.broadcast(known)
+        shared = docs.sparkSession.sparkContext.broadcast((known, self._tables))
         number = partial(_number_words, _split_pattern(), self._joinable)
         return texts.mapInArrow(
-            lambda rows: map(partial(number, shared.value), blocks(rows, block_bytes)), _BLOCK
-        )
-
-    def _word_ids(self) -> Column:
-        """The ids of each word in the array column ``words``."""
-        merges, sizes = self._tables
-        return _with_map(
-            merges,
-            "int",
-            lambda merge_of: _with_map(
-                sizes, "array<int>", lambda sizes_of: _encode_words(merge_of, sizes_of)
-            ),
+            lambda rows: map(partial(number, *shared.value), blocks(rows, block_bytes)), _BLOCK
         )
 
     @cached_property
@@ -173,17 +170,28 @@ class ByteBpe:
 
 
 def _bucketed(table: dict[bytes, int | list[int]]) -> str:
-    buckets = [[] for _ in range(_BUCKETS)]
+    buckets = [""] * _BUCKETS
     for key, value in table.items():
-        entry = {"k": base64.b64encode(key).decode(), "v": value}
-        buckets[zlib.crc32(key) % _BUCKETS].append(entry)
-    return json.dumps([bucket or None for bucket in buckets], separators=(",", ":"))
+        entry = json.dumps({"k": base64.b64encode(key).decode(), "v": value}, separators=(",", ":"))
+        buckets[zlib.crc32(key) % _BUCKETS] += f",{entry}"
+    return "[" + ",".join(f"[{bucket[1:]}]" if bucket else "null" for bucket in buckets) + "]"
+
+
+def _word_ids(merges: Column, sizes: Column) -> Column:
+    """The ids of each word in the array column ``words``."""
+    return _with_map(
+        merges,
+        "int",
+        lambda merge_of: _with_map(
+            sizes, "array<int>", lambda sizes_of: _encode_words(merge_of, sizes_of)
+        ),
+    )
 
 
-def _with_map(bucketed: str, value_type: str, body: Callable[[Lookup], Column]) -> Column:
-    """Give ``body`` a literal map. Parsing it per block costs less than sending it parsed."""
+def _with_map(bucketed: Column, value_type: str, body: Callable[[Lookup], Column]) -> Column:
+    """Give ``body`` a map in JSON. Parsing it per block costs less than sending it parsed."""
     schema = f"array<array<struct<k: binary, v: {value_type}>>>"
-    buckets = _let(F.lit(bucketed), lambda text: F.from_json(text, schema))
+    buckets = _let(bucketed, lambda text: F.from_json(text, schema))
     return _let(
         F.transform(buckets, lambda entries: F.map_from_entries(entries)),
         lambda maps: body(lambda key: maps[F.crc32(key).bitwiseAND(_BUCKETS - 1)][key]),
@@ -280,12 +288,14 @@ def _sweep(word: Column, merge_of: Lookup) -> Column:
 
 def _members(character_class: str) -> str:
     """The ranges of characters that ``tiktoken`` counts in a class, as they stand in brackets."""
-    characters = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+    starts = (start for start in range(0, 0x110000, 0x800) if start != 0xD800)
+    codes = (np.arange(start, start + 0x800, dtype="<u4") for start in starts)
+    parts = (part.tobytes().decode("utf-32-le") for part in codes)
     own_bytes = {bytes([byte]): byte for byte in range(256)}
     sieve = tiktoken.Encoding(
         "sieve", pat_str=f"{character_class}+", mergeable_ranks=own_bytes, special_tokens={}
     )
-    found = bytes(sieve.encode_ordinary(characters)).decode()
+    found = "".join(bytes(sieve.encode_ordinary(part)).decode() for part in parts)
     bounds = run_bounds(np.frombuffer(found.encode("utf-32-le"), "<u4") - np.arange(len(found)))
     return "".join(f"{found[first]}-{found[end - 1]}" for first, end in pairwise(bounds))
 
@@ -330,7 +340,11 @@ def _cut_further(words: pa.ListArray, joinable: np.ndarray) -> pa.ListArray:
 
 
 def _number_words(
-    pattern: re.Pattern, joinable: np.ndarray, known: pa.Table, block: pa.Table
+    pattern: re.Pattern,
+    joinable: np.ndarray,
+    known: pa.Table,
+    tables: tuple[str, str],
+    block: pa.Table,
 ) -> pa.RecordBatch:
     """One row with the block's distinct words, and each document as their numbers.
 
@@ -350,4 +364,5 @@ def _number_words(
 
     numbers, ids = per_phrase(block["text"], word_numbers), block["doc_id"].combine_chunks()
     columns["docs"] = pa.StructArray.from_arrays([ids, numbers], ["doc_id", "words"])
-    return pa.record_batch({name: lists_of(rows, [0, len(rows)]) for name, rows in columns.items()})
+    row = {name: lists_of(rows, [0, len(rows)]) for name, rows in columns.items()}
+    return pa.record_batch(row | {"merges": [tables[0]], "sizes": [tables[1]]})

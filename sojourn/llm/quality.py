@@ -22,10 +22,12 @@ MAX_TRAINING_ROWS = 20_000
 ACCEPTED_SCORE = 0.3
 
 _PAIRS_PER_ROW = 4
-_PAIRS_PER_BLOCK = 8192
 _RIDGE = 0.1
 _MAX_NEWTON_STEPS = 40
 
+# The fit runs in one process. It copies the features of only so many rows or pairs at once.
+_BLOCK_ROWS = 512
+
 # Each statistic enters through one ramp per interval between these quantiles of the training rows.
 _KNOT_LEVELS = (0, 0.02, 0.1, 0.5, 0.9, 0.98, 1)
 
@@ -42,7 +44,8 @@ class Ranker:
 
     def strengths(self, statistics: np.ndarray) -> np.ndarray:
         # Summed by row, as a matrix product would round equal texts differently in other batches.
-        return (_ramps(statistics, self.knots) * self.weights).sum(axis=1)
+        blocks = np.array_split(statistics, len(statistics) // _BLOCK_ROWS + 1)
+        return np.hstack([(_ramps(rows, self.knots) * self.weights).sum(axis=1) for rows in blocks])
 
     def strength(self, docs: DataFrame) -> Column:
         """The strength of each row of ``docs``, from its whole text alone."""
@@ -76,8 +79,8 @@ def fit_preferences(statistics: np.ndarray, winners: np.ndarray, losers: np.ndar
 
     for _ in range(_MAX_NEWTON_STEPS):
         gradient, curvature = _RIDGE * weights, _RIDGE * np.eye(len(weights))
-        for start in range(0, len(winners), _PAIRS_PER_BLOCK):
-            block = slice(start, start + _PAIRS_PER_BLOCK)
+        for start in range(0, len(winners), _BLOCK_ROWS):
+            block = slice(start, start + _BLOCK_ROWS)
             differences = features[winners[block]] - features[losers[block]]
             upset = np.exp(-np.logaddexp(0, differences @ weights))
             gradient -= upset @ differences

@@ -107,3 +107,9 @@ def test_the_query_matches_the_library_on_the_sample(spark, sample_extract):
         digests = (sha256(content).hexdigest() for content in (little_endian(ids), text.encode()))
         expected.append((doc_id, len(ids), *digests))
     assert_same_rows(tuples(queries.byte_bpe(spark, sample_extract)), expected)
+
+
+def test_the_plan_of_an_encoding_does_not_hold_the_vocabulary(spark):
+    bpe, _ = load("byte_bpe_50k.tiktoken")
+    docs = spark.range(3).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))
+    assert len(executed_plan(bpe.encode(docs))) < 100_000

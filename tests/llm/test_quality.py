@@ -1,10 +1,11 @@
+import tracemalloc
 import zlib
 
 import numpy as np
 import pytest
 
 from sojourn.llm import queries
-from sojourn.llm.quality import fit_preferences, fit_quality_model
+from sojourn.llm.quality import fit_preferences, fit_quality_model, preference_pairs
 from tests.llm.support import AWKWARD_TEXTS, corpus, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
 
@@ -69,3 +70,17 @@ def test_held_out_labels_of_the_sample_are_predicted(spark, sample_extract):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     held_out = [row.predicted == row.quality for row in rows if row.held_out]
     assert np.mean(held_out) >= 0.95
+
+
+def test_fitting_and_rating_hold_the_features_only_once():
+    generator = np.random.default_rng(0)
+    statistics = generator.random((20_000, 10))
+    pairs = preference_pairs(statistics[:, 0] > generator.random(len(statistics)))
+    tracemalloc.start()
+    try:
+        ranker = fit_preferences(statistics, *pairs)
+        ranker.strengths(statistics)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.5 * len(statistics) * ranker.weights.nbytes
