@@ -218,7 +218,8 @@ def _screen_buckets(members: DataFrame, nodes: DataFrame, similarity: Similarity
     """Ask to compare all plausible pairs that share a bucket but not yet a class.
 
     A bucket is cut into blocks, and a *tile* brings two blocks together. The bucket's largest class
-    has blocks of its own, which never need to meet each other.
+    has blocks of its own, which never need to meet each other. Any other block meets itself in its
+    tile with one of those, which saves each of its nodes a copy.
     """
     members, bucket = store(members), ["band", "leader"]
     mixed = (
@@ -236,9 +237,10 @@ def _screen_buckets(members: DataFrame, nodes: DataFrame, similarity: Similarity
     block = F.when(in_main, -1 - F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, "blocks"))
     met = F.sequence(F.when(in_main, 0).otherwise(-F.col("main_blocks")), F.col("blocks") - 1)
     placed = lookup(members, mixed, bucket).withColumns({"block": block, "met": F.explode(met)})
-    tiled = placed.select(
+    side = F.when(F.col("met") == -1, 0).otherwise(F.signum(F.col("block") - F.col("met")))
+    tiled = placed.where(F.col("block") != F.col("met")).select(
         F.xxhash64(*bucket, F.least("block", "met"), F.greatest("block", "met")).alias("tile"),
-        F.signum(F.col("block") - F.col("met")).cast("int").alias("side"),
+        side.cast("int").alias("side"),
         "band",
         "node",
         "root",
@@ -250,7 +252,7 @@ def _screen_buckets(members: DataFrame, nodes: DataFrame, similarity: Similarity
 
 
 def _screen(pack: pa.Table, similarity: Similarity) -> pa.Table:
-    """In each tile, side -1 meets side 1, or side 0 meets itself."""
+    """In each tile, side -1 meets the other side. If that is 0, it also meets itself."""
     pack = pack.sort_by([("tile", "ascending"), ("side", "ascending")])
     side, band, nodes, roots = (pack[name].to_numpy() for name in ("side", "band", "node", "root"))
     bands = pack["bands"].combine_chunks().flatten().to_numpy().reshape(len(pack), -1)
